@@ -30,15 +30,21 @@ def confusion(scored: DataFrame, group: list[str], label: str = "quality",
 
 def class_counts(conf: DataFrame, group: list[str], label: str = "quality",
                  prediction: str = "prediction") -> DataFrame:
-    """Per group and class (as a double): support n, predicted p and hits t."""
+    """Per group and class (as a double): support n, predicted p and hits t.
+
+    Each confusion cell feeds two classes (its label and its prediction);
+    one ``explode`` of a two-element array does that in a single pass over
+    the confusion table."""
     lab = F.col(label).cast("double")
-    hit = F.when(lab == F.col(prediction), F.col("rows")).otherwise(F.lit(0))
-    true_side = conf.select(*group, lab.alias("cls"), F.col("rows").alias("n"),
-                            F.lit(0).cast("bigint").alias("p"), hit.cast("bigint").alias("t"))
-    pred_side = conf.select(*group, F.col(prediction).cast("double").alias("cls"),
-                            F.lit(0).cast("bigint").alias("n"), F.col("rows").alias("p"),
-                            F.lit(0).cast("bigint").alias("t"))
-    return (true_side.unionByName(pred_side).groupBy(*group, "cls")
+    rows = F.col("rows").cast("bigint")
+    zero = F.lit(0).cast("bigint")
+    hit = F.when(lab == F.col(prediction), rows).otherwise(zero)
+    sides = F.array(
+        F.struct(lab.alias("cls"), rows.alias("n"), zero.alias("p"), hit.alias("t")),
+        F.struct(F.col(prediction).cast("double").alias("cls"), zero.alias("n"), rows.alias("p"),
+                 zero.alias("t")))
+    cells = conf.select(*group, F.inline(sides))
+    return (cells.groupBy(*group, "cls")
             .agg(F.sum("n").alias("n"), F.sum("p").alias("p"), F.sum("t").alias("t")))
 
 

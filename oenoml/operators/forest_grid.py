@@ -1,0 +1,163 @@
+"""Tune a random-forest grid from a few grown forests.
+
+A grid of (tree count, depth, bin count) candidates repeats most of its
+work: a forest of T trees is the first T trees of a larger forest, and a
+tree limited to depth d is a deeper tree cut at depth d (every split above
+d is chosen from the same rows and the same random feature subset draw).
+So for each bin count one forest is grown by MLlib with the largest tree
+count and depth of the grid, and every candidate with that bin count is
+scored as a prefix / truncation of it: the class distribution at the node
+reached at depth d (or at an earlier leaf) is normalised per tree and the
+votes of the first T trees are summed, exactly as a forest of those trees
+predicts.  Trees of the grown forest are independent draws, so the
+candidates' holdout scores are those of forests grown separately, at one
+fit per bin count instead of one per candidate.
+
+Scoring is distributed: the grown forests are broadcast (like any model
+being applied) and each partition of holdout rows is scored with numpy in
+``mapInPandas``, emitting only its confusion counts per candidate.
+"""
+
+from __future__ import annotations
+
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from oenoml.operators import evaluation
+from oenoml.operators.training import TARGET, VECTOR, forest
+
+
+@dataclass
+class GrownForest:
+    """Node arrays of one forest, nodes of all trees concatenated."""
+    offsets: np.ndarray      # first node index of each tree
+    left: np.ndarray         # global index of the left child, -1 at a leaf
+    right: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    probs: np.ndarray        # normalised class distribution at each node
+
+
+def read_forest(spark: SparkSession, path: str, num_classes: int) -> GrownForest:
+    """Node arrays of a saved forest, from its ``data`` table."""
+    nodes = spark.read.parquet(f"{path}/data").select(
+        "treeID", F.col("nodeData.id").alias("id"),
+        F.col("nodeData.leftChild").alias("left"), F.col("nodeData.rightChild").alias("right"),
+        F.col("nodeData.split.featureIndex").alias("feature"),
+        F.coalesce(F.try_element_at("nodeData.split.leftCategoriesOrThreshold", F.lit(1)), F.lit(0.0))
+        .alias("threshold"),
+        F.col("nodeData.impurityStats").alias("stats")).toPandas()
+    nodes = nodes.sort_values(["treeID", "id"]).reset_index(drop=True)
+    sizes = nodes.groupby("treeID").size().sort_index().to_numpy()
+    offsets = np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
+    base = offsets[nodes["treeID"].to_numpy()]
+    left = nodes["left"].to_numpy().astype(np.int64)
+    right = nodes["right"].to_numpy().astype(np.int64)
+    stats = np.zeros((len(nodes), num_classes), dtype=np.float64)
+    for i, s in enumerate(nodes["stats"]):
+        stats[i, :len(s)] = s
+    total = stats.sum(axis=1, keepdims=True)
+    probs = np.divide(stats, total, out=np.zeros_like(stats), where=total > 0)
+    return GrownForest(
+        offsets=offsets,
+        left=np.where(left >= 0, left + base, -1),
+        right=np.where(right >= 0, right + base, -1),
+        feature=np.maximum(nodes["feature"].to_numpy().astype(np.int64), 0),
+        threshold=nodes["threshold"].to_numpy().astype(np.float64),
+        probs=probs.astype(np.float32))
+
+
+def _votes(fr: GrownForest, x: np.ndarray, depths: list[int], trees: int) -> np.ndarray:
+    """Per depth, the running sum over trees of per-tree class distributions:
+    shape (len(depths), trees, rows, classes)."""
+    n = x.shape[0]
+    rows = np.arange(n)
+    out = np.zeros((len(depths), trees, n, fr.probs.shape[1]), dtype=np.float32)
+    deepest = max(depths)
+    for t in range(trees):
+        node = np.full(n, fr.offsets[t], dtype=np.int64)
+        for level in range(deepest + 1):
+            if level in depths:
+                out[depths.index(level), t] = fr.probs[node]
+            inner = fr.left[node] >= 0
+            if not inner.any():
+                for later, d in enumerate(depths):
+                    if d > level:
+                        out[later, t] = fr.probs[node]
+                break
+            go_left = x[rows, fr.feature[node]] <= fr.threshold[node]
+            node = np.where(inner, np.where(go_left, fr.left[node], fr.right[node]), node)
+    return np.cumsum(out, axis=1)
+
+
+def _score_partitions(forests: dict, specs: list[tuple], label: str, weight: str | None):
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf["_x"].to_numpy()).astype(np.float64)
+            y = pdf[label].to_numpy()
+            w = pdf[weight].to_numpy() if weight else np.ones(len(pdf), dtype=np.int64)
+            parts = []
+            for bins, fr in forests.value.items():
+                mine = [s for s in specs if s[1] == bins]
+                depths = sorted({s[3] for s in mine})
+                trees = max(s[2] for s in mine)
+                votes = _votes(fr, x, depths, trees)
+                for cid, _, nt, d in mine:
+                    pred = votes[depths.index(d), nt - 1].argmax(axis=1).astype(np.float64)
+                    parts.append(pd.DataFrame({"candidate_id": cid, label: y,
+                                               "prediction": pred, "w": w}))
+            frame = pd.concat(parts, ignore_index=True)
+            yield (frame.groupby(["candidate_id", label, "prediction"], as_index=False)["w"]
+                   .sum().astype({"candidate_id": "int32", "w": "int64"}))
+    return run
+
+
+def evaluate_grid(spark: SparkSession, train: DataFrame, holdout: DataFrame, grid: list[dict],
+                  label: str, weight: str | None, work: str, seed: int = 42,
+                  parallelism: int = 4) -> dict[int, dict]:
+    """Accuracy and weighted F1 on ``holdout`` of every grid candidate.
+
+    ``train`` and ``holdout`` are prepared rows (``features`` vector, double
+    ``label``); ``weight`` counts a row that many times.  Returns, per
+    candidate_id, its rows, accuracy and weighted_f1 (one small row per
+    candidate reaches the driver)."""
+    by_bins: dict[int, dict] = {}
+    for g in grid:
+        top = by_bins.setdefault(g["max_bins"], {"trees": 0, "depth": 0})
+        top["trees"] = max(top["trees"], g["num_trees"])
+        top["depth"] = max(top["depth"], g["max_depth"])
+    num_classes = int(train.agg(F.max(TARGET)).first()[0]) + 1
+
+    def grow(bins: int) -> tuple[int, GrownForest]:
+        spec = by_bins[bins]
+        model = forest(spec["trees"], spec["depth"], bins, seed, weight=weight).fit(train)
+        path = f"{work}/forest-bins{bins}-{uuid.uuid4().hex[:8]}"
+        model.write().overwrite().save(path)
+        return bins, read_forest(spark, path, max(num_classes, model.numClasses))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        forests = dict(pool.map(grow, sorted(by_bins)))
+    specs = [(g["candidate_id"], g["max_bins"], g["num_trees"], g["max_depth"]) for g in grid]
+    shared = spark.sparkContext.broadcast(forests)
+    try:
+        cols = [vector_to_array(F.col(VECTOR)).alias("_x"), F.col(TARGET).alias(label)]
+        if weight:
+            cols.append(F.col(weight))
+        counts = holdout.select(*cols).mapInPandas(
+            _score_partitions(shared, specs, label, weight),
+            f"candidate_id int, {label} double, prediction double, w bigint")
+        conf = counts.groupBy("candidate_id", label, "prediction").agg(F.sum("w").alias("rows"))
+        per_class = evaluation.class_counts(conf, ["candidate_id"], label, "prediction")
+        result = evaluation.metrics_from_counts(per_class, ["candidate_id"]).collect()
+    finally:
+        shared.destroy()
+    return {r["candidate_id"]: r.asDict() for r in result}

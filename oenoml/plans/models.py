@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from oenoml.functions.columns import FEATURES, LABEL, all_features_valid
 from oenoml.functions.current import current_samples
-from oenoml.operators import evaluation, sampling, training
-from oenoml.session import work_path
+from oenoml.operators import evaluation, forest_grid, sampling, training
+from oenoml.session import remove_own_folder, work_path
 from oenoml.sources import model_store
-from oenoml.sources.tables import read_table
+from oenoml.sources.tables import output_path, read_table
 
 SEED = 42
 TRAIN_RATIO = 0.8
@@ -111,23 +111,34 @@ class TuningResult:
 
 
 def tune_forest(spark: SparkSession, rows: DataFrame, key: str, grid: list[dict],
-                weight: str = "copies", parallelism: int = 8) -> TuningResult:
+                weight: str = "copies", parallelism: int = 4) -> TuningResult:
     """Tune a forest over ``grid`` (dicts with candidate_id, num_trees,
     max_depth, max_bins) by inner-holdout accuracy, the lowest candidate id
     winning a tie, and refit the winner on all ``rows``.
 
     ``rows`` are prepared (features, label) and carry a ``weight`` column of
-    balancing copies; the inner split is keyed by u('tune:42:', key)."""
+    balancing copies; the inner split is keyed by u('tune:42:', key).  The
+    candidates are scored from one grown forest per bin count (see
+    ``oenoml.operators.forest_grid``); the winner is then fitted on its own."""
     inner_train, inner_holdout = sampling.split(rows, key, TRAIN_RATIO, SEED, "tune")
     grid = sorted(grid, key=lambda g: g["candidate_id"])
-    rf = training.forest(seed=SEED, weight=weight)
-    maps = [{rf.numTrees: g["num_trees"], rf.maxDepth: g["max_depth"], rf.maxBins: g["max_bins"]}
-            for g in grid]
-    results = training.tune(rf, maps, inner_train, inner_holdout, LABEL, weight=weight,
-                            parallelism=parallelism)
+    scratch = work_path(spark, "models", "tuning", fresh=True)
+    inner_train = inner_train.persist(StorageLevel.MEMORY_AND_DISK)
+    inner_holdout = inner_holdout.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        scores = forest_grid.evaluate_grid(spark, inner_train, inner_holdout, grid, LABEL,
+                                           weight, scratch, SEED, parallelism)
+    finally:
+        inner_train.unpersist()
+        inner_holdout.unpersist()
+        remove_own_folder(spark, scratch)
+    results = [{"index": i, "accuracy": scores.get(g["candidate_id"], {}).get("accuracy"),
+                "weighted_f1": scores.get(g["candidate_id"], {}).get("weighted_f1")}
+               for i, g in enumerate(grid)]
     best_index = training.pick_best(results, "accuracy")
     best = grid[best_index]
-    model = rf.fit(rows, maps[best_index])
+    model = training.forest(best["num_trees"], best["max_depth"], best["max_bins"], SEED,
+                            weight=weight).fit(rows)
     table = [(g["candidate_id"], g["num_trees"], g["max_depth"], g["max_bins"],
               r["accuracy"], r["weighted_f1"], i == best_index)
              for i, (g, r) in enumerate(zip(grid, results))]
@@ -143,7 +154,7 @@ def read_grid(spark: SparkSession, data_dir: str) -> list[dict]:
     return [r.asDict() for r in grid.orderBy("candidate_id").collect()]
 
 
-def grid_search(spark: SparkSession, data_dir: str, parallelism: int = 8) -> DataFrame:
+def grid_search(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
     """Every grid candidate's inner-holdout accuracy and weighted F1, with the winner marked.
 
     Training side of the keyed split, balanced (copies as weights), split
@@ -175,7 +186,7 @@ def _report(spark: SparkSession, counts: dict, best: dict, metrics: dict, names:
 
 
 def train_balanced_then_split(spark: SparkSession, rows: DataFrame, key: str, grid: list[dict],
-                              model_path: str, parallelism: int = 8) -> tuple[dict, dict, dict]:
+                              model_path: str, parallelism: int = 4) -> tuple[dict, dict, dict]:
     """Balance first, then split, then tune and refit, as the original job
     does: every copy of a row lands on the side its key hashes to.
 
@@ -201,7 +212,7 @@ def train_balanced_then_split(spark: SparkSession, rows: DataFrame, key: str, gr
 
 
 def train_from_samples(spark: SparkSession, data_dir: str, model_path: str | None = None,
-                       parallelism: int = 8) -> DataFrame:
+                       parallelism: int = 4) -> DataFrame:
     """Train and save the tuned forest from the current lab rows.
 
     Ineligible current rows (other data sets, no label, a null or NaN
@@ -215,7 +226,7 @@ def train_from_samples(spark: SparkSession, data_dir: str, model_path: str | Non
     tagged = cur.withColumn("reason", reason).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-            work_path(spark, "tables", "sample_quarantine"))
+            output_path(spark, data_dir, "training_quarantine"))
         counts = {r["ok"]: r["n"] for r in tagged.groupBy(
             F.col("reason").isNull().alias("ok")).agg(F.count("*").alias("n")).collect()}
         rows = tagged.where(F.col("reason").isNull()).drop("reason")
@@ -229,7 +240,7 @@ def train_from_samples(spark: SparkSession, data_dir: str, model_path: str | Non
 
 
 def predict_samples(spark: SparkSession, data_dir: str, model_path: str | None = None,
-                    output_path: str | None = None) -> DataFrame:
+                    output: str | None = None) -> DataFrame:
     """Score every usable current test row with a saved model and write the
     scored table (replacing an earlier run) and its metrics report.
 
@@ -246,7 +257,7 @@ def predict_samples(spark: SparkSession, data_dir: str, model_path: str | None =
     test = cur.where((F.col("dataset") == "test") & all_features_valid(features))
     scored = training.score(model, training.prepare(test, None, features),
                             ["sample_id", LABEL], probability=True)
-    out = output_path or work_path(spark, "tables", "predict_samples")
+    out = output or output_path(spark, data_dir, "predict_samples")
     scored.write.mode("overwrite").parquet(out + "/scored")
     written = spark.read.parquet(out + "/scored")
     evaluation.evaluate_one(written).write.mode("overwrite").parquet(out + "/metrics")

@@ -19,7 +19,7 @@ from oenoml.functions.columns import (
 )
 from oenoml.functions.current import current_samples
 from oenoml.operators import profile, sampling
-from oenoml.sources.tables import read_table
+from oenoml.sources.tables import output_path, publish, read_table
 
 TRAINING_SETS = ("training", "validation")
 
@@ -81,11 +81,13 @@ def label_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current sample's grade mapped to its class id.  The mapping is
-    the per-grade table above; adaptive execution broadcasts it once its
-    measured size is known to be small."""
+    the per-grade table above, saved so that scoring reuses it unchanged;
+    adaptive execution broadcasts it once its measured size is known to be
+    small."""
     cur = current(spark, data_dir).where(F.col("grade").isNotNull())
-    mapping = label_mapping(spark, data_dir).select("grade", "label")
-    return cur.join(mapping, "grade").select("sample_id", "grade", "label")
+    mapping = publish(label_mapping(spark, data_dir),
+                      output_path(spark, data_dir, "grade_label_mapping"))
+    return cur.join(mapping.select("grade", "label"), "grade").select("sample_id", "grade", "label")
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +97,11 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current samples with a null or NaN measurement, naming the bad ones."""
+    """Current samples with a null or NaN measurement, naming the bad ones,
+    written to the sample quarantine table."""
     cur = current(spark, data_dir).where(~all_features_valid())
-    return cur.select("sample_id", "dataset", bad_feature_names().alias("bad_features"))
+    bad = cur.select("sample_id", "dataset", bad_feature_names().alias("bad_features"))
+    return publish(bad, output_path(spark, data_dir, "feature_quarantine"))
 
 
 # ---------------------------------------------------------- class profiles

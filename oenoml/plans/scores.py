@@ -16,7 +16,7 @@ from oenoml.functions.columns import norm_color
 from oenoml.functions.current import current_samples, latest_scores
 from oenoml.operators import evaluation
 from oenoml.sources import model_store
-from oenoml.sources.tables import read_table
+from oenoml.sources.tables import output_path, publish, read_table
 
 LOADABLE = tuple(model_store.LOADERS)
 
@@ -29,19 +29,24 @@ def labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted_scores(spark, data_dir).where(F.col("quality").isNotNull())
 
 
-def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """rows, accuracy and weighted F1 of every model over its labelled scores."""
     return evaluation.evaluate(labelled_scores(spark, data_dir), ["model_id"])
 
 
+def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-model metrics, written as a report table (replaced on re-run)."""
+    return publish(model_metrics(spark, data_dir), output_path(spark, data_dir, "model_report"))
+
+
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of labelled scores equal to the label, per model."""
-    return model_evaluation(spark, data_dir).select("model_id", "accuracy")
+    return model_metrics(spark, data_dir).select("model_id", "accuracy")
 
 
 def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support-weighted mean of per-class F1, per model."""
-    return model_evaluation(spark, data_dir).select("model_id", "weighted_f1")
+    return model_metrics(spark, data_dir).select("model_id", "weighted_f1")
 
 
 def evaluate(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
@@ -154,7 +159,7 @@ def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_leaderboard(spark: SparkSession, data_dir: str, min_rows: int = 30) -> DataFrame:
     """Models with at least ``min_rows`` labelled scores, ranked by accuracy,
     then weighted F1, then id, with the type from their metadata."""
-    metrics = model_evaluation(spark, data_dir).where(F.col("rows") >= min_rows)
+    metrics = model_metrics(spark, data_dir).where(F.col("rows") >= min_rows)
     meta = model_store.parse_metadata(read_table(spark, data_dir, "saved_models")) \
         .select("model_id", "model_type")
     rank = F.row_number().over(Window.orderBy(
@@ -208,7 +213,7 @@ def unsupported_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics of the current model in every directory; replaced models never count."""
     cur = current_models(spark, data_dir)
-    metrics = model_evaluation(spark, data_dir)
+    metrics = model_metrics(spark, data_dir)
     return cur.join(metrics, "model_id", "left").select(
         "model_path", "model_id", "model_type",
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"), "accuracy", "weighted_f1")
@@ -220,7 +225,7 @@ def model_param_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("model_class").endswith(".RandomForestClassificationModel")
         & F.col("num_trees").isNotNull() & F.col("max_depth").isNotNull()
         & F.col("max_bins").isNotNull()).select("model_id", "num_trees", "max_depth", "max_bins")
-    metrics = model_evaluation(spark, data_dir).select("model_id", "rows", "accuracy")
+    metrics = model_metrics(spark, data_dir).select("model_id", "rows", "accuracy")
     return forests.join(metrics, "model_id").groupBy("num_trees", "max_depth", "max_bins").agg(
         F.count("*").alias("models"), F.sum("rows").cast("bigint").alias("rows"),
         F.avg("accuracy").alias("mean_accuracy"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from oenoml.functions.columns import FEATURES, LABEL
 from oenoml.sources import uploads
-from oenoml.sources.tables import read_table
+from oenoml.sources.tables import output_path, publish, read_table
 
 TRAINING_FOLDERS = ("uploads/training/", "uploads/validation/")
 
@@ -22,8 +22,16 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rows of every good upload data line."""
-    return uploads.parse_uploads(lines(spark, data_dir))
+    """Typed rows of every good upload data line, written to the typed table;
+    bad lines go to the quarantine table.  Both are replaced on a re-run, so
+    running twice over the same files changes nothing."""
+    classified = uploads.classify_lines(lines(spark, data_dir))
+    publish(classified.where(F.col("reason").isNotNull())
+            .select("file_name", "line_no", "reason", "line"),
+            output_path(spark, data_dir, "upload_quarantine"))
+    return publish(classified.where(F.col("reason").isNull())
+                   .select("file_name", "line_no", "dataset", *FEATURES, LABEL),
+                   output_path(spark, data_dir, "upload_rows"))
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@ shared work folder that jobs write tables and checkpoints to."""
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -66,10 +65,10 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return "/".join(s.strip("/") if i else s for i, s in enumerate(segments))
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so driver-side checks can use the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path) if not path.startswith("/") else path
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this run created (never an input path)."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(target):
+        fs.delete(target, True)
