@@ -26,7 +26,17 @@ def read_stream(spark: SparkSession, data_dir: str, table: str,
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    # A table stored as one file: watch its folder for that file name.
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(target) and fs.getFileStatus(target).isDirectory()
 
 
 def stream_dir(spark: SparkSession, name: str, run: str | None = None) -> str:
