@@ -20,12 +20,14 @@ being applied) and each partition of holdout rows is scored with numpy in
 
 from __future__ import annotations
 
+import sys
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,10 @@ from pyspark.sql import functions as F
 from oenoml.operators import evaluation
 from oenoml.operators.training import TARGET, VECTOR, forest
 
+# The scorer and the forest arrays travel to Python workers by value, so
+# executors need numpy and pandas but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @dataclass
 class GrownForest:

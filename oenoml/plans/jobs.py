@@ -21,7 +21,7 @@ def _upload_key() -> F.Column:
 
 
 def train_job(spark: SparkSession, data_dir: str, model_path: str | None = None,
-              parallelism: int = 8) -> DataFrame:
+              parallelism: int = 4) -> DataFrame:
     """Train the quality classifier from the training and validation uploads.
 
     Parse by header name and quarantine bad lines (written under the work
@@ -32,12 +32,13 @@ def train_job(spark: SparkSession, data_dir: str, model_path: str | None = None,
     lines = read_table(spark, data_dir, "csv_lines").where(
         F.col("file_name").startswith("uploads/training/")
         | F.col("file_name").startswith("uploads/validation/"))
+    present = {r["dataset"] for r in lines.select(
+        uploads.dataset_of(F.col("file_name")).alias("dataset")).distinct().collect()}
+    for needed in ("training", "validation"):
+        if needed not in present:
+            raise FileNotFoundError(f"no {needed} upload file")
     classified = uploads.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        per_set = {r["dataset"] for r in classified.select("dataset").distinct().collect()}
-        for needed in ("training", "validation"):
-            if needed not in per_set:
-                raise FileNotFoundError(f"no {needed} upload file")
         bad = classified.where(F.col("reason").isNotNull())
         bad.select("file_name", "line_no", "reason", "line").write.mode("overwrite").parquet(
             output_path(spark, data_dir, "train_job_quarantine"))
@@ -46,7 +47,8 @@ def train_job(spark: SparkSession, data_dir: str, model_path: str | None = None,
         rows = (classified.where(F.col("reason").isNull() & F.col(LABEL).isNotNull())
                 .withColumn("key", _upload_key()))
         sides, best, metrics = models.train_balanced_then_split(
-            spark, rows, "key", models.read_grid(spark, data_dir), path, parallelism)
+            spark, rows, "key", models.read_grid(spark, data_dir), path,
+            output_path(spark, data_dir, "train_job_report"), parallelism)
     finally:
         classified.unpersist()
     report = {"rows_read": counts.get(True, 0), "bad_lines": counts.get(False, 0), **sides}

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from oenoml.functions.columns import FEATURES, LABEL, all_features_valid
 from oenoml.functions.current import current_samples
-from oenoml.operators import evaluation, forest_grid, sampling, training
+from oenoml.operators import evaluation, forest_grid, profile, sampling, training
 from oenoml.session import remove_own_folder, work_path
 from oenoml.sources import model_store
 from oenoml.sources.tables import output_path, read_table
@@ -185,13 +185,23 @@ def _report(spark: SparkSession, counts: dict, best: dict, metrics: dict, names:
     return spark.createDataFrame([tuple(values)], schema)
 
 
+def write_balance_report(balanced: DataFrame, report_dir: str) -> None:
+    """Class distribution before and after balancing, as two small tables."""
+    profile.class_distribution(balanced, LABEL).write.mode("overwrite").parquet(
+        f"{report_dir}/class_distribution_before")
+    profile.class_distribution(balanced, LABEL, weight="copies").write.mode("overwrite").parquet(
+        f"{report_dir}/class_distribution_after")
+
+
 def train_balanced_then_split(spark: SparkSession, rows: DataFrame, key: str, grid: list[dict],
-                              model_path: str, parallelism: int = 4) -> tuple[dict, dict, dict]:
+                              model_path: str, report_dir: str,
+                              parallelism: int = 4) -> tuple[dict, dict, dict]:
     """Balance first, then split, then tune and refit, as the original job
     does: every copy of a row lands on the side its key hashes to.
 
-    Returns (counts per side, winning candidate, holdout metrics) and saves
-    the model with its feature order at ``model_path``."""
+    Returns (counts per side, winning candidate, holdout metrics), saves the
+    model with its feature order at ``model_path`` and writes the class
+    distributions and the per-candidate metrics under ``report_dir``."""
     balanced = sampling.balance_copies(rows, LABEL, key, SEED)
     prepared = _prepared(balanced, [key, LABEL, "copies"]).withColumn(
         "_side", sampling.split_side(F.col(key), TRAIN_RATIO, SEED))
@@ -201,7 +211,9 @@ def train_balanced_then_split(spark: SparkSession, rows: DataFrame, key: str, gr
                  prepared.groupBy("_side").agg(F.sum("copies").alias("copies")).collect()}
         train = prepared.where(F.col("_side") == "training").drop("_side")
         holdout = prepared.where(F.col("_side") == "holdout").drop("_side")
+        write_balance_report(prepared, report_dir)
         result = tune_forest(spark, train, key, grid, parallelism=parallelism)
+        result.candidates.write.mode("overwrite").parquet(f"{report_dir}/candidates")
         scored = result.model.transform(holdout)
         metrics = evaluation.evaluate_one(scored, LABEL, weight="copies").first().asDict()
         model_store.save(result.model, model_path, FEATURES)
@@ -231,7 +243,8 @@ def train_from_samples(spark: SparkSession, data_dir: str, model_path: str | Non
             F.col("reason").isNull().alias("ok")).agg(F.count("*").alias("n")).collect()}
         rows = tagged.where(F.col("reason").isNull()).drop("reason")
         sides, best, metrics = train_balanced_then_split(
-            spark, rows, "sample_id", read_grid(spark, data_dir), path, parallelism)
+            spark, rows, "sample_id", read_grid(spark, data_dir), path,
+            output_path(spark, data_dir, "train_from_samples_report"), parallelism)
     finally:
         tagged.unpersist()
     counts = {"eligible_rows": counts.get(True, 0), "quarantined_rows": counts.get(False, 0), **sides}

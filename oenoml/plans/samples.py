@@ -133,10 +133,16 @@ def class_distribution_by_color(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def oversample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Copy count of every pool row after balancing."""
+    """Copy count of every pool row after balancing; the class distribution
+    before and after is written next to it."""
     pool = training_pool(spark, data_dir)
-    return sampling.balance_copies(pool, LABEL, "sample_id", seed).select(
-        "sample_id", LABEL, "copies")
+    copies = publish(sampling.balance_copies(pool, LABEL, "sample_id", seed).select(
+        "sample_id", LABEL, "copies"), output_path(spark, data_dir, "oversample"))
+    report = output_path(spark, data_dir, "oversample_report")
+    profile.class_distribution(copies, LABEL).write.mode("overwrite").parquet(report + "/before")
+    profile.class_distribution(copies, LABEL, weight="copies").write.mode("overwrite").parquet(
+        report + "/after")
+    return copies
 
 
 def balance_report(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
