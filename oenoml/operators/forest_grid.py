@@ -112,7 +112,8 @@ def _score_partitions(forests: dict, specs: list[tuple], label: str, weight: str
             y = pdf[label].to_numpy()
             w = pdf[weight].to_numpy() if weight else np.ones(len(pdf), dtype=np.int64)
             parts = []
-            for bins, fr in forests.value.items():
+            for bins, arrays in forests.value.items():
+                fr = GrownForest(**arrays)
                 mine = [s for s in specs if s[1] == bins]
                 depths = sorted({s[3] for s in mine})
                 trees = max(s[2] for s in mine)
@@ -153,7 +154,8 @@ def evaluate_grid(spark: SparkSession, train: DataFrame, holdout: DataFrame, gri
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         forests = dict(pool.map(grow, sorted(by_bins)))
     specs = [(g["candidate_id"], g["max_bins"], g["num_trees"], g["max_depth"]) for g in grid]
-    shared = spark.sparkContext.broadcast(forests)
+    shared = spark.sparkContext.broadcast(
+        {bins: dict(vars(fr)) for bins, fr in forests.items()})
     try:
         cols = [vector_to_array(F.col(VECTOR)).alias("_x"), F.col(TARGET).alias(label)]
         if weight:

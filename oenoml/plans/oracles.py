@@ -340,6 +340,12 @@ WHERE model_class LIKE '%.RandomForestClassificationModel'
   AND num_trees IS NOT NULL AND max_depth IS NOT NULL AND max_bins IS NOT NULL
 GROUP BY ALL"""
 
+MODEL_ACCURACY_BY_MONTH = f"""WITH {COUNTED_SCORES},
+m AS (SELECT model_id, CAST(date_trunc('month', {_UTC_DAY.format(c='scored_at')}) AS DATE) AS month,
+             quality, prediction FROM sc),
+{_metrics('m', 'model_id, month')}
+SELECT * FROM met"""
+
 # ---------------------------------------------------------------- upload queries
 
 _FEATURE_NAMES_SQL = ", ".join(f"'{c}'" for c in FEATURE_LIST)
@@ -407,6 +413,10 @@ picked AS (SELECT min(file_name) AS f FROM csv_lines WHERE file_name LIKE 'uploa
 SELECT file_name, line_no, {", ".join(FEATURE_LIST)}, quality FROM classified
 WHERE reason IS NULL AND file_name IN (SELECT f FROM picked)"""
 
+QUARANTINE_REASONS = f"""WITH {_UPLOAD_LINES}
+SELECT dataset, reason, count(*) AS lines, count(DISTINCT file_name) AS files
+FROM classified WHERE reason IS NOT NULL GROUP BY ALL"""
+
 CLEAN_HEADERS = """
 WITH h AS (SELECT DISTINCT file_name, line FROM csv_lines WHERE line_no = 1)
 SELECT file_name, CAST(p.i AS INTEGER) AS position, string_split(line, ';')[p.i] AS raw_name,

@@ -91,9 +91,12 @@ def index_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eleven measurements of each usable current sample as one array."""
-    cur = current(spark, data_dir).where(all_features_valid())
-    return cur.select("sample_id", F.array(*[F.col(c) for c in FEATURES]).alias("features"))
+    """The eleven measurements of each usable current sample as one array;
+    samples with a null or NaN measurement go to the feature quarantine."""
+    cur = current(spark, data_dir)
+    feature_validation(spark, data_dir)
+    return cur.where(all_features_valid()).select(
+        "sample_id", F.array(*[F.col(c) for c in FEATURES]).alias("features"))
 
 
 def feature_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oenoml.functions.columns import norm_color
+from oenoml.functions.columns import norm_color, utc_month
 from oenoml.functions.current import current_samples, latest_scores
 from oenoml.operators import evaluation
 from oenoml.sources import model_store
@@ -61,6 +61,13 @@ def evaluate(spark: SparkSession, data_dir: str, model_id: int | None = None) ->
         F.lit(model_id).cast("bigint").alias("model_id"), "rows", "accuracy", "weighted_f1")
 
 
+def model_accuracy_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and weighted F1 of every model per UTC month of scoring, to
+    see a model's quality change over time."""
+    scores = labelled_scores(spark, data_dir).withColumn("month", utc_month(F.col("scored_at")))
+    return evaluation.evaluate(scores, ["model_id", "month"])
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of each (quality, prediction) pair per model."""
     return evaluation.confusion(labelled_scores(spark, data_dir), ["model_id"])

@@ -105,3 +105,11 @@ def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     up = csv_ingest(spark, data_dir).where(F.col("dataset").isin("training", "validation")).select(
         F.lit("uploads").alias("origin"), "dataset", *FEATURES, LABEL)
     return lab.unionByName(up)
+
+
+def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad upload data lines per data set and reason, with how many files
+    they come from, to watch the quality of uploads."""
+    bad = uploads.quarantine(lines(spark, data_dir))
+    return bad.groupBy(uploads.dataset_of(F.col("file_name")).alias("dataset"), "reason").agg(
+        F.count("*").alias("lines"), F.countDistinct("file_name").alias("files"))

@@ -25,10 +25,11 @@ QUERIES = {
         "model_calibration", "metrics_by_color", "metrics_by_region", "model_disagreement",
         "model_leaderboard", "model_metadata", "model_versions", "current_models",
         "unsupported_models", "current_model_metrics", "model_param_summary",
-        "unscored_samples")},
+        "unscored_samples", "model_accuracy_by_month")},
     **{n: getattr(uploads, n) for n in (
         "csv_ingest", "csv_quarantine", "prepare_table", "union_all", "multi_file_load",
-        "clean_headers", "csv_header_profile", "csv_file_summary", "csv_scan")},
+        "clean_headers", "csv_header_profile", "csv_file_summary", "csv_scan",
+        "quarantine_reasons")},
     "sample_upsert": jobs.sample_upsert,
 }
 
