@@ -128,6 +128,14 @@ def _score_partitions(forests: dict, specs: list[tuple], label: str, weight: str
     return run
 
 
+def fits_at_once(spark: SparkSession, requested: int, per_fit_bytes: int = 1_500_000_000) -> int:
+    """How many forests to grow at the same time.  MLlib keeps the growing
+    trees on the driver, so concurrent fits are limited by the driver heap
+    (about 1.5 GB per deep forest) as well as by ``requested``."""
+    heap = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return max(1, min(requested, int(heap // per_fit_bytes)))
+
+
 def evaluate_grid(spark: SparkSession, train: DataFrame, holdout: DataFrame, grid: list[dict],
                   label: str, weight: str | None, work: str, seed: int = 42,
                   parallelism: int = 4) -> dict[int, dict]:
@@ -151,7 +159,7 @@ def evaluate_grid(spark: SparkSession, train: DataFrame, holdout: DataFrame, gri
         model.write().overwrite().save(path)
         return bins, read_forest(spark, path, max(num_classes, model.numClasses))
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+    with ThreadPoolExecutor(max_workers=fits_at_once(spark, parallelism)) as pool:
         forests = dict(pool.map(grow, sorted(by_bins)))
     specs = [(g["candidate_id"], g["max_bins"], g["num_trees"], g["max_depth"]) for g in grid]
     shared = spark.sparkContext.broadcast(

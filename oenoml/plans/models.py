@@ -41,23 +41,39 @@ def _prepared(df: DataFrame, keep: list[str]) -> DataFrame:
     return training.prepare(df.select(*keep, *FEATURES), LABEL)
 
 
+def _cached_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Prepared training and holdout sides over a persisted pool: MLlib
+    passes over its input several times, and the current-row selection
+    should run once for all of them.  Callers unpersist the pool once the
+    fitting is done."""
+    pool = _prepared(eligible_pool(spark, data_dir), ["sample_id", LABEL]).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    train, holdout = _sides(pool, "sample_id")
+    return train, holdout, pool
+
+
 # ------------------------------------------------------------ single models
 
 
 def forest_classify(spark: SparkSession, data_dir: str, num_trees: int = 20, max_depth: int = 5,
                     max_bins: int = 32) -> DataFrame:
     """Fit a forest on the training side of the keyed split and predict the holdout."""
-    train, holdout = _sides(eligible_pool(spark, data_dir), "sample_id")
-    model = training.fit(training.forest(num_trees, max_depth, max_bins, SEED),
-                         _prepared(train, ["sample_id", LABEL]))
-    return training.score(model, _prepared(holdout, ["sample_id", LABEL]), ["sample_id", LABEL])
+    train, holdout, pool = _cached_sides(spark, data_dir)
+    try:
+        model = training.fit(training.forest(num_trees, max_depth, max_bins, SEED), train)
+    finally:
+        pool.unpersist()
+    return training.score(model, holdout, ["sample_id", LABEL])
 
 
 def logistic_classify(spark: SparkSession, data_dir: str, max_iter: int = 20) -> DataFrame:
     """Fit a multinomial logistic model on the training side and predict the holdout."""
-    train, holdout = _sides(eligible_pool(spark, data_dir), "sample_id")
-    model = training.fit(training.logistic(max_iter), _prepared(train, ["sample_id", LABEL]))
-    return training.score(model, _prepared(holdout, ["sample_id", LABEL]), ["sample_id", LABEL])
+    train, holdout, pool = _cached_sides(spark, data_dir)
+    try:
+        model = training.fit(training.logistic(max_iter), train)
+    finally:
+        pool.unpersist()
+    return training.score(model, holdout, ["sample_id", LABEL])
 
 
 def compare_models(spark: SparkSession, data_dir: str, estimators=None) -> DataFrame:
@@ -67,9 +83,11 @@ def compare_models(spark: SparkSession, data_dir: str, estimators=None) -> DataF
     if estimators is None:
         estimators = [("random_forest", training.forest(num_trees=20, max_depth=5, max_bins=32)),
                       ("logistic_regression", training.logistic())]
-    train, holdout = _sides(eligible_pool(spark, data_dir), "sample_id")
-    rows = training.compare(estimators, _prepared(train, ["sample_id", LABEL]),
-                            _prepared(holdout, ["sample_id", LABEL]), LABEL)
+    train, holdout, pool = _cached_sides(spark, data_dir)
+    try:
+        rows = training.compare(estimators, train, holdout, LABEL)
+    finally:
+        pool.unpersist()
     return spark.createDataFrame(
         [(r["name"], r["position"], r["rows"], r["accuracy"], r["weighted_f1"]) for r in rows],
         "name string, position int, rows bigint, accuracy double, weighted_f1 double")
@@ -79,8 +97,12 @@ def model_save(spark: SparkSession, data_dir: str, model_path: str | None = None
     """Fit a forest on the whole training pool, save it (replacing any model
     at the path) and describe what the directory holds."""
     path = model_path or work_path(spark, "models", "model_save")
-    model = training.fit(training.forest(20, 5, 32, SEED),
-                         _prepared(eligible_pool(spark, data_dir), ["sample_id", LABEL]))
+    pool = _prepared(eligible_pool(spark, data_dir), ["sample_id", LABEL]).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = training.fit(training.forest(20, 5, 32, SEED), pool)
+    finally:
+        pool.unpersist()
     model_store.save(model, path, FEATURES)
     return model_store.describe(spark, path)
 
@@ -89,11 +111,14 @@ def model_load(spark: SparkSession, data_dir: str, model_path: str | None = None
     """Score the holdout before saving and after loading back by metadata
     type; both predictions side by side."""
     path = model_path or work_path(spark, "models", "model_load")
-    train, holdout = _sides(eligible_pool(spark, data_dir), "sample_id")
-    model = training.fit(training.forest(20, 5, 32, SEED), _prepared(train, ["sample_id", LABEL]))
+    train, holdout, pool = _cached_sides(spark, data_dir)
+    try:
+        model = training.fit(training.forest(20, 5, 32, SEED), train)
+    finally:
+        pool.unpersist()
     model_store.save(model, path, FEATURES)
     loaded = model_store.load(spark, path)
-    before = model.transform(_prepared(holdout, ["sample_id", LABEL])).select(
+    before = model.transform(holdout).select(
         "sample_id", LABEL, training.VECTOR, F.col("prediction").alias("prediction_before"))
     after = loaded.transform(before)
     return after.select("sample_id", LABEL, "prediction_before",

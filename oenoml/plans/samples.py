@@ -10,6 +10,7 @@ the skew.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -138,9 +139,13 @@ def class_distribution_by_color(spark: SparkSession, data_dir: str) -> DataFrame
 def oversample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Copy count of every pool row after balancing; the class distribution
     before and after is written next to it."""
-    pool = training_pool(spark, data_dir)
-    copies = publish(sampling.balance_copies(pool, LABEL, "sample_id", seed).select(
-        "sample_id", LABEL, "copies"), output_path(spark, data_dir, "oversample"))
+    pool = training_pool(spark, data_dir).select("sample_id", LABEL).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        copies = publish(sampling.balance_copies(pool, LABEL, "sample_id", seed).select(
+            "sample_id", LABEL, "copies"), output_path(spark, data_dir, "oversample"))
+    finally:
+        pool.unpersist()
     report = output_path(spark, data_dir, "oversample_report")
     profile.class_distribution(copies, LABEL).write.mode("overwrite").parquet(report + "/before")
     profile.class_distribution(copies, LABEL, weight="copies").write.mode("overwrite").parquet(
@@ -150,14 +155,25 @@ def oversample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
 
 def balance_report(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Class sizes and shares before and after balancing, with the share of
-    the pre-balancing total too."""
-    copies = sampling.balance_copies(training_pool(spark, data_dir), LABEL, "sample_id", seed)
-    per = copies.groupBy(F.col(LABEL).alias("label")).agg(
-        F.count("*").alias("before_count"), F.sum("copies").cast("bigint").alias("after_count"))
+    the pre-balancing total too.  The pool is scanned once (persisted for
+    the class plan and the copy counts); only one row per class reaches the
+    driver."""
+    pool = training_pool(spark, data_dir).select("sample_id", LABEL).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        copies = sampling.balance_copies(pool, LABEL, "sample_id", seed)
+        per = copies.groupBy(F.col(LABEL).alias("label")).agg(
+            F.count("*").alias("before_count"),
+            F.sum("copies").cast("bigint").alias("after_count")).collect()
+    finally:
+        pool.unpersist()
+    per_class = spark.createDataFrame(
+        [(r["label"], r["before_count"], r["after_count"]) for r in per],
+        "label int, before_count bigint, after_count bigint")
     everything = Window.partitionBy()
     before_total = F.sum("before_count").over(everything)
     after_total = F.sum("after_count").over(everything)
-    return per.select(
+    return per_class.select(
         "label", "before_count", "after_count",
         (F.col("before_count") * 100.0 / before_total).alias("before_pct"),
         (F.col("after_count") * 100.0 / after_total).alias("after_pct"),

@@ -7,6 +7,7 @@ files; see ``oenoml.sources.uploads`` for the parsing rules.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,13 +26,16 @@ def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of every good upload data line, written to the typed table;
     bad lines go to the quarantine table.  Both are replaced on a re-run, so
     running twice over the same files changes nothing."""
-    classified = uploads.classify_lines(lines(spark, data_dir))
-    publish(classified.where(F.col("reason").isNotNull())
-            .select("file_name", "line_no", "reason", "line"),
-            output_path(spark, data_dir, "upload_quarantine"))
-    return publish(classified.where(F.col("reason").isNull())
-                   .select("file_name", "line_no", "dataset", *FEATURES, LABEL),
-                   output_path(spark, data_dir, "upload_rows"))
+    classified = uploads.classify_lines(lines(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        publish(classified.where(F.col("reason").isNotNull())
+                .select("file_name", "line_no", "reason", "line"),
+                output_path(spark, data_dir, "upload_quarantine"))
+        return publish(classified.where(F.col("reason").isNull())
+                       .select("file_name", "line_no", "dataset", *FEATURES, LABEL),
+                       output_path(spark, data_dir, "upload_rows"))
+    finally:
+        classified.unpersist()
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

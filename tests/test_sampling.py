@@ -70,3 +70,9 @@ def test_poisson_sample_drops_zero_draws(spark):
     out = sampling.poisson_sample(spark.range(0, 20000), "id", 0.5).agg(
         F.min("copies"), F.sum("copies")).first()
     assert out[0] >= 1 and 9000 < out[1] < 11000
+
+
+def test_repeat_rows_materialises_copies(spark):
+    out = sampling.balance_copies(_imbalanced(spark), "label", "id")
+    total = out.agg(F.sum("copies")).first()[0]
+    assert sampling.repeat_rows(out).count() == total
