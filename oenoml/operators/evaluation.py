@@ -65,11 +65,11 @@ def evaluate(scored: DataFrame, group: list[str] | None = None, label: str = "qu
     return metrics_from_counts(class_counts(conf, group, label, prediction), group)
 
 
-def evaluate_one(scored: DataFrame, label: str = "quality",
-                 prediction: str = "prediction") -> DataFrame:
+def evaluate_one(scored: DataFrame, label: str = "quality", prediction: str = "prediction",
+                 weight: str | None = None) -> DataFrame:
     """Exactly one row (rows, accuracy, weighted_f1); rows is 0 and both
     metrics are null when nothing is labelled."""
-    m = evaluate(scored.withColumn("_all", F.lit(1)), ["_all"], label, prediction)
+    m = evaluate(scored.withColumn("_all", F.lit(1)), ["_all"], label, prediction, weight)
     one = scored.sparkSession.range(1).select(F.lit(1).alias("_all"))
     return one.join(m, "_all", "left").select(
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
