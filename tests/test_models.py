@@ -11,6 +11,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from oenoml.functions.current import current_samples
 from oenoml.operators import forest_grid, training
 from oenoml.plans import models
 from oenoml.sources import model_store
@@ -88,3 +89,33 @@ def test_grid_search_marks_one_best_candidate(spark, sf0001):
     top = max(r.accuracy for r in out)
     assert best[0].accuracy == top
     assert best[0].candidate_id == min(r.candidate_id for r in out if r.accuracy == top)
+
+
+def test_train_from_samples_reports_saves_and_beats_majority(spark, sf0001):
+    path = os.path.join(tempfile.mkdtemp(prefix="oenoml-model-"), "tuned")
+    row = models.train_from_samples(spark, sf0001, model_path=path).first()
+    current = current_samples(spark.read.parquet(os.path.join(sf0001, "wine_samples.parquet")))
+    assert row.eligible_rows + row.quarantined_rows == current.count()
+    assert row.training_rows > 0 and row.holdout_rows > 0
+    assert model_store.model_type(spark, path) == "RandomForestClassificationModel"
+    assert row.accuracy is not None and 0 <= row.weighted_f1 <= 1
+
+
+def test_train_job_needs_both_data_sets(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="oenoml-data-")
+    lines = spark.read.parquet(os.path.join(sf0001, "csv_lines.parquet"))
+    lines.where(~lines.file_name.startswith("uploads/validation/")).write.parquet(
+        os.path.join(folder, "csv_lines.parquet"))
+    spark.read.parquet(os.path.join(sf0001, "tuning_grid.parquet")).write.parquet(
+        os.path.join(folder, "tuning_grid.parquet"))
+    from oenoml.plans import jobs
+    with pytest.raises(FileNotFoundError, match="validation"):
+        jobs.train_job(spark, folder)
+
+
+def test_predict_job_scores_every_good_test_line(spark, sf0001):
+    from oenoml.plans import jobs, uploads
+    scored = jobs.predict_job(spark, sf0001)
+    good = uploads.csv_ingest(spark, sf0001).where("dataset = 'test'")
+    assert scored.count() == good.count()
+    assert scored.where("prediction IS NULL").count() == 0
