@@ -73,34 +73,45 @@ def read_forest(spark: SparkSession, path: str, num_classes: int) -> GrownForest
     probs = np.divide(stats, total, out=np.zeros_like(stats), where=total > 0)
     return GrownForest(
         offsets=offsets,
-        left=np.where(left >= 0, left + base, -1),
-        right=np.where(right >= 0, right + base, -1),
-        feature=np.maximum(nodes["feature"].to_numpy().astype(np.int64), 0),
+        left=np.where(left >= 0, left + base, -1).astype(np.int32),
+        right=np.where(right >= 0, right + base, -1).astype(np.int32),
+        feature=np.maximum(nodes["feature"].to_numpy().astype(np.int32), 0),
         threshold=nodes["threshold"].to_numpy().astype(np.float64),
         probs=probs.astype(np.float32))
 
 
-def _votes(fr: GrownForest, x: np.ndarray, depths: list[int], trees: int) -> np.ndarray:
-    """Per depth, the running sum over trees of per-tree class distributions:
-    shape (len(depths), trees, rows, classes)."""
+def predict_prefixes(fr: GrownForest, x: np.ndarray, wanted: list[tuple[int, int]]) -> dict:
+    """Predictions of every wanted (tree count, depth) sub-forest for rows ``x``.
+
+    Trees are walked one at a time; per depth a running sum of class
+    distributions is kept, and the argmax is taken when the running sum
+    covers a wanted tree count.  Memory is (depths x rows x classes),
+    whatever the number of trees."""
     n = x.shape[0]
     rows = np.arange(n)
-    out = np.zeros((len(depths), trees, n, fr.probs.shape[1]), dtype=np.float32)
-    deepest = max(depths)
-    for t in range(trees):
+    depths = sorted({d for _, d in wanted})
+    counts = sorted({t for t, _ in wanted})
+    running = np.zeros((len(depths), n, fr.probs.shape[1]), dtype=np.float64)
+    deepest = depths[-1]
+    out = {}
+    for t in range(counts[-1]):
         node = np.full(n, fr.offsets[t], dtype=np.int64)
         for level in range(deepest + 1):
-            if level in depths:
-                out[depths.index(level), t] = fr.probs[node]
             inner = fr.left[node] >= 0
+            if level in depths:
+                running[depths.index(level)] += fr.probs[node]
             if not inner.any():
                 for later, d in enumerate(depths):
                     if d > level:
-                        out[later, t] = fr.probs[node]
+                        running[later] += fr.probs[node]
                 break
             go_left = x[rows, fr.feature[node]] <= fr.threshold[node]
             node = np.where(inner, np.where(go_left, fr.left[node], fr.right[node]), node)
-    return np.cumsum(out, axis=1)
+        if t + 1 in counts:
+            for di, d in enumerate(depths):
+                if (t + 1, d) in wanted:
+                    out[(t + 1, d)] = running[di].argmax(axis=1)
+    return out
 
 
 def _score_partitions(forests: dict, specs: list[tuple], label: str, weight: str | None):
@@ -115,11 +126,9 @@ def _score_partitions(forests: dict, specs: list[tuple], label: str, weight: str
             for bins, arrays in forests.value.items():
                 fr = GrownForest(**arrays)
                 mine = [s for s in specs if s[1] == bins]
-                depths = sorted({s[3] for s in mine})
-                trees = max(s[2] for s in mine)
-                votes = _votes(fr, x, depths, trees)
+                preds = predict_prefixes(fr, x, [(nt, d) for _, _, nt, d in mine])
                 for cid, _, nt, d in mine:
-                    pred = votes[depths.index(d), nt - 1].argmax(axis=1).astype(np.float64)
+                    pred = preds[(nt, d)].astype(np.float64)
                     parts.append(pd.DataFrame({"candidate_id": cid, label: y,
                                                "prediction": pred, "w": w}))
             frame = pd.concat(parts, ignore_index=True)

@@ -63,7 +63,8 @@ def test_unsupported_model_type_is_rejected_by_name(spark, sf0001):
 
 def test_grid_scorer_reproduces_mllib_predictions(spark, sf0001):
     """The prefix/truncation scorer, at the full tree count and depth,
-    predicts exactly what MLlib predicts with the same forest."""
+    predicts exactly what MLlib predicts with the same forest; at depth 0 a
+    prefix predicts the class with the most summed root votes."""
     df = training.prepare(models.eligible_pool(spark, sf0001), "quality").cache()
     model = training.forest(7, 6, 24, 42).fit(df)
     path = os.path.join(tempfile.mkdtemp(prefix="oenoml-forest-"), "f")
@@ -71,13 +72,12 @@ def test_grid_scorer_reproduces_mllib_predictions(spark, sf0001):
     grown = forest_grid.read_forest(spark, path, model.numClasses)
     scored = model.transform(df).select(vector_to_array("features").alias("x"), "prediction").collect()
     x = np.array([r.x for r in scored])
-    votes = forest_grid._votes(grown, x, [6], 7)
-    mine = votes[0, 6].argmax(axis=1)
-    assert np.array_equal(mine, np.array([r.prediction for r in scored]))
-    shallow = forest_grid._votes(grown, x, [0, 3, 6], 7)
-    assert np.array_equal(shallow[2], votes[0])
+    full = forest_grid.predict_prefixes(grown, x, [(7, 6)])[(7, 6)]
+    assert np.array_equal(full, np.array([r.prediction for r in scored]))
+    several = forest_grid.predict_prefixes(grown, x, [(7, 6), (3, 0), (3, 3), (5, 6)])
+    assert np.array_equal(several[(7, 6)], full)
     root = grown.probs[grown.offsets[:3]].sum(axis=0)
-    assert np.allclose(shallow[0, 2], np.broadcast_to(root, shallow[0, 2].shape), atol=1e-5)
+    assert (several[(3, 0)] == root.argmax()).all()
 
 
 def test_grid_search_marks_one_best_candidate(spark, sf0001):
