@@ -53,7 +53,8 @@ def stream_class_counts(spark: SparkSession, data_dir: str, run: str | None = No
     return spark.read.parquet(base + "/result")
 
 
-def stream_model_metrics(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+def stream_model_metrics(spark: SparkSession, data_dir: str, run: str | None = None,
+                         files_per_trigger: int | None = None) -> DataFrame:
     """Every model's accuracy and weighted F1, kept current as scores stream in.
 
     State holds the counted score of each (model, sample): the maximum of
@@ -62,7 +63,7 @@ def stream_model_metrics(spark: SparkSession, data_dir: str, run: str | None = N
     the per-model metrics from that state and replaces the result table."""
     use_rocksdb_state(spark)
     base = stream_dir(spark, "stream_model_metrics", run)
-    scores = read_stream(spark, data_dir, "model_scores")
+    scores = read_stream(spark, data_dir, "model_scores", files_per_trigger)
     latest = scores.groupBy("model_id", "sample_id").agg(
         F.max(F.struct("scored_at", "prediction", "quality")).alias("s"))
 
@@ -121,7 +122,7 @@ def stream_scoring(spark: SparkSession, data_dir: str, model_path: str | None =
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, run: str | None = None,
-                      buckets: int = 64) -> DataFrame:
+                      buckets: int = 64, files_per_trigger: int | None = None) -> DataFrame:
     """Parse upload lines read as a stream into typed rows and a quarantine.
 
     Lines land in a table per batch (replayed batches overwrite their own
@@ -132,7 +133,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, run: str | None = None
     batch touches are replaced."""
     base = stream_dir(spark, "stream_csv_ingest", run)
     landing, typed, bad = base + "/landing", base + "/typed", base + "/quarantine"
-    lines = read_stream(spark, data_dir, "csv_lines")
+    lines = read_stream(spark, data_dir, "csv_lines", files_per_trigger)
     bucket = F.pmod(F.xxhash64("file_name"), F.lit(buckets)).cast("int")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:

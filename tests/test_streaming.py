@@ -29,3 +29,52 @@ def test_scoring_restart_appends_each_key_once(spark, sf0001):
 def test_late_drop_counts_hours(spark, sf0001):
     out = streaming.stream_late_drop(spark, sf0001)
     assert set(out.columns) == {"hour_start", "hour_end", "quality", "rows"}
+
+
+def _two_file_table(spark, source, table, first, second):
+    """A data folder whose ``table`` is a directory of two Parquet files
+    written one after the other, so a stream reading one file per trigger
+    sees ``first`` before ``second``."""
+    import os
+    import tempfile
+    import time
+    folder = tempfile.mkdtemp(prefix="oenoml-stream-")
+    target = os.path.join(folder, f"{table}.parquet")
+    first.coalesce(1).write.parquet(os.path.join(target, "a"))
+    time.sleep(1.1)
+    second.coalesce(1).write.parquet(os.path.join(target, "b"))
+    # Flatten into one directory so the stream lists two part files.
+    for sub in ("a", "b"):
+        for name in os.listdir(os.path.join(target, sub)):
+            if name.endswith(".parquet"):
+                os.rename(os.path.join(target, sub, name), os.path.join(target, f"{sub}-{name}"))
+    return folder
+
+
+def test_csv_lines_wait_for_a_header_that_arrives_later(spark, sf0001):
+    import os
+    from oenoml.sources import uploads
+    lines = spark.read.parquet(os.path.join(sf0001, "csv_lines.parquet"))
+    folder = _two_file_table(spark, sf0001, "csv_lines",
+                             lines.where("line_no > 1"), lines.where("line_no = 1"))
+    streamed = streaming.stream_csv_ingest(spark, folder, files_per_trigger=1)
+    expected = uploads.parse_uploads(lines)
+    assert streamed.count() == expected.count()
+    assert streamed.select("file_name", "line_no").exceptAll(
+        expected.select("file_name", "line_no")).count() == 0
+
+
+def test_a_late_older_score_never_replaces_a_newer_one(spark, sf0001):
+    import os
+    from oenoml.plans import scores
+    raw = spark.read.parquet(os.path.join(sf0001, "model_scores.parquet"))
+    latest = F.max("scored_at").over(__import__("pyspark.sql").sql.Window.partitionBy("model_id", "sample_id"))
+    tagged = raw.withColumn("_newest", F.col("scored_at") == latest)
+    folder = _two_file_table(spark, sf0001, "model_scores",
+                             tagged.where("_newest").drop("_newest"),
+                             tagged.where("NOT _newest").drop("_newest"))
+    streamed = streaming.stream_model_metrics(spark, folder, files_per_trigger=1)
+    batch = scores.model_metrics(spark, sf0001)
+    got = {r.model_id: (r.rows, round(r.accuracy, 9)) for r in streamed.collect()}
+    want = {r.model_id: (r.rows, round(r.accuracy, 9)) for r in batch.collect()}
+    assert got == want
