@@ -132,11 +132,11 @@ def _latest_snapshot(spark: SparkSession, path: str) -> tuple[int, DataFrame | N
 
 def holdout_leakage_audit(spark: SparkSession, data_dir: str, seed: int = 42,
                           ratio: float = 0.8) -> DataFrame:
-    """How much the original order of work (oversample, then a row-level
-    random split) leaks: per class, how many pool rows have copies on both
-    sides and how many holdout copies have a twin in training.
+    """How much oversampling followed by a row-level random split leaks:
+    per class, how many pool rows have copies on both sides and how many
+    holdout copies have a twin in training.
 
-    Copies follow the original sampler: every row once, plus a Poisson
+    Copies follow a Poisson oversampler: every row once, plus a Poisson
     number of extra copies with mean (m - n) / n for a class of n rows
     (m the largest class).  Each copy then gets its own side from a hash of
     (key, copy number), as a row-level split would give it."""

@@ -221,8 +221,8 @@ def write_balance_report(balanced: DataFrame, report_dir: str) -> None:
 def train_balanced_then_split(spark: SparkSession, rows: DataFrame, key: str, grid: list[dict],
                               model_path: str, report_dir: str,
                               parallelism: int = 4) -> tuple[dict, dict, dict]:
-    """Balance first, then split, then tune and refit, as the original job
-    does: every copy of a row lands on the side its key hashes to.
+    """Balance first, then split, then tune and refit: every copy of a row
+    lands on the side its key hashes to, so no copy crosses into the holdout.
 
     Returns (counts per side, winning candidate, holdout metrics), saves the
     model with its feature order at ``model_path`` and writes the class
