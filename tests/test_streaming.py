@@ -78,3 +78,19 @@ def test_a_late_older_score_never_replaces_a_newer_one(spark, sf0001):
     got = {r.model_id: (r.rows, round(r.accuracy, 9)) for r in streamed.collect()}
     want = {r.model_id: (r.rows, round(r.accuracy, 9)) for r in batch.collect()}
     assert got == want
+
+
+def test_scoring_covers_each_usable_test_key_once(spark, sf0001):
+    from oenoml.plans.oracles import FEATURE_LIST
+    from tests.compare import duck
+    valid = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in FEATURE_LIST)
+    con = duck(sf0001)
+    try:
+        expected = con.execute(
+            "SELECT count(*) FROM (SELECT DISTINCT sample_id, received_at FROM wine_samples "
+            f"WHERE dataset = 'test' AND {valid})").fetchall()[0][0]
+    finally:
+        con.close()
+    scored = streaming.stream_scoring(spark, sf0001)
+    assert scored.count() == expected
+    assert scored.where(F.col("prediction").isNull()).count() == 0
