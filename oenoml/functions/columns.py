@@ -60,23 +60,31 @@ def unit_hash(prefix: str, key: Column) -> Column:
 
 
 def poisson_cdf(mean: float, tail: float = 1e-15) -> list[float]:
-    """P(X <= k) for k = 0, 1, ... of a Poisson(mean) variable, until the
-    remaining tail is below ``tail``."""
+    """P(X <= k) for k = 0, 1, ... of a Poisson(mean) variable, up to the
+    first k past the mean whose probability is below ``tail`` (the
+    remaining tail is then negligible; the running sum itself may stay a
+    rounding error short of 1 for large means)."""
     if not mean > 0:
         raise ValueError(f"Poisson mean must be positive, got {mean}")
     cdf: list[float] = []
     total, k = 0.0, 0
     while True:
-        total += math.exp(-mean + k * math.log(mean) - math.lgamma(k + 1))
+        term = math.exp(-mean + k * math.log(mean) - math.lgamma(k + 1))
+        total += term
         cdf.append(min(total, 1.0))
-        if k > mean and 1.0 - total < tail:
+        if k > mean and (term < tail or 1.0 - total < tail):
             return cdf
         k += 1
 
 
 def poisson_copies(u: Column, mean: float) -> Column:
-    """Inverse-CDF draw: the smallest k >= 0 with u < P(X <= k)."""
+    """Inverse-CDF draw: the smallest k >= 0 with u < P(X <= k), i.e. the
+    number of CDF values at or below u.  Short CDFs become a CASE chain
+    (code-generated); long ones a count over a literal array."""
     cdf = poisson_cdf(mean)
+    if len(cdf) > 64:
+        values = F.array(*[F.lit(c) for c in cdf])
+        return F.size(F.filter(values, lambda c: c <= u))
     expr = F.when(u < F.lit(cdf[0]), F.lit(0))
     for k, bound in enumerate(cdf[1:], start=1):
         expr = expr.when(u < F.lit(bound), F.lit(k))

@@ -7,7 +7,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oenoml.functions.columns import FEATURES, LABEL, all_features_valid, poisson_copies, unit_hash
+from oenoml.functions.columns import FEATURES, LABEL, all_features_valid, poisson_cdf, unit_hash
 from oenoml.functions.current import current_samples
 from oenoml.operators import evaluation, sampling, training
 from oenoml.plans import models
@@ -146,16 +146,15 @@ def holdout_leakage_audit(spark: SparkSession, data_dir: str, seed: int = 42,
     if sizes is None:
         raise ValueError("too many classes to audit")
     largest = max((r["n"] for r in sizes), default=0)
-    plan = spark.createDataFrame([(r[LABEL], (largest - r["n"]) / r["n"]) for r in sizes],
-                                 f"{LABEL} int, extra_mean double")
-    rows = pool.join(F.broadcast(plan), LABEL)
-    means = sorted({r[1] for r in plan.collect()})
-    u = unit_hash(f"over:{seed}:", F.col("sample_id"))
-    extra = F.lit(0)
-    for mean in means:
-        if mean > 0:
-            extra = F.when(F.col("extra_mean") == F.lit(mean), poisson_copies(u, mean)).otherwise(extra)
-    copies = rows.withColumn("copies", extra + 1)
+    plan = []
+    for r in sizes:
+        mean = (largest - r["n"]) / r["n"]
+        plan.append((r[LABEL], poisson_cdf(mean) if mean > 0 else []))
+    plan_df = spark.createDataFrame(plan, f"{LABEL} int, cdf array<double>")
+    rows = pool.join(F.broadcast(plan_df), LABEL).withColumn(
+        "_u", unit_hash(f"over:{seed}:", F.col("sample_id")))
+    extra = F.size(F.filter(F.col("cdf"), lambda c: c <= F.col("_u")))
+    copies = rows.withColumn("copies", extra + 1).drop("cdf", "_u")
     each = copies.select("sample_id", LABEL, F.posexplode(F.array_repeat(F.lit(1), F.col("copies")))
                          .alias("copy", "_one"))
     side_u = unit_hash(f"rowsplit:{seed}:", F.concat_ws(":", F.col("sample_id").cast("string"),

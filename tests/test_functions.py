@@ -27,10 +27,10 @@ def test_unit_hash_ignores_partitioning(spark):
 
 
 def test_poisson_cdf_is_a_distribution():
-    for mean in (0.2, 1.5, 9.0, 40.0):
+    for mean in (0.2, 1.5, 9.0, 40.0, 42.49, 91.3, 400.0):
         cdf = poisson_cdf(mean)
         assert all(a <= b for a, b in zip(cdf, cdf[1:]))
-        assert cdf[-1] > 1 - 1e-12
+        assert cdf[-1] > 1 - 1e-9
         assert math.isclose(cdf[0], math.exp(-mean), rel_tol=1e-12)
 
 
@@ -41,12 +41,14 @@ def test_poisson_copies_have_the_requested_mean(spark):
 
 
 def test_poisson_copies_match_inverse_cdf_by_brute_force(spark):
-    cdf = poisson_cdf(2.5)
-    rows = spark.range(0, 3000).select("id", poisson_copies(unit_hash("p:", F.col("id")), 2.5).alias("k"))
-    for r in rows.collect():
-        u = _u("p:", r["id"])
-        expected = next((k for k, c in enumerate(cdf) if u < c), len(cdf))
-        assert r["k"] == expected
+    for mean in (2.5, 60.0):
+        cdf = poisson_cdf(mean)
+        rows = spark.range(0, 3000).select(
+            "id", poisson_copies(unit_hash("p:", F.col("id")), mean).alias("k"))
+        for r in rows.collect():
+            u = _u("p:", r["id"])
+            expected = next((k for k, c in enumerate(cdf) if u < c), len(cdf))
+            assert r["k"] == expected
 
 
 def test_utc_date_does_not_depend_on_session_zone(spark):
