@@ -27,10 +27,10 @@ BAD_HEADER, FIELD_COUNT, NOT_NUMERIC, BAD_QUALITY = (
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Lines delivered twice (same file and number) count once.
 
-    The lines are hash-partitioned by file once; the de-duplication and the
-    later header join on ``file_name`` both reuse that partitioning, so
-    parsing costs a single shuffle."""
-    return lines.repartition("file_name").dropDuplicates(["file_name", "line_no"])
+    De-duplication aggregates map-side before its shuffle; the header side
+    of the later join on ``file_name`` is one row per file, which adaptive
+    execution broadcasts, so the data lines are shuffled once."""
+    return lines.dropDuplicates(["file_name", "line_no"])
 
 
 def dataset_of(file_name: Column) -> Column:
