@@ -41,17 +41,14 @@ def build_session(master: str = "local[*]", app_name: str = "oenoml",
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only when that is unset
-    (a local run or a test) is a folder under the warehouse directory chosen
-    and registered as the checkpoint directory for the rest of the session.
+    It is the folder that ``spark.checkpoint.dir`` names when the session is
+    built, or else the one given to ``SparkContext.setCheckpointDir``.  There
+    is no fallback: a folder that only one machine sees would lose data.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-        root = warehouse.rstrip("/") + "/_oenoml_work"
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise ValueError("No work folder: build the session with spark.checkpoint.dir set to "
+                         "a folder that the driver and all executors share")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -25,9 +25,8 @@ def spark():
     work = tempfile.mkdtemp(prefix="oenoml-test-")
     session = build_session("local[8]", app_name="oenoml-tests", extra={
         "spark.sql.warehouse.dir": os.path.join(work, "warehouse"),
+        "spark.checkpoint.dir": os.path.join(work, "shared"),
     })
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(work, "checkpoints"))
     yield session
     session.stop()
 
