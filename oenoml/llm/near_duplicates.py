@@ -31,13 +31,15 @@ from oenoml.sources.tables import read_table
 
 SHINGLE = 5
 PERCENT = 75
-# Shingle frequencies are estimated from this many counters, a fixed 4 MB.
+# Shingle frequencies are estimated from this many counters, 2 MB for each task.
 COUNTER_BITS = 20
 SLICES = 64
 # Longest extension of a prefix, and how much a comparison costs next to
 # reading one entry of a token's list.
 MAX_SHARED = 4
 COMPARE_COST = 20
+# Documents that share a token by chance, where it isn't known to be frequent.
+CHANCE = 0.05
 # Tokens of about this many documents are spread over several tasks.
 HOT_TOKEN = 2000
 
@@ -97,7 +99,7 @@ def _survey(docs: DataFrame, width: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([ids, pa.array(sets.size, pa.int64()), pa.array(sets.key), pa.nulls(none, pa.int32()),
                                               pa.nulls(none, pa.binary())], names=names)
         if id_type is not None:
-            data = [x.astype("<u4").tobytes() for x in np.split(counters, SLICES)]
+            data = [np.minimum(x, 65535).astype("<u2").tobytes() for x in np.split(counters, SLICES)]
             yield pa.RecordBatch.from_arrays([pa.nulls(SLICES, id_type), pa.nulls(SLICES, pa.int64()), pa.nulls(SLICES, pa.int64()),
                                               pa.array(range(SLICES), pa.int32()), pa.array(data, pa.binary())], names=names)
 
@@ -111,7 +113,7 @@ def _frequencies(survey: DataFrame) -> np.ndarray:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, data in zip(batch.column("part").to_pylist(), batch.column("data")):
-                total[part] = total.get(part, 0) + np.frombuffer(data.as_buffer(), "<u4").astype("<u8")
+                total[part] = total.get(part, 0) + np.frombuffer(data.as_buffer(), "<u2").astype("<u8")
         if total:
             yield pa.RecordBatch.from_arrays([pa.array(total, pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())],
                                              names=["part", "data"])
@@ -153,7 +155,7 @@ def prefixes(sets: Sets, order: Order, percent: int) -> tuple[np.ndarray, np.nda
     by = np.lexsort((token, sets.text))
     token, begin = token[by], np.cumsum(sets.size) - sets.size
     needed = -(-percent * sets.size // 100)
-    cost = np.concatenate([[0], np.cumsum(order.others(token))])
+    cost = np.concatenate([[0], np.cumsum(order.others(token) + CHANCE)])
     least, best = np.ones(len(sets.size), dtype=np.int64), None
     for shared in range(1, MAX_SHARED + 1):
         length = np.minimum(sets.size, sets.size - needed + shared)
@@ -229,9 +231,12 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _nearest(tokens: DataFrame) -> DataFrame:
-    """Each class with the one class that leads most of its token lists."""
-    leads = tokens.groupBy("token").agg(F.min("key").alias("b"))
-    shared = tokens.join(leads, "token").where("key != b").groupBy(F.col("key").alias("a"), "b").agg(F.count("*").alias("n"))
+    """Each class with the one class that leads most of its token lists, if the
+    two share enough tokens."""
+    leads = tokens.groupBy("token").agg(F.min(F.struct("key", "least")).alias("lead"))
+    shared = (tokens.join(leads, "token").where("key != lead.key")
+              .groupBy(F.col("key").alias("a"), F.col("lead.key").alias("b"))
+              .agg(F.count("*").alias("n"), F.min(F.least("least", "lead.least")).alias("least")).where("n >= least"))
     return shared.groupBy("a").agg(F.max(F.struct("n", "b")).alias("best")).select("a", "best.b")
 
 
@@ -262,11 +267,19 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = SHINGL
     survey = scratch.store(_survey(docs, width))
     order = Order.of(_frequencies(survey))
     documents = survey.where("data is null").select("doc_id", "n_shingles", "key")
-    classes = documents.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first_id"))
+    classes = scratch.store(documents.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first_id")))
     tokens = scratch.store(_shared_tokens(docs, order, percent, width))
 
-    wanted = scratch.store(tokens.select("key").distinct().join(classes, "key").select("first_id").distinct())
-    chosen = docs.join(measured(wanted), docs["doc_id"].eqNullSafe(F.col("first_id")), "left_semi")
+
+    def links(pairs: DataFrame) -> DataFrame:
+        pairs = scratch.store(pairs)
+        keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+        wanted = scratch.store(keys.join(classes, "key").select("first_id").distinct())
+        chosen = docs.join(measured(wanted), docs["doc_id"].eqNullSafe(F.col("first_id")), "left_semi")
+        sets = scratch.store(chosen.mapInArrow(collect_sets, "key long, shingles binary"))
+        found = scratch.store(_linked(pairs, sets, percent))
+        scratch.drop(pairs, wanted, sets)
+        return found
 
     def collect_sets(batches):
         for batch in blocks(batches):
@@ -275,13 +288,11 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = SHINGL
             data = [found.shingle[a:b].astype("<u8").tobytes() for a, b in zip(last - found.size, last)]
             yield pa.RecordBatch.from_arrays([pa.array(found.key), pa.array(data, pa.binary())], names=["key", "shingles"])
 
-    sets = scratch.store(chosen.mapInArrow(collect_sets, "key long, shingles binary"))
-    links = scratch.store(_linked(_nearest(tokens), sets, percent))
-    component = connected(links, scratch)
-    more = scratch.store(_linked(_apart(tokens, component), sets, percent))
+    component = connected(links(_nearest(tokens)), scratch)
+    more = links(_apart(tokens, component))
     if not more.isEmpty():
         component = connected(component.toDF("a", "b").union(more), scratch)
-    scratch.drop(tokens, sets, links, more)
+    scratch.drop(tokens)
 
     placed = classes.join(component.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     first = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
