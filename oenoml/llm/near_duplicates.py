@@ -8,10 +8,11 @@ prefix adapts to the class.  Where its tokens are expected to bring many
 candidates, it is made longer by up to three tokens, and then as many more of
 them must be shared before a pair is compared.
 
-Large groups would make all their pairs candidates, so the join runs twice.
-First every class is compared with one class that shares most of its tokens;
-this connects a group of copies in as many comparisons as it has members.  Then
-only classes still in different components are paired.  No link that would
+Large groups would make all their pairs candidates, so the join has two steps.
+First every class is compared, a few times, with one class of another component
+that shares most of its tokens; this connects a group of copies in a few times as
+many comparisons as it has members.  Then only classes still in different
+components are paired.  No link that would
 connect two components is lost.
 """
 
@@ -31,9 +32,11 @@ from oenoml.sources.tables import read_table
 
 SHINGLE = 5
 PERCENT = 75
-# Shingle frequencies are estimated from this many counters, 2 MB for each task.
-COUNTER_BITS = 20
+# Shingle frequencies are estimated from this many counters, 4 MB for each task.
+COUNTER_BITS = 22
 SLICES = 64
+# Times that classes are compared with leading ones before the rest is paired.
+LEAD_TURNS = 3
 # Longest extension of a prefix, and how much a comparison costs next to
 # reading one entry of a token's list.
 MAX_SHARED = 4
@@ -99,7 +102,7 @@ def _survey(docs: DataFrame, width: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([ids, pa.array(sets.size, pa.int64()), pa.array(sets.key), pa.nulls(none, pa.int32()),
                                               pa.nulls(none, pa.binary())], names=names)
         if id_type is not None:
-            data = [np.minimum(x, 65535).astype("<u2").tobytes() for x in np.split(counters, SLICES)]
+            data = [pa.compress(np.minimum(x, 255).astype(np.uint8), "zstd", asbytes=True) for x in np.split(counters, SLICES)]
             yield pa.RecordBatch.from_arrays([pa.nulls(SLICES, id_type), pa.nulls(SLICES, pa.int64()), pa.nulls(SLICES, pa.int64()),
                                               pa.array(range(SLICES), pa.int32()), pa.array(data, pa.binary())], names=names)
 
@@ -111,9 +114,10 @@ def _frequencies(survey: DataFrame) -> np.ndarray:
 
     def add(batches):
         total: dict[int, np.ndarray] = {}
+        size = (1 << COUNTER_BITS) // SLICES
         for batch in batches:
             for part, data in zip(batch.column("part").to_pylist(), batch.column("data")):
-                total[part] = total.get(part, 0) + np.frombuffer(data.as_buffer(), "<u2").astype("<u8")
+                total[part] = total.get(part, 0) + np.frombuffer(pa.decompress(data.as_buffer(), size, "zstd"), np.uint8).astype("<u8")
         if total:
             yield pa.RecordBatch.from_arrays([pa.array(total, pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())],
                                              names=["part", "data"])
@@ -230,21 +234,26 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
-def _nearest(tokens: DataFrame) -> DataFrame:
-    """Each class with the one class that leads most of its token lists, if the
-    two share enough tokens."""
-    leads = tokens.groupBy("token").agg(F.min(F.struct("key", "least")).alias("lead"))
-    shared = (tokens.join(leads, "token").where("key != lead.key")
+def _placed(tokens: DataFrame, component: DataFrame) -> DataFrame:
+    """Tokens that classes of different components share, with the components."""
+    placed = (tokens.join(component.withColumnRenamed("node", "key"), "key", "left")
+              .withColumn("component", F.coalesce("component", "key")))
+    mixed = placed.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
+    return placed.join(mixed.select("token"), "token")
+
+
+def _nearest(placed: DataFrame, turn: int) -> DataFrame:
+    """Each class with the one class of another component that leads most of its
+    token lists, if the two share enough tokens.  Every turn has other leads."""
+    leads = placed.groupBy("token").agg(F.min(F.struct(F.xxhash64("component", F.lit(turn)).alias("by"), "key", "least", "component")).alias("lead"))
+    shared = (placed.join(leads, "token").where("component != lead.component")
               .groupBy(F.col("key").alias("a"), F.col("lead.key").alias("b"))
               .agg(F.count("*").alias("n"), F.min(F.least("least", "lead.least")).alias("least")).where("n >= least"))
     return shared.groupBy("a").agg(F.max(F.struct("n", "b")).alias("best")).select("a", "best.b")
 
 
-def _apart(tokens: DataFrame, component: DataFrame) -> DataFrame:
-    """Pairs of classes in different components that share enough tokens."""
-    placed = tokens.join(component.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    mixed = placed.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("token")
-    placed = placed.join(mixed, "token")
+def _apart(placed: DataFrame) -> DataFrame:
+    """All pairs of classes in different components that share enough tokens."""
     left, right = (placed.select("token", *(F.col(c).alias(c + side) for c in ("key", "least", "component"))) for side in "ab")
     return (left.join(right, "token").where("componenta < componentb")
             .groupBy(F.col("keya").alias("a"), F.col("keyb").alias("b"))
@@ -288,10 +297,13 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = SHINGL
             data = [found.shingle[a:b].astype("<u8").tobytes() for a, b in zip(last - found.size, last)]
             yield pa.RecordBatch.from_arrays([pa.array(found.key), pa.array(data, pa.binary())], names=["key", "shingles"])
 
-    component = connected(links(_nearest(tokens)), scratch)
-    more = links(_apart(tokens, component))
-    if not more.isEmpty():
-        component = connected(component.toDF("a", "b").union(more), scratch)
+    component = docs.sparkSession.createDataFrame([], "node long, component long")
+    for turn in range(LEAD_TURNS + 1):
+        placed = scratch.store(_placed(tokens, component))
+        found = links(_nearest(placed, turn) if turn < LEAD_TURNS else _apart(placed))
+        if not found.isEmpty():
+            component = connected(component.toDF("a", "b").union(found), scratch)
+        scratch.drop(placed)
     scratch.drop(tokens)
 
     placed = classes.join(component.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
