@@ -92,3 +92,10 @@ def measured(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a stored table for broadcast if it has few enough rows; a larger
     one is shuffled, or split by adaptive execution where a key is hot."""
     return F.broadcast(df) if df.count() <= rows else df
+
+
+def with_ids(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose id is in the one column of a stored table; a null id
+    matches a null id."""
+    wanted = wanted.toDF("wanted_id")
+    return docs.join(measured(wanted), docs["doc_id"].eqNullSafe(F.col("wanted_id")), "left_semi")
