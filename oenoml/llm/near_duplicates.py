@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oenoml.llm.components import connected
-from oenoml.llm.tables import PACKED, Scratch, exchange, measured, packed, parts_of, received
+from oenoml.llm.tables import PACKED, Scratch, exchange, measured, packed, parts_of, received, with_ids
 from oenoml.llm.words import LOWER, Runs, blocks, mix, split, text_bytes, windows
 from oenoml.sources.tables import read_table
 
@@ -282,10 +282,11 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = SHINGL
 
     def links(pairs: DataFrame) -> DataFrame:
         pairs = scratch.store(pairs)
+        if pairs.isEmpty():
+            return pairs
         keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
         wanted = scratch.store(keys.join(classes, "key").select("first_id").distinct())
-        chosen = docs.join(measured(wanted), docs["doc_id"].eqNullSafe(F.col("first_id")), "left_semi")
-        sets = scratch.store(chosen.mapInArrow(collect_sets, "key long, shingles binary"))
+        sets = scratch.store(with_ids(docs, wanted).mapInArrow(collect_sets, "key long, shingles binary"))
         found = scratch.store(_linked(pairs, sets, percent))
         scratch.drop(pairs, wanted, sets)
         return found
@@ -298,13 +299,16 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = SHINGL
             yield pa.RecordBatch.from_arrays([pa.array(found.key), pa.array(data, pa.binary())], names=["key", "shingles"])
 
     component = docs.sparkSession.createDataFrame([], "node long, component long")
-    for turn in range(LEAD_TURNS + 1):
-        placed = scratch.store(_placed(tokens, component))
+    placed, turn = scratch.store(_placed(tokens, component)), 0
+    while turn <= LEAD_TURNS and not placed.isEmpty():
         found = links(_nearest(placed, turn) if turn < LEAD_TURNS else _apart(placed))
+        turn = turn + 1 if turn == LEAD_TURNS or not found.isEmpty() else LEAD_TURNS
         if not found.isEmpty():
             component = connected(component.toDF("a", "b").union(found), scratch)
-        scratch.drop(placed)
-    scratch.drop(tokens)
+            if turn <= LEAD_TURNS:
+                scratch.drop(placed)
+                placed = scratch.store(_placed(tokens, component))
+    scratch.drop(tokens, placed)
 
     placed = classes.join(component.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     first = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
