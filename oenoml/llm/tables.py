@@ -46,9 +46,9 @@ class Scratch:
 
 
 def parts_of(spark: SparkSession) -> int:
-    """Parts of a packed exchange: a few for each shuffle partition, so that
-    parts that meet in one partition even out."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Parts of a packed exchange: one for each shuffle partition.  A task sends
+    a row to every part, so more of them would only make smaller rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def pack(records: np.ndarray, route: np.ndarray, parts: int) -> pa.RecordBatch:
