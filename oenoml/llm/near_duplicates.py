@@ -9,8 +9,8 @@ candidates, it is made longer by up to three tokens, and then as many more of
 them must be shared before a pair is compared.
 
 Large groups would make all their pairs candidates, so the join has two steps.
-First every class is compared, a few times, with one class of another component
-that shares most of its tokens; this connects a group of copies in a few times as
+First every class is compared, a few times, with a few classes of other components
+that share its tokens; this connects a group of copies in a few times as
 many comparisons as it has members.  Then only classes still in different
 components are paired.  No link that would
 connect two components is lost.
@@ -37,6 +37,8 @@ COUNTER_BITS = 22
 SLICES = 64
 # Times that classes are compared with leading ones before the rest is paired.
 LEAD_TURNS = 3
+# Leads that a class is compared with in a later turn.
+LEADS = 8
 # Longest extension of a prefix, and how much a comparison costs next to
 # reading one entry of a token's list.
 MAX_SHARED = 4
@@ -46,7 +48,7 @@ CHANCE = 0.05
 # Tokens of about this many documents are spread over several tasks.
 HOT_TOKEN = 2000
 
-ENTRY = np.dtype([("token", "<u8"), ("key", "<i8")])
+ENTRY = np.dtype([("token", "<u8"), ("key", "<i8"), ("place", "<u4"), ("size", "<u4")])
 
 
 @dataclass
@@ -152,9 +154,9 @@ class Order:
         return self.excess[(token >> np.uint64(56)).astype(np.int64)]
 
 
-def prefixes(sets: Sets, order: Order, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Prefix tokens of each set, the text of each, and how many tokens each
-    text must share with another (less than that if the other asks for less)."""
+def prefixes(sets: Sets, order: Order, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Prefix tokens of each set with their text and place, and how many tokens
+    each text must share with another (fewer if the other asks for fewer)."""
     token = order.tokens(sets.shingle)
     by = np.lexsort((token, sets.text))
     token, begin = token[by], np.cumsum(sets.size) - sets.size
@@ -168,12 +170,14 @@ def prefixes(sets: Sets, order: Order, percent: int) -> tuple[np.ndarray, np.nda
         better = (total < best) & (shared <= needed) if best is not None else np.ones(len(total), dtype=bool)
         least, best = np.where(better, shared, least), np.where(better, total, best if best is not None else total)
     length = np.minimum(sets.size, sets.size - needed + least) * (sets.size > 0)
-    chosen = np.arange(len(token)) - begin[sets.text] < length[sets.text]
-    return token[chosen], sets.text[chosen], least
+    place = np.arange(len(token)) - begin[sets.text]
+    chosen = place < length[sets.text]
+    return token[chosen], sets.text[chosen], place[chosen], least
 
 
 def _shared_tokens(docs: DataFrame, order: Order, percent: int, width: int) -> DataFrame:
-    """Prefix tokens that two or more classes have: (token, key, least)."""
+    """Prefix tokens that two or more classes have, with the place in the class's
+    order, its size and how many tokens it asks to share."""
     spark = docs.sparkSession
     shared, parts = spark.sparkContext.broadcast(order), parts_of(spark)
 
@@ -187,10 +191,11 @@ def _shared_tokens(docs: DataFrame, order: Order, percent: int, width: int) -> D
                 new[np.unique(sets.key, return_index=True)[1]] = True
                 new &= [k not in seen for k in sets.key.tolist()]
                 seen.update(sets.key[new].tolist())
-                token, text, least = prefixes(sets, shared.value, percent)
-                token, text = token[new[text]], text[new[text]]
+                token, text, place, least = prefixes(sets, shared.value, percent)
+                token, text, place = token[new[text]], text[new[text]], place[new[text]]
                 records = np.empty(len(token), dtype=ENTRY)
                 records["token"], records["key"] = token, (sets.key | (least - 1))[text]
+                records["place"], records["size"] = place, sets.size[text]
                 hot = shared.value.others(token) > HOT_TOKEN
                 yield records, mix(np.where(hot, token ^ records["key"].view(np.uint64), token), 4)
 
@@ -202,14 +207,15 @@ def _shared_tokens(docs: DataFrame, order: Order, percent: int, width: int) -> D
         token, key = records["token"], records["key"]
         new = np.ones(len(records), dtype=bool)
         new[1:] = (token[1:] != token[:-1]) | (key[1:] != key[:-1])
-        token, key = token[new], key[new]
+        token, key, records = token[new], key[new], records[new]
         same = token[1:] == token[:-1]
         several = np.concatenate([[False], same]) | np.concatenate([same, [False]]) if len(token) else np.zeros(0, bool)
         several |= shared.value.others(token) > HOT_TOKEN
         yield pa.RecordBatch.from_arrays([pa.array(token[several].view(np.int64)), pa.array(key[several] & ~3),
-                                          pa.array((key[several] & 3) + 1)], names=["token", "key", "least"])
+                                          pa.array((key[several] & 3) + 1), pa.array(records["place"][several].astype(np.int64)),
+                                          pa.array(records["size"][several].astype(np.int64))], names=["token", "key", "least", "place", "size"])
 
-    return exchange(docs.select("text").mapInArrow(send, PACKED), match, "token long, key long, least long")
+    return exchange(docs.select("text").mapInArrow(send, PACKED), match, "token long, key long, least long, place long, size long")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -242,23 +248,54 @@ def _placed(tokens: DataFrame, component: DataFrame) -> DataFrame:
     return placed.join(mixed.select("token"), "token")
 
 
-def _nearest(placed: DataFrame, turn: int) -> DataFrame:
-    """Each class with the one class of another component that leads most of its
-    token lists, if the two share enough tokens.  Every turn has other leads."""
-    leads = placed.groupBy("token").agg(F.min(F.struct(F.xxhash64("component", F.lit(turn)).alias("by"), "key", "least", "component")).alias("lead"))
-    shared = (placed.join(leads, "token").where("component != lead.component")
-              .groupBy(F.col("key").alias("a"), F.col("lead.key").alias("b"))
-              .agg(F.count("*").alias("n"), F.min(F.least("least", "lead.least")).alias("least")).where("n >= least"))
-    return shared.groupBy("a").agg(F.max(F.struct("n", "b")).alias("best")).select("a", "best.b")
+SIDE = ("key", "least", "place", "size", "component")
 
 
-def _apart(placed: DataFrame) -> DataFrame:
-    """All pairs of classes in different components that share enough tokens."""
-    left, right = (placed.select("token", *(F.col(c).alias(c + side) for c in ("key", "least", "component"))) for side in "ab")
-    return (left.join(right, "token").where("componenta < componentb")
-            .groupBy(F.col("keya").alias("a"), F.col("keyb").alias("b"))
-            .agg(F.count("*").alias("n"), F.min(F.least("leasta", "leastb")).alias("least"))
-            .where("n >= least").select("a", "b"))
+def _candidates(joined: DataFrame, percent: int, any_shared: bool = False) -> DataFrame:
+    """Pairs (a, b) with the number of tokens that they share, if it is enough.
+
+    ``joined`` has one row for each token of a pair.  Two sizes fix how many
+    shingles a link needs, and so how early in both orders the first shared
+    tokens must come; later ones don't count.  Sets that share only a frequent
+    passage are left out by this.
+    """
+    needed = F.expr(f"({percent} * (size_a + size_b) + {99 + percent}) div {100 + percent}")
+    early = lambda side: F.col("place" + side) < F.col("size" + side) - F.col("needed") + F.col("least")
+    return (joined.withColumn("needed", needed).withColumn("least", F.least("least_a", "least_b"))
+            .where((F.col("needed") <= F.least("size_a", "size_b")) & early("_a") & early("_b"))
+            .groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b")).agg(F.count("*").alias("n"), F.min("least").alias("least"))
+            .where(F.lit(any_shared) | (F.col("n") >= F.col("least"))))
+
+
+def _side(placed: DataFrame, side: str) -> DataFrame:
+    return placed.select("token", *(F.col(c).alias(c + side) for c in SIDE))
+
+
+def _nearest(placed: DataFrame, turn: int, percent: int) -> DataFrame:
+    """A few leads of other components for each class: (a, b).
+
+    At first one component leads every token list that it is in, and a class gets
+    the lead that it meets most.  Later every list has a lead of its own, so that
+    a class whose similarity is close to the threshold has several chances.
+    """
+    by = F.xxhash64("component", F.lit(turn)) if not turn else F.xxhash64("token", "key", F.lit(turn))
+    leads = placed.groupBy("token").agg(F.min(F.struct(by, *SIDE)).alias("lead")).select("token", "lead.*")
+    joined = _side(placed, "_a").join(_side(leads, "_b"), "token").where("component_a != component_b")
+    met = F.reverse(F.sort_array(F.collect_list(F.struct("n", "b"))))
+    best = _candidates(joined, percent, any_shared=turn > 0).groupBy("a").agg(F.slice(met, 1, LEADS if turn else 1).alias("best"))
+    return best.select("a", F.explode("best.b").alias("b"))
+
+
+def _apart(placed: DataFrame, percent: int) -> DataFrame:
+    """All pairs of classes in different components that may be similar.
+
+    The smaller set of a linked pair has the first shared tokens early in its
+    order, so only such entries are joined with the others of their token.
+    """
+    early = placed.where(F.expr(f"place < size - ({2 * percent} * size + {99 + percent}) div {100 + percent} + least"))
+    joined = _side(placed, "_a").join(_side(early, "_b"), "token").where(
+        "component_a != component_b and (size_a > size_b or size_a = size_b and key_a > key_b)")
+    return _candidates(joined, percent).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE) -> DataFrame:
@@ -268,8 +305,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = SHINGL
     Null and empty texts have no shingles and stay alone.  Repeated rows each
     get their row; a null id is never a component's id unless nothing else is
     in it.  Only ``doc_id`` and ``text`` are read.  Classes are told apart by
-    62-bit keys: among a billion different texts, one in ten runs would merge
-    two of them.
+    62-bit keys: among a billion different texts, one run in ten would merge two.
     """
     docs = docs.select("doc_id", "text")
     scratch = Scratch(docs.sparkSession, "near_duplicates")
@@ -301,7 +337,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = SHINGL
     component = docs.sparkSession.createDataFrame([], "node long, component long")
     placed, turn = scratch.store(_placed(tokens, component)), 0
     while turn <= LEAD_TURNS and not placed.isEmpty():
-        found = links(_nearest(placed, turn) if turn < LEAD_TURNS else _apart(placed))
+        found = links(_nearest(placed, turn, percent) if turn < LEAD_TURNS else _apart(placed, percent))
         turn = turn + 1 if turn == LEAD_TURNS or not found.isEmpty() else LEAD_TURNS
         if not found.isEmpty():
             component = connected(component.toDF("a", "b").union(found), scratch)
