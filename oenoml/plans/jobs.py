@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from oenoml.functions.columns import FEATURES, LABEL, all_features_valid, poisson_cdf, unit_hash
 from oenoml.functions.current import current_samples
-from oenoml.operators import evaluation, sampling, training
+from oenoml.operators import evaluation, training
 from oenoml.plans import models
 from oenoml.session import work_path
 from oenoml.sources import model_store, uploads
-from oenoml.sources.tables import collect_bounded, output_path, read_table
+from oenoml.sources.tables import output_path, read_table
 
 
 def _upload_key() -> F.Column:
@@ -21,7 +21,7 @@ def _upload_key() -> F.Column:
 
 
 def train_job(spark: SparkSession, data_dir: str, model_path: str | None = None,
-              parallelism: int = 4) -> DataFrame:
+              parallelism: int = 8) -> DataFrame:
     """Train the quality classifier from the training and validation uploads.
 
     Parse by header name and quarantine bad lines (written under the work
@@ -141,29 +141,20 @@ def holdout_leakage_audit(spark: SparkSession, data_dir: str, seed: int = 42,
     (m the largest class).  Each copy then gets its own side from a hash of
     (key, copy number), as a row-level split would give it."""
     pool = models.eligible_pool(spark, data_dir).select("sample_id", LABEL)
-    sizes = collect_bounded(pool.groupBy(LABEL).agg(F.count("*").alias("n")),
-                            sampling.MAX_BROADCAST_CLASSES)
-    if sizes is None:
-        raise ValueError("too many classes to audit")
+    sizes = pool.groupBy(LABEL).agg(F.count("*").alias("n")).collect()
     largest = max((r["n"] for r in sizes), default=0)
     plan = []
     for r in sizes:
         mean = (largest - r["n"]) / r["n"]
         plan.append((r[LABEL], poisson_cdf(mean) if mean > 0 else []))
     plan_df = spark.createDataFrame(plan, f"{LABEL} int, cdf array<double>")
-    rows = pool.join(F.broadcast(plan_df), LABEL).withColumn(
+    rows = pool.join(plan_df, LABEL).withColumn(
         "_u", unit_hash(f"over:{seed}:", F.col("sample_id")))
     extra = F.size(F.filter(F.col("cdf"), lambda c: c <= F.col("_u")))
     copies = rows.withColumn("copies", extra + 1).drop("cdf", "_u")
-    each = copies.select("sample_id", LABEL, F.posexplode(F.array_repeat(F.lit(1), F.col("copies")))
-                         .alias("copy", "_one"))
-    side_u = unit_hash(f"rowsplit:{seed}:", F.concat_ws(":", F.col("sample_id").cast("string"),
-                                                        F.col("copy").cast("string")))
-    each = each.withColumn("training", side_u < F.lit(ratio))
-    per_row = each.groupBy("sample_id", LABEL).agg(
-        F.count("*").alias("copies"),
-        F.count(F.when(F.col("training"), 1)).alias("in_training"),
-        F.count(F.when(~F.col("training"), 1)).alias("in_holdout"))
+    side = lambda copy: unit_hash(f"rowsplit:{seed}:", F.concat_ws(":", F.col("sample_id").cast("string"), copy.cast("string")))
+    trained = F.filter(F.sequence(F.lit(0), F.col("copies") - 1), lambda copy: side(copy) < F.lit(ratio))
+    per_row = copies.withColumn("in_training", F.size(trained)).withColumn("in_holdout", F.col("copies") - F.col("in_training"))
     leaked = (F.col("in_training") > 0) & (F.col("in_holdout") > 0)
     return per_row.groupBy(F.col(LABEL).alias("label")).agg(
         F.count("*").alias("rows"), F.sum("copies").cast("bigint").alias("copies"),

@@ -15,15 +15,18 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oenoml.functions.columns import FEATURES, LABEL, all_features_valid
+from oenoml.functions.columns import FEATURES, LABEL, all_features_valid, unit_hash
 from oenoml.functions.current import current_samples
-from oenoml.operators import evaluation, forest_grid, profile, sampling, training
-from oenoml.session import remove_own_folder, work_path
+from oenoml.operators import evaluation, profile, sampling, training
+from oenoml.session import work_path
 from oenoml.sources import model_store
 from oenoml.sources.tables import output_path, read_table
 
 SEED = 42
 TRAIN_RATIO = 0.8
+# Rows that each tuning candidate is fitted on, at most about this many.
+MAX_FIT_ROWS = 2_000
+ROWS_PER_TASK = 100_000
 
 
 def eligible_pool(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,30 +139,24 @@ class TuningResult:
 
 
 def tune_forest(spark: SparkSession, rows: DataFrame, key: str, grid: list[dict],
-                weight: str = "copies", parallelism: int = 4) -> TuningResult:
+                weight: str = "copies", parallelism: int = 8,
+                max_fit_rows: int = MAX_FIT_ROWS) -> TuningResult:
     """Tune a forest over ``grid`` (dicts with candidate_id, num_trees,
     max_depth, max_bins) by inner-holdout accuracy, the lowest candidate id
     winning a tie, and refit the winner on all ``rows``.
 
     ``rows`` are prepared (features, label) and carry a ``weight`` column of
-    balancing copies; the inner split is keyed by u('tune:42:', key).  The
-    candidates are scored from one grown forest per bin count (see
-    ``oenoml.operators.forest_grid``); the winner is then fitted on its own."""
+    balancing copies; the inner split is keyed by u('tune:42:', key).  Every
+    candidate is a forest of its own.  It is fitted on about ``max_fit_rows``
+    of the inner training rows, chosen by a hash of the key, and scored on the
+    whole inner holdout."""
     inner_train, inner_holdout = sampling.split(rows, key, TRAIN_RATIO, SEED, "tune")
     grid = sorted(grid, key=lambda g: g["candidate_id"])
-    scratch = work_path(spark, "models", "tuning", fresh=True)
-    inner_train = inner_train.persist(StorageLevel.MEMORY_AND_DISK)
-    inner_holdout = inner_holdout.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        scores = forest_grid.evaluate_grid(spark, inner_train, inner_holdout, grid, LABEL,
-                                           weight, scratch, SEED, parallelism)
-    finally:
-        inner_train.unpersist()
-        inner_holdout.unpersist()
-        remove_own_folder(spark, scratch)
-    results = [{"index": i, "accuracy": scores.get(g["candidate_id"], {}).get("accuracy"),
-                "weighted_f1": scores.get(g["candidate_id"], {}).get("weighted_f1")}
-               for i, g in enumerate(grid)]
+    share = min(1.0, max_fit_rows / max(1, inner_train.count()))
+    fitted = inner_train.where(unit_hash(f"fit:{SEED}:", F.col(key)) < F.lit(share)).coalesce(1 + max_fit_rows // ROWS_PER_TASK)
+    estimator = training.forest(seed=SEED, weight=weight)
+    maps = [{estimator.numTrees: g["num_trees"], estimator.maxDepth: g["max_depth"], estimator.maxBins: g["max_bins"]} for g in grid]
+    results = training.tune(estimator, maps, fitted, inner_holdout, LABEL, weight=weight, parallelism=parallelism)
     best_index = training.pick_best(results, "accuracy")
     best = grid[best_index]
     model = training.forest(best["num_trees"], best["max_depth"], best["max_bins"], SEED,
@@ -179,7 +176,7 @@ def read_grid(spark: SparkSession, data_dir: str) -> list[dict]:
     return [r.asDict() for r in grid.orderBy("candidate_id").collect()]
 
 
-def grid_search(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
+def grid_search(spark: SparkSession, data_dir: str, parallelism: int = 8) -> DataFrame:
     """Every grid candidate's inner-holdout accuracy and weighted F1, with the winner marked.
 
     Training side of the keyed split, balanced (copies as weights), split
@@ -191,7 +188,8 @@ def grid_search(spark: SparkSession, data_dir: str, parallelism: int = 4) -> Dat
     try:
         result = tune_forest(spark, rows, "sample_id", read_grid(spark, data_dir),
                              parallelism=parallelism)
-        model_store.save(result.model, work_path(spark, "models", "grid_search"), FEATURES)
+        classes = sorted(r[0] for r in rows.select(LABEL).distinct().collect())
+        model_store.save(result.model, work_path(spark, "models", "grid_search"), FEATURES, classes)
         return result.candidates
     finally:
         rows.unpersist()
@@ -220,7 +218,7 @@ def write_balance_report(balanced: DataFrame, report_dir: str) -> None:
 
 def train_balanced_then_split(spark: SparkSession, rows: DataFrame, key: str, grid: list[dict],
                               model_path: str, report_dir: str,
-                              parallelism: int = 4) -> tuple[dict, dict, dict]:
+                              parallelism: int = 8) -> tuple[dict, dict, dict]:
     """Balance first, then split, then tune and refit: every copy of a row
     lands on the side its key hashes to, so no copy crosses into the holdout.
 
@@ -241,7 +239,8 @@ def train_balanced_then_split(spark: SparkSession, rows: DataFrame, key: str, gr
         result.candidates.write.mode("overwrite").parquet(f"{report_dir}/candidates")
         scored = result.model.transform(holdout)
         metrics = evaluation.evaluate_one(scored, LABEL, weight="copies").first().asDict()
-        model_store.save(result.model, model_path, FEATURES)
+        classes = sorted(r[0] for r in prepared.select(LABEL).distinct().collect())
+        model_store.save(result.model, model_path, FEATURES, classes)
     finally:
         prepared.unpersist()
     counts = {"training_rows": sides.get("training", 0), "holdout_rows": sides.get("holdout", 0)}
@@ -249,7 +248,7 @@ def train_balanced_then_split(spark: SparkSession, rows: DataFrame, key: str, gr
 
 
 def train_from_samples(spark: SparkSession, data_dir: str, model_path: str | None = None,
-                       parallelism: int = 4) -> DataFrame:
+                       parallelism: int = 8) -> DataFrame:
     """Train and save the tuned forest from the current lab rows.
 
     Ineligible current rows (other data sets, no label, a null or NaN

@@ -223,14 +223,16 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson correlation of each measurement with quality."""
+    """Pearson correlation of each measurement with quality, null where either
+    doesn't vary."""
     cur = current(spark, data_dir).where(F.col(LABEL).isNotNull())
     q = F.col(LABEL).cast("double")
     aggs = []
     for f in FEATURES:
         x = F.when(feature_valid(f), F.col(f))
         y = F.when(feature_valid(f), q)
-        aggs += [F.count(x).alias(f"{f}__pairs"), F.corr(x, y).alias(f"{f}__r")]
+        aggs += [F.count(x).alias(f"{f}__pairs"), 
+                 F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias(f"{f}__r")]
     out = _unpivot_features(cur.agg(*aggs), ["pairs", "r"])
     return out.withColumn("r", F.when(~F.isnan("r"), F.col("r")))
 
@@ -273,9 +275,9 @@ def feature_quantiles_approx(spark: SparkSession, data_dir: str,
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples delivered more than once: deliveries, distinct full rows and
-    first and last arrival.  Grouping by the full row first collapses pure
-    repeats map-side (NaN groups with NaN, null with null)."""
-    raw = samples(spark, data_dir)
+    first and last arrival.  Rows are dealt out by sample once, which both
+    groupings use (NaN groups with NaN, null with null)."""
+    raw = samples(spark, data_dir).repartition("sample_id")
     full = raw.groupBy(*raw.columns).agg(F.count("*").alias("_n"))
     return (full.groupBy("sample_id").agg(
         F.sum("_n").cast("bigint").alias("deliveries"),

@@ -144,18 +144,16 @@ def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every pair of models that scored common samples: shared samples,
     differing predictions and their rate.
 
-    Pairs are formed per distinct *scoring pattern* rather than per sample:
-    samples whose (model, prediction) sets are equal are counted together
-    first, so a sample scored by many models, or many samples scored the
-    same way, expand once.
+    Samples that the same models scored alike are counted together first, so
+    many of them expand once.  The pairs are built inside each such list.
     """
     scores = counted_scores(spark, data_dir).select("sample_id", "model_id", "prediction")
     pattern = (scores.groupBy("sample_id")
                .agg(F.array_sort(F.collect_list(F.struct("model_id", "prediction"))).alias("p"))
                .groupBy("p").agg(F.count("*").alias("samples")))
-    a = pattern.select("p", "samples", F.posexplode("p").alias("i", "a"))
-    b = pattern.select("p", F.posexplode("p").alias("j", "b"))
-    pairs = a.join(b, "p").where(F.col("i") < F.col("j"))
+    pairs = pattern.select("samples", F.explode(F.expr(
+        "flatten(transform(p, (x, i) -> transform(slice(p, i + 2, size(p)), y -> struct(x as a, y as b))))")).alias("pair"))
+    pairs = pairs.select("samples", "pair.a", "pair.b")
     return pairs.groupBy(F.col("a.model_id").alias("model_a"), F.col("b.model_id").alias("model_b")).agg(
         F.sum("samples").cast("bigint").alias("shared"),
         F.sum(F.when(F.col("a.prediction") != F.col("b.prediction"), F.col("samples"))

@@ -65,7 +65,7 @@ def csv_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good upload lines as a feature array in model order plus the label."""
-    rows = csv_ingest(spark, data_dir)
+    rows = uploads.parse_uploads(lines(spark, data_dir))
     return rows.select("file_name", "line_no", F.array(*[F.col(c) for c in FEATURES]).alias("features"),
                        F.col(LABEL).alias("label"))
 
@@ -106,7 +106,7 @@ def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     lab = read_table(spark, data_dir, "wine_samples").where(
         F.col("dataset").isin("training", "validation")).select(
         F.lit("samples").alias("origin"), "dataset", *FEATURES, LABEL)
-    up = csv_ingest(spark, data_dir).where(F.col("dataset").isin("training", "validation")).select(
+    up = uploads.parse_uploads(lines(spark, data_dir)).where(F.col("dataset").isin("training", "validation")).select(
         F.lit("uploads").alias("origin"), "dataset", *FEATURES, LABEL)
     return lab.unionByName(up)
 

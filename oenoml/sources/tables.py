@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +32,8 @@ def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def publish(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` (replacing an earlier run) and return the
-    written table, so callers read what was stored."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` to a new folder under ``path`` and return the written table,
+    so callers read what was stored and earlier results stay readable."""
+    path = f"{path}/run-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from oenoml.functions.columns import FEATURES, HEADER_NAMES, LABEL, clean_name, header_to_column
 
 # A plain decimal number and a plain integer, as the uploads must hold them.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# They end with \z, since $ would let a final line break pass.
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Quarantine reasons, in the order they are tested.
 BAD_HEADER, FIELD_COUNT, NOT_NUMERIC, BAD_QUALITY = (

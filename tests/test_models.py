@@ -1,18 +1,16 @@
 """Fitting, scoring, saving and loading on the lab tables (held-out accuracy,
-exact round trips and a brute-force check of the grid scorer)."""
+exact round trips and separately fitted forests)."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from oenoml.functions.current import current_samples
-from oenoml.operators import forest_grid, training
+from oenoml.operators import sampling, training
 from oenoml.plans import models
 from oenoml.sources import model_store
 
@@ -61,29 +59,29 @@ def test_unsupported_model_type_is_rejected_by_name(spark, sf0001):
         model_store.load(spark, path)
 
 
-def test_grid_scorer_reproduces_mllib_predictions(spark, sf0001):
-    """The prefix/truncation scorer, at the full tree count and depth,
-    predicts exactly what MLlib predicts with the same forest; at depth 0 a
-    prefix predicts the class with the most summed root votes."""
-    df = training.prepare(models.eligible_pool(spark, sf0001), "quality").cache()
-    model = training.forest(7, 6, 24, 42).fit(df)
-    path = os.path.join(tempfile.mkdtemp(prefix="oenoml-forest-"), "f")
-    model.write().save(path)
-    grown = forest_grid.read_forest(spark, path, model.numClasses)
-    scored = model.transform(df).select(vector_to_array("features").alias("x"), "prediction").collect()
-    x = np.array([r.x for r in scored])
-    full = forest_grid.predict_prefixes(grown, x, [(7, 6)])[(7, 6)]
-    assert np.array_equal(full, np.array([r.prediction for r in scored]))
-    several = forest_grid.predict_prefixes(grown, x, [(7, 6), (3, 0), (3, 3), (5, 6)])
-    assert np.array_equal(several[(7, 6)], full)
-    root = grown.probs[grown.offsets[:3]].sum(axis=0)
-    assert (several[(3, 0)] == root.argmax()).all()
-
-
-def test_grid_search_marks_one_best_candidate(spark, sf0001):
-    grid = spark.read.parquet(os.path.join(sf0001, "tuning_grid.parquet"))
+def test_every_candidate_is_a_forest_of_its_own(spark, sf0001):
+    """Tuning reports what separately fitted forests score."""
+    rows = training.prepare(models.eligible_pool(spark, sf0001), "quality").withColumn("copies", F.lit(1)).cache()
+    grid = [{"candidate_id": 0, "num_trees": 3, "max_depth": 2, "max_bins": 16},
+            {"candidate_id": 1, "num_trees": 5, "max_depth": 6, "max_bins": 32}]
+    found = models.tune_forest(spark, rows, "sample_id", grid, max_fit_rows=10**9).candidates.collect()
+    train, holdout = sampling.split(rows, "sample_id", models.TRAIN_RATIO, models.SEED, "tune")
+    train = train.coalesce(1).cache()
+    for candidate, row in zip(grid, found):
+        forest = training.forest(candidate["num_trees"], candidate["max_depth"], candidate["max_bins"], models.SEED, weight="copies")
+        assert row.accuracy == pytest.approx(_accuracy(forest.fit(train).transform(holdout)), abs=0.02)
+
+
+@pytest.fixture
+def small_grid(monkeypatch):
+    grid = [{"candidate_id": n, "num_trees": 5, "max_depth": depth, "max_bins": 32} for n, depth in enumerate((2, 5, 8))]
+    monkeypatch.setattr(models, "read_grid", lambda *_: grid)
+    return grid
+
+
+def test_grid_search_marks_one_best_candidate(spark, sf0001, small_grid):
     out = models.grid_search(spark, sf0001).collect()
-    assert len(out) == grid.count()
+    assert len(out) == len(small_grid)
     best = [r for r in out if r.best]
     assert len(best) == 1
     top = max(r.accuracy for r in out)
@@ -91,14 +89,16 @@ def test_grid_search_marks_one_best_candidate(spark, sf0001):
     assert best[0].candidate_id == min(r.candidate_id for r in out if r.accuracy == top)
 
 
-def test_train_from_samples_reports_saves_and_beats_majority(spark, sf0001):
+def test_train_from_samples_reports_saves_and_beats_majority(spark, sf0001, small_grid):
     path = os.path.join(tempfile.mkdtemp(prefix="oenoml-model-"), "tuned")
     row = models.train_from_samples(spark, sf0001, model_path=path).first()
     current = current_samples(spark.read.parquet(os.path.join(sf0001, "wine_samples.parquet")))
     assert row.eligible_rows + row.quarantined_rows == current.count()
     assert row.training_rows > 0 and row.holdout_rows > 0
     assert model_store.model_type(spark, path) == "RandomForestClassificationModel"
-    assert row.accuracy is not None and 0 <= row.weighted_f1 <= 1
+    labels = model_store.preparation(spark, path)["labels"]
+    # Balancing gives every class the same share.
+    assert row.accuracy > 1 / len(labels) and 0 <= row.weighted_f1 <= 1
 
 
 def test_train_job_needs_both_data_sets(spark, sf0001):
@@ -119,3 +119,11 @@ def test_predict_job_scores_every_good_test_line(spark, sf0001):
     good = uploads.csv_ingest(spark, sf0001).where("dataset = 'test'")
     assert scored.count() == good.count()
     assert scored.where("prediction IS NULL").count() == 0
+
+
+def test_train_job_saves_a_model_with_its_labels(spark, sf0001, small_grid):
+    from oenoml.plans import jobs
+    path = os.path.join(tempfile.mkdtemp(prefix="oenoml-model-"), "uploads")
+    row = jobs.train_job(spark, sf0001, model_path=path).first()
+    assert row.rows_read > 0 and row.training_rows > row.holdout_rows > 0
+    assert len(model_store.preparation(spark, path)["labels"]) > 1

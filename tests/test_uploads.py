@@ -80,3 +80,18 @@ def test_header_cleaning_removes_only_quotes(spark):
     got = {r.clean_name for r in uploads.header_positions(_lines(spark)).collect()}
     assert {"pH", "fixed acidity", "quality"} <= got
     assert all('"' not in n for n in got)
+
+
+def test_a_field_that_ends_in_a_line_break_is_bad(spark):
+    lines = [("uploads/training/a.csv", 1, HEADER), ("uploads/training/a.csv", 2, GOOD + "\r")]
+    df = spark.createDataFrame(lines, "file_name string, line_no int, line string")
+    assert [r.reason for r in uploads.quarantine(df).collect()] == ["bad_quality"]
+    assert uploads.scan_types(df).where("position = 12").first().inferred_type == "string"
+
+
+def test_an_earlier_result_survives_another_run(spark, sf0001):
+    from oenoml.plans import uploads as plans
+    first = plans.csv_ingest(spark, sf0001)
+    rows = plans.prepare_table(spark, sf0001)
+    plans.csv_ingest(spark, sf0001)
+    assert first.count() == rows.count() > 0
