@@ -64,12 +64,12 @@ def test_every_candidate_is_a_forest_of_its_own(spark, sf0001):
     rows = training.prepare(models.eligible_pool(spark, sf0001), "quality").withColumn("copies", F.lit(1)).cache()
     grid = [{"candidate_id": 0, "num_trees": 3, "max_depth": 2, "max_bins": 16},
             {"candidate_id": 1, "num_trees": 5, "max_depth": 6, "max_bins": 32}]
-    found = models.tune_forest(spark, rows, "sample_id", grid, max_fit_rows=10**9).candidates.collect()
+    found = models.tune_forest(spark, rows, "sample_id", grid, max_fit_rows=50_000).candidates.collect()
     train, holdout = sampling.split(rows, "sample_id", models.TRAIN_RATIO, models.SEED, "tune")
     train = train.coalesce(1).cache()
     for candidate, row in zip(grid, found):
         forest = training.forest(candidate["num_trees"], candidate["max_depth"], candidate["max_bins"], models.SEED, weight="copies")
-        assert row.accuracy == pytest.approx(_accuracy(forest.fit(train).transform(holdout)), abs=0.02)
+        assert row.accuracy == pytest.approx(_accuracy(forest.fit(train).transform(holdout)))
 
 
 @pytest.fixture
