@@ -33,12 +33,17 @@ def read_stream(spark: SparkSession, data_dir: str, table: str,
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(target) and fs.getFileStatus(target).isDirectory()
 
 
+def was_written(spark: SparkSession, path: str) -> bool:
+    """Whether a job has finished writing a table to this folder."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def stream_dir(spark: SparkSession, name: str, run: str | None = None) -> str:
     """Folder holding a stream's checkpoint and sinks.  The same ``run``
     name resumes from the saved progress; a new one starts afresh."""

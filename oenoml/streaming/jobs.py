@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from oenoml.functions.columns import FEATURES, LABEL, all_features_valid, utc_date
 from oenoml.operators import evaluation, training
 from oenoml.sources import model_store, uploads
-from oenoml.streaming.common import read_stream, run_to_end, stream_dir, use_rocksdb_state
+from oenoml.streaming.common import read_stream, run_to_end, stream_dir, use_rocksdb_state, was_written
 
 
 def sample_stream_ingest(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
@@ -78,98 +78,110 @@ def stream_model_metrics(spark: SparkSession, data_dir: str, run: str | None = N
 
 
 def stream_scoring(spark: SparkSession, data_dir: str, model_path: str | None = None,
-                   run: str | None = None) -> DataFrame:
-    """Score arriving usable test rows once each, appending predictions.
+                   run: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """Score arriving usable test rows, one prediction per (sample_id, received_at).
 
     The model is loaded once, by the type its metadata names.  Each batch
-    keeps one row per (sample_id, received_at) (the last in full-row
-    order), skips keys already scored by earlier batches and writes its
-    predictions to a folder named by the batch id, so a replayed batch
-    replaces its own output instead of appending twice.  Without
-    ``model_path`` a forest is fitted on the training pool and saved first."""
+    scores one row per key (the last in full-row order) and appends it, with
+    the row itself, to a folder named by the batch id, so a replayed batch
+    replaces its own output.  Rows that share a key can arrive in different
+    batches; reading the result picks the last of them, as one batch would.
+    Without ``model_path`` a forest is fitted on the training pool and saved
+    with the run, and a resumed run goes on with it."""
     from oenoml.plans.models import SEED, _prepared, eligible_pool
 
     base = stream_dir(spark, "stream_scoring", run)
     if model_path is None:
         model_path = base + "/model"
-        model = training.fit(training.forest(20, 5, 32, SEED),
-                             _prepared(eligible_pool(spark, data_dir), ["sample_id", LABEL]))
-        model_store.save(model, model_path, FEATURES)
+        if not was_written(spark, f"{model_path}/{model_store.PREPARATION}"):
+            model = training.fit(training.forest(20, 5, 32, SEED),
+                                 _prepared(eligible_pool(spark, data_dir), ["sample_id", LABEL]))
+            model_store.save(model, model_path, FEATURES)
     model = model_store.load(spark, model_path)
     features = model_store.preparation(spark, model_path)["features"]
     out = base + "/scored"
-    rows = read_stream(spark, data_dir, "wine_samples").where(
+    rows = read_stream(spark, data_dir, "wine_samples", files_per_trigger).where(
         (F.col("dataset") == "test") & all_features_valid(features))
-    columns = rows.columns
+    key, row = ["sample_id", "received_at"], F.struct(*rows.columns).alias("row")
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        pick = batch.groupBy("sample_id", "received_at").agg(
-            F.max(F.struct(*[F.col(c) for c in columns])).alias("r")).select("r.*")
-        try:
-            done = spark.read.parquet(out).where(F.col("batch") != batch_id) \
-                .select("sample_id", "received_at")
-            pick = pick.join(done, ["sample_id", "received_at"], "left_anti")
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-        scored = training.score(model, training.prepare(pick, None, features),
-                                ["sample_id", "received_at", LABEL])
+        pick = batch.groupBy(*key).agg(F.max(row).alias("row")).select("row", "row.*")
+        scored = training.score(model, training.prepare(pick, None, features), [*key, "row"])
         scored.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     run_to_end(rows.writeStream.foreachBatch(score_batch)
                .option("checkpointLocation", base + "/checkpoint"))
-    return spark.read.parquet(out).select("sample_id", "received_at", LABEL, "prediction")
+    last = spark.read.parquet(out).groupBy(*key).agg(F.max(F.struct("row", "prediction")).alias("last"))
+    return last.select(*key, f"last.row.{LABEL}", "last.prediction")
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, run: str | None = None,
                       buckets: int = 64, files_per_trigger: int | None = None) -> DataFrame:
     """Parse upload lines read as a stream into typed rows and a quarantine.
 
-    Lines land in a table per batch (replayed batches overwrite their own
-    folder).  The files a batch touches are re-parsed from all their landed
-    lines, so data lines that arrived before their header are held in the
-    landing table and parsed once the header arrives.  Output is written
-    per file bucket with dynamic partition overwrite: only the buckets a
-    batch touches are replaced."""
+    Lines land in a table by batch and bucket of files (replayed batches
+    overwrite their own folder).  The buckets that a batch touches are
+    parsed again from all their landed lines, so data lines that arrived
+    before their header become typed rows once it arrives.  Each batch
+    writes these buckets anew and leaves the others unread; the result is
+    the newest version of every bucket.  ``csv_ingest_quarantine`` reads the
+    other lines of a run."""
     base = stream_dir(spark, "stream_csv_ingest", run)
-    landing, typed, bad = base + "/landing", base + "/typed", base + "/quarantine"
+    landing = base + "/landing"
     lines = read_stream(spark, data_dir, "csv_lines", files_per_trigger)
     bucket = F.pmod(F.xxhash64("file_name"), F.lit(buckets)).cast("int")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("bucket", bucket).write.mode("overwrite").parquet(
-            f"{landing}/batch={batch_id}")
-        touched = spark.read.parquet(f"{landing}/batch={batch_id}").select("bucket").distinct()
-        held = spark.read.parquet(landing).join(touched, "bucket", "left_semi") \
-            .select("file_name", "line_no", "line", "bucket")
-        classified = uploads.classify_lines(held).withColumn("bucket", bucket)
-        writer_conf = "spark.sql.sources.partitionOverwriteMode"
-        previous = spark.conf.get(writer_conf, None)
-        spark.conf.set(writer_conf, "dynamic")
+        batch.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite") \
+            .partitionBy("bucket").parquet(f"{landing}/batch={batch_id}")
+        landed = _landed(spark, base)
+        touched = [r["bucket"] for r in landed.where(F.col("batch") == batch_id)
+                   .select("bucket").distinct().collect()]
+        held = landed.where(F.col("bucket").isin(touched)).select("file_name", "line_no", "line")
+        classified = uploads.classify_lines(held).withColumn("bucket", bucket).persist()
         try:
             classified.where(F.col("reason").isNull()).select(
                 "bucket", "file_name", "line_no", "dataset", *FEATURES, LABEL) \
-                .write.mode("overwrite").partitionBy("bucket").parquet(typed)
+                .write.mode("overwrite").parquet(f"{base}/typed/batch={batch_id}")
             classified.where(F.col("reason").isNotNull()).select(
                 "bucket", "file_name", "line_no", "reason", "line") \
-                .write.mode("overwrite").partitionBy("bucket").parquet(bad)
+                .write.mode("overwrite").parquet(f"{base}/quarantine/batch={batch_id}")
         finally:
-            spark.conf.set(writer_conf, previous or "static")
+            classified.unpersist()
 
     run_to_end(lines.writeStream.foreachBatch(ingest)
                .option("checkpointLocation", base + "/checkpoint"))
-    return spark.read.parquet(typed).drop("bucket")
+    return _newest(spark, base, "typed")
+
+
+def csv_ingest_quarantine(spark: SparkSession, run: str) -> DataFrame:
+    """The lines that ``stream_csv_ingest`` could not parse in a run, with reasons."""
+    return _newest(spark, stream_dir(spark, "stream_csv_ingest", run), "quarantine")
+
+
+def _landed(spark: SparkSession, base: str) -> DataFrame:
+    """All landed upload lines, with their batch and bucket as partitions."""
+    return spark.read.schema("file_name string, line_no int, line string, batch long, bucket int") \
+        .parquet(base + "/landing")
+
+
+def _newest(spark: SparkSession, base: str, table: str) -> DataFrame:
+    """Each bucket as the last batch that touched it wrote it, be it empty."""
+    newest = _landed(spark, base).groupBy("bucket").agg(F.max("batch").alias("batch"))
+    return spark.read.parquet(f"{base}/{table}").join(
+        F.broadcast(newest), ["bucket", "batch"], "left_semi").drop("bucket", "batch")
 
 
 def stream_late_drop(spark: SparkSession, data_dir: str, delay: str = "2 hours",
-                     run: str | None = None) -> DataFrame:
+                     run: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Hourly counts per quality class by measurement time, with a
     watermark on measurement time: rows arriving more than ``delay``
     behind the latest measurement seen are dropped, and each hour is
-    emitted once, when the watermark passes its end."""
+    emitted once, when the watermark passes its end.  The watermark moves
+    between batches; ``files_per_trigger`` bounds the files of one batch."""
     use_rocksdb_state(spark)
     base = stream_dir(spark, "stream_late_drop", run)
-    rows = read_stream(spark, data_dir, "wine_samples").withWatermark("measured_at", delay)
+    rows = read_stream(spark, data_dir, "wine_samples", files_per_trigger).withWatermark("measured_at", delay)
     counts = rows.groupBy(F.window("measured_at", "1 hour").alias("w"), LABEL).agg(
         F.count("*").alias("rows"))
     flat = counts.select(F.col("w.start").alias("hour_start"), F.col("w.end").alias("hour_end"),

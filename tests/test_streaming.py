@@ -31,20 +31,58 @@ def test_late_drop_counts_hours(spark, sf0001):
     assert set(out.columns) == {"hour_start", "hour_end", "quality", "rows"}
 
 
-def _two_file_table(spark, source, table, first, second):
-    """A data folder whose ``table`` is a directory of two Parquet files
-    written one after the other, so a stream reading one file per trigger
-    sees ``first`` before ``second``."""
+def _rows_at(spark, like, *rows):
+    """One valid test row of ``like``, repeated with other values."""
+    base = like.where("dataset = 'test' and quality is not null and alcohol > 0 and ph > 0").dropna(
+        subset=["fixed_acidity", "density", "alcohol"]).orderBy("sample_id").limit(1)
+    out = None
+    for values in rows:
+        row = base
+        for name, value in values.items():
+            row = row.withColumn(name, F.lit(value).cast(like.schema[name].dataType))
+        out = row if out is None else out.union(row)
+    return out
+
+
+def test_rows_behind_the_watermark_are_dropped(spark, sf0001):
+    samples = spark.read.parquet(f"{sf0001}/wine_samples.parquet")
+    on_time = _rows_at(spark, samples, {"measured_at": "2024-05-01 10:10:00"}, {"measured_at": "2024-05-01 20:00:00"})
+    next_file = _rows_at(spark, samples, {"measured_at": "2024-05-01 20:30:00"})
+    # Ten o'clock is over when the last file arrives; 19:30 is late but within the delay.
+    late = _rows_at(spark, samples, {"measured_at": "2024-05-01 10:20:00"}, {"measured_at": "2024-05-01 19:30:00"},
+                    {"measured_at": "2024-05-02 20:00:00"})
+    folder = _table_of_files(spark, "wine_samples", on_time, next_file, late)
+    out = streaming.stream_late_drop(spark, folder, files_per_trigger=1)
+    got = {(str(r["hour_start"]), r["rows"]) for r in out.collect()}
+    assert got == {("2024-05-01 10:00:00", 1), ("2024-05-01 19:00:00", 1), ("2024-05-01 20:00:00", 2)}
+
+
+def test_scoring_keeps_the_last_row_of_a_key_across_batches(spark, sf0001):
+    samples = spark.read.parquet(f"{sf0001}/wine_samples.parquet")
+    valid = samples.dropna(subset=[f.name for f in samples.schema if f.dataType.typeName() == "double"])
+    low, high = (_rows_at(spark, valid, {"winery_id": 1, "quality": q}) for q in (4, 7))
+    pool = samples.where("dataset != 'test'")
+    for first, second in ((low, high), (high, low)):
+        folder = _table_of_files(spark, "wine_samples", first.union(pool), second)
+        scored = streaming.stream_scoring(spark, folder, files_per_trigger=1).collect()
+        assert [r["quality"] for r in scored] == [7]
+
+
+def _table_of_files(spark, table, *parts):
+    """A data folder whose ``table`` is a directory with one Parquet file for
+    each part, written one after the other, so a stream reading one file per
+    trigger sees them in this order."""
     import os
     import tempfile
     import time
     folder = tempfile.mkdtemp(prefix="oenoml-stream-")
     target = os.path.join(folder, f"{table}.parquet")
-    first.coalesce(1).write.parquet(os.path.join(target, "a"))
-    time.sleep(1.1)
-    second.coalesce(1).write.parquet(os.path.join(target, "b"))
-    # Flatten into one directory so the stream lists two part files.
-    for sub in ("a", "b"):
+    subs = [f"part{n}" for n in range(len(parts))]
+    for sub, part in zip(subs, parts):
+        part.coalesce(1).write.parquet(os.path.join(target, sub))
+        time.sleep(1.1)
+    # Flatten into one directory so the stream lists the part files.
+    for sub in subs:
         for name in os.listdir(os.path.join(target, sub)):
             if name.endswith(".parquet"):
                 os.rename(os.path.join(target, sub, name), os.path.join(target, f"{sub}-{name}"))
@@ -55,13 +93,18 @@ def test_csv_lines_wait_for_a_header_that_arrives_later(spark, sf0001):
     import os
     from oenoml.sources import uploads
     lines = spark.read.parquet(os.path.join(sf0001, "csv_lines.parquet"))
-    folder = _two_file_table(spark, sf0001, "csv_lines",
+    folder = _table_of_files(spark, "csv_lines",
                              lines.where("line_no > 1"), lines.where("line_no = 1"))
-    streamed = streaming.stream_csv_ingest(spark, folder, files_per_trigger=1)
+    run = "t-" + uuid.uuid4().hex[:8]
+    streamed = streaming.stream_csv_ingest(spark, folder, run=run, files_per_trigger=1)
     expected = uploads.parse_uploads(lines)
     assert streamed.count() == expected.count()
     assert streamed.select("file_name", "line_no").exceptAll(
         expected.select("file_name", "line_no")).count() == 0
+    bad = uploads.classify_lines(lines).where("reason is not null").select("file_name", "line_no", "reason", "line")
+    held = streaming.csv_ingest_quarantine(spark, run).select(*bad.columns)
+    assert held.count() == bad.count() > 0
+    assert held.exceptAll(bad).count() == 0
 
 
 def test_a_late_older_score_never_replaces_a_newer_one(spark, sf0001):
@@ -70,7 +113,7 @@ def test_a_late_older_score_never_replaces_a_newer_one(spark, sf0001):
     raw = spark.read.parquet(os.path.join(sf0001, "model_scores.parquet"))
     latest = F.max("scored_at").over(__import__("pyspark.sql").sql.Window.partitionBy("model_id", "sample_id"))
     tagged = raw.withColumn("_newest", F.col("scored_at") == latest)
-    folder = _two_file_table(spark, sf0001, "model_scores",
+    folder = _table_of_files(spark, "model_scores",
                              tagged.where("_newest").drop("_newest"),
                              tagged.where("NOT _newest").drop("_newest"))
     streamed = streaming.stream_model_metrics(spark, folder, files_per_trigger=1)
