@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes all documents that the one before it kept and returns them with
-the same columns; the last one returns pieces of training sequences.  Between two
-stages the documents are written as Parquet to the shared work folder and read
-again, so a lost executor never costs more than one stage.
+the same columns; the last one returns pieces of training sequences with their
+token ids.  Between two stages the documents are written as Parquet to the shared
+work folder and read again, so a lost executor never costs more than one stage.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the documents' tokens into training sequences."""
-    return pack_documents(docs)
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [

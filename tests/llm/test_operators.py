@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+import corpus_pipeline
 from oenoml.llm import (compression_model, decontamination, language, main_text, near_duplicates, packing,
                         personal_data, quality_classifier, quality_rules, repeated_passages)
 
@@ -130,6 +131,11 @@ def test_packing_is_gapless_and_gives_the_same_ids(docs):
     assert len(sequences) <= 1.1 * sum(r.length for r in rows) / 256 + 1
 
 
+def test_pipeline_ends_with_the_token_ids(spark, docs):
+    rows = corpus_pipeline.packing(spark, docs.limit(3), "").collect()
+    assert rows and all(len(r["ids"]) == r.length for r in rows)
+
+
 def test_fullest_combination_is_the_best_of_all():
     rng = random.Random(3)
     for _ in range(200):
