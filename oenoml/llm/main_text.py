@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -39,26 +39,53 @@ BLOCK = set("address article aside blockquote body caption center dd details dia
 # Elements that end at the next one of their kind, if not before.
 OPEN_ENDED = {"p", "li", "dt", "dd", "td", "th", "tr", "hr"}
 NOISE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog", "fieldset"}
+# Elements that hold the page whatever they are called.
+WHOLE_PAGE = {"html", "body", "main"}
 NOISE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|footer|masthead|comments?|replies|"
     r"disqus|cookies?|consent|notice|alert|newsletter|subscribe|social|share|sharing|related|recommended|widget|popup|modal|login|"
     r"signup|search|contentinfo|complementary|navigation)(?:$|[\s_-])", re.I)
+# Names that say what an element has or allows, not what it is: has-sidebar, comments-open.
+STATE_NAMES = re.compile(r"^(?:has|no|with|without)[_-]|[_-](?:open|closed|enabled|disabled)$", re.I)
 
 
-def read_blocks(page: str) -> Iterator[tuple[str, str, str]]:
+def named_noise(names: str) -> bool:
+    """Whether any of an element's names is one of menus, adverts and the like."""
+    return bool(NOISE_NAMES.search(names)) and any(NOISE_NAMES.search(n) and not STATE_NAMES.search(n) for n in names.split())
+
+
+@dataclass(eq=False, slots=True)
+class Element:
+    """A block element, its branch and what that says of itself: "article",
+    "noise", "named" (noise by its name only) or ""."""
+
+    tag: str
+    path: str
+    says: str
+    parent: Element | None
+    in_article: bool = False
+    has_article: bool = False
+
+
+def read_blocks(page: str) -> list[tuple[str, str, str]]:
     """Blocks of text in page order: the text, the branch it is in and what that
     branch says of itself ("article", "noise" or "").
 
-    Text runs on through inline elements and ends at block elements.
+    Text runs on through inline elements and ends at block elements.  A name can't
+    make noise of what holds the article; an article within another is a comment
+    on it and changes nothing.
     """
-    stack: list[tuple[str, str, str]] = [("", "", "")]
+    stack = [Element("", "", "", None)]
+    elements: list[Element] = []
     held: list[str] = []
+    found: list[tuple[str, Element]] = []
     at = 0
 
     def flush():
         text = " ".join(html.unescape("".join(held)).split())
         held.clear()
-        return [(text, stack[-1][1], stack[-1][2])] if text else []
+        if text:
+            found.append((text, stack[-1]))
 
     for token in TOKEN.finditer(page):
         held.append(page[at:token.start()])
@@ -68,25 +95,37 @@ def read_blocks(page: str) -> Iterator[tuple[str, str, str]]:
             if tag == "br":
                 held.append(" ")
             continue
-        yield from flush()
+        flush()
         if token[2]:
-            depth = next((n for n in range(len(stack) - 1, 0, -1) if stack[n][0] == tag), 0)
+            depth = next((n for n in range(len(stack) - 1, 0, -1) if stack[n].tag == tag), 0)
             if depth:
                 del stack[depth:]
             continue
-        while stack[-1][0] in OPEN_ENDED and (tag == stack[-1][0] or stack[-1][0] in ("p", "hr")):
+        while stack[-1].tag in OPEN_ENDED and (tag == stack[-1].tag or stack[-1].tag in ("p", "hr")):
             stack.pop()
         names = " ".join(a or b or c for a, b, c in NAMES.findall(token[4])) if token[4] else ""
-        _, path, purpose = stack[-1]
-        if tag in NOISE_TAGS or names and NOISE_NAMES.search(names) or tag == "header" and purpose != "article":
-            purpose = "noise"
-        elif tag in ("article", "main") and purpose != "noise":
-            purpose = "article"
+        around, says = stack[-1], ""
+        path = around.path
+        if tag in NOISE_TAGS or tag == "header" and not around.in_article:
+            says = "noise"
+        elif names and tag not in WHOLE_PAGE and named_noise(names):
+            says = "named"
+        elif tag in ("article", "main"):
+            says = "article"
+            while around and not around.has_article and not stack[-1].in_article:
+                around.has_article, around = True, around.parent
         if tag not in ("html", "body") and len(stack) < 40:
             path = f"{path}>{tag}" + ("." + re.sub(r"\d+", "0", names.lower()) if names else "")
-        stack.append((tag, path, purpose))
+        stack.append(Element(tag, path, says, stack[-1], stack[-1].in_article or says == "article"))
+        elements.append(stack[-1])
     held.append(page[at:])
-    yield from flush()
+    flush()
+    for element in elements:
+        if element.parent.says == "noise" or element.says == "named" and not element.has_article:
+            element.says = "noise"
+        elif element.says != "noise":
+            element.says = "article" if element.in_article else ""
+    return [(text, element.path, element.says) for text, element in found]
 
 
 def _branch(path: str) -> str:

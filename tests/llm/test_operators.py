@@ -186,6 +186,15 @@ def test_main_text_keeps_the_article_only(spark):
     assert got[1] == "A & B\nOne two three\nFour five" and got[2] == ""
 
 
+def test_names_of_the_layout_do_not_hide_the_article():
+    # Made-up pages whose layout is named after what stands beside the article.
+    for page in ("<body class='has-sidebar'><article><p>Text</p></article></body>",
+                 "<div class='right-sidebar'><article>Text</article></div><div class='sidebar'>Links</div>",
+                 "<div class='comments-open'><div>Text</div></div>",
+                 "<main class='no-sidebar'>Text<div class='comments'><article>Me too</article></div></main>"):
+        assert [text for text, _, purpose in main_text.read_blocks(page) if purpose != "noise"] == ["Text"]
+
+
 def test_languages_are_told_apart(spark):
     # Made-up sentences of two languages.
     texts = [("the cat and the dog went to the house with this thing " * n, "en") for n in range(1, 9)]
