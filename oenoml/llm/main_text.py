@@ -3,10 +3,11 @@
 All pages of a host are merged into one tree of their elements, where an element
 is known by its tags and classes from the root.  Each branch has two entropies:
 of its presentation, the make-up of child elements, and of its content.  Menus,
-adverts and footers look the same on every page or say the same, so they score
-low; an article differs in both.  A branch of low importance is cut from every
-page of its host.  Elements that name their purpose need no statistics: articles
-stay, and navigation, forms, comments and the like go.
+adverts and footers look and read the same on every page, so they score low in
+both; articles may share a layout, but not their words.  A branch of low
+importance is cut from every page of its host, and one that too few pages have
+stays.  Elements that name their purpose need no statistics: articles stay, and
+navigation, forms, comments and the like go.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from oenoml.llm.tables import Scratch, measured
 from oenoml.llm.words import blocks
 from oenoml.sources.tables import read_table
 
-# Of the entropy that as many different pages would have, what a branch needs,
-# and the pages of a host that make a branch known.
+# Of the entropy that as many different pages would have, what a branch needs in
+# either kind, and the pages of a host that make a branch known.
 LEAST_PRESENTATION = 0.3
 LEAST_CONTENT = 0.5
 LEAST_PAGES = 8
@@ -167,13 +168,10 @@ def hash_text(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) >> 1
 
 
-def main_text(page: str, important: set[str]) -> str:
-    """The article of a page, and branches that the style tree finds important.
-
-    A page without an article keeps all that isn't known to be unimportant.
-    """
-    found = [block for block in read_blocks(page) if block[2] != "noise"]
-    return "\n".join(text for text, path, purpose in found if purpose == "article" or _branch(path) in important)
+def main_text(page: str, unimportant: set[str]) -> str:
+    """All text of a page but noise and the branches known to be unimportant."""
+    return "\n".join(text for text, path, purpose in read_blocks(page)
+                     if purpose == "article" or purpose != "noise" and _branch(path) not in unimportant)
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -185,17 +183,17 @@ def extract(pages: DataFrame) -> DataFrame:
     scratch = Scratch(pages.sparkSession, "main_text")
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    important = (F.col("pages") >= LEAST_PAGES) & (F.col("presentation") >= LEAST_PRESENTATION) & (F.col("content") >= LEAST_CONTENT)
-    tree = scratch.store(style_tree(pages).where(important).groupBy("host").agg(F.collect_set("branch").alias("important")))
+    unimportant = (F.col("pages") >= LEAST_PAGES) & (F.col("presentation") < LEAST_PRESENTATION) & (F.col("content") < LEAST_CONTENT)
+    tree = scratch.store(style_tree(pages).where(unimportant).groupBy("host").agg(F.collect_set("branch").alias("unimportant")))
     types = ", ".join(f"{c} {pages.schema[c].dataType.simpleString()}" for c in ("page_id", "url"))
 
     def read(batches):
         for batch in blocks(batches, "html"):
-            texts = [main_text(page or "", set(branches or ())) for page, branches in zip(batch.column("html").to_pylist(), batch.column("important").to_pylist())]
+            texts = [main_text(page or "", set(branches or ())) for page, branches in zip(batch.column("html").to_pylist(), batch.column("unimportant").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                                              names=["page_id", "url", "text", "n_chars"])
 
-    return pages.join(measured(tree), "host", "left").select("page_id", "url", "html", "important").mapInArrow(read, f"{types}, text string, n_chars long")
+    return pages.join(measured(tree), "host", "left").select("page_id", "url", "html", "unimportant").mapInArrow(read, f"{types}, text string, n_chars long")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

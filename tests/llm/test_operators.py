@@ -195,6 +195,14 @@ def test_names_of_the_layout_do_not_hide_the_article():
         assert [text for text, _, purpose in main_text.read_blocks(page) if purpose != "noise"] == ["Text"]
 
 
+def test_main_text_keeps_articles_without_an_article_element(spark):
+    # Made-up pages: one alone on its host, and a host where all share one layout.
+    rows = [(0, "http://one.example/", "<div><p>Alone</p></div>")]
+    rows += [(n, f"http://many.example/{n}", f"<div><p>Text {n}</p></div>") for n in range(1, 13)]
+    got = main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {0: "Alone"} | {n: f"Text {n}" for n in range(1, 13)}
+
+
 def test_languages_are_told_apart(spark):
     # Made-up sentences of two languages.
     texts = [("the cat and the dog went to the house with this thing " * n, "en") for n in range(1, 9)]
