@@ -5,9 +5,9 @@ is known by its tags and classes from the root.  Each branch has two entropies:
 of its presentation, the make-up of child elements, and of its content.  Menus,
 adverts and footers look and read the same on every page, so they score low in
 both; articles may share a layout, but not their words.  A branch of low
-importance is cut from every page of its host, and one that too few pages have
-stays.  Elements that name their purpose need no statistics: articles stay, and
-navigation, forms, comments and the like go.
+importance is cut from every page of its host, at any depth and within articles
+too, and one that too few pages have stays.  Elements that name their purpose need
+no statistics: navigation, forms, comments and the like go.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 import html
 import re
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -129,30 +130,39 @@ def read_blocks(page: str) -> list[tuple[str, str, str]]:
     return [(text, element.path, element.says) for text, element in found]
 
 
-def _branch(path: str) -> str:
-    """The outermost element that a block is in."""
-    return ">".join(path.split(">")[:2])
+@lru_cache(1 << 16)
+def _branches(path: str) -> tuple[int, ...]:
+    """Hashes of all branches that a block is in: the elements around its own, and
+    the text that its own holds directly."""
+    parts = path.split(">")
+    return *(hash_text(">".join(parts[:n])) for n in range(2, len(parts))), hash_text(path + ">")
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
-    """Importance of every branch of every host: (host, branch, pages,
-    presentation, content), the entropies as shares of the greatest possible."""
+    """Importance of every branch of every host, at any depth: (host, branch,
+    pages, presentation, content), the entropies as shares of the greatest
+    possible.  Pages of a host with the same text count once."""
 
     def read(batches):
         for batch in blocks(batches, "html"):
             rows = []
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-                found: dict[str, list[list[str]]] = {}
-                for text, path, _ in read_blocks(page):
-                    looks, says = found.setdefault(_branch(path), [[], []])
-                    looks.append(path), says.append(text)
+                found: dict[int, list[list[str]]] = {}
+                kept = [(text, path) for text, path, purpose in read_blocks(page) if purpose != "noise"]
+                same = hash_text("\n".join(text for text, _ in kept))
+                for text, path in kept:
+                    for branch in _branches(path):
+                        looks, says = found.setdefault(branch, [[], []])
+                        looks.append(path), says.append(text)
                 for branch, sides in found.items():
-                    rows += [(host, branch, side, hash_text("\n".join(parts))) for side, parts in enumerate(sides)]
-            columns = zip(*rows) if rows else ([], [], [], [])
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int32(), pa.int64()))],
-                                             names=["host", "branch", "side", "value"])
-
-    counted = (pages.where("html is not null").select("host", "html").mapInArrow(read, "host string, branch string, side int, value long")
+                    rows.append((host, same, branch, *(hash_text("\n".join(parts)) for parts in sides)))
+            columns = zip(*rows) if rows else ([], [], [], [], [])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), *[pa.int64()] * 4))],
+                                             names=["host", "page", "branch", "looks", "says"])
+
+    found = pages.where("html is not null").select("host", "html").mapInArrow(read, "host string, page long, branch long, looks long, says long")
+    counted = (found.groupBy("host", "page", "branch").agg(F.min("looks").alias("looks"), F.min("says").alias("says"))
+               .select("host", "branch", F.posexplode(F.array("looks", "says")).alias("side", "value"))
                .groupBy("host", "branch", "side", "value").agg(F.count("*").alias("n")))
     entropy = F.log2(F.sum("n")) - F.sum(F.col("n") * F.log2("n")) / F.sum("n")
     share = counted.groupBy("host", "branch", "side").agg(
@@ -168,10 +178,10 @@ def hash_text(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) >> 1
 
 
-def main_text(page: str, unimportant: set[str]) -> str:
+def main_text(page: str, unimportant: set[int]) -> str:
     """All text of a page but noise and the branches known to be unimportant."""
     return "\n".join(text for text, path, purpose in read_blocks(page)
-                     if purpose == "article" or purpose != "noise" and _branch(path) not in unimportant)
+                     if purpose != "noise" and unimportant.isdisjoint(_branches(path)))
 
 
 def extract(pages: DataFrame) -> DataFrame:

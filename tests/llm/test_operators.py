@@ -203,6 +203,16 @@ def test_main_text_keeps_articles_without_an_article_element(spark):
     assert {r.page_id: r.text for r in got} == {0: "Alone"} | {n: f"Text {n}" for n in range(1, 13)}
 
 
+def test_main_text_cuts_what_all_pages_of_a_host_repeat_at_any_depth(spark):
+    # Made-up pages with a menu beside the text in one wrapper, and a plug in the article.
+    page = "<div><ul><li>Home<li>News</ul><article><p>Text {}</p><div><p>Read more of us</p></div></article></div>"
+    rows = [(n, f"http://many.example/{n}", page.format(n)) for n in range(12)]
+    rows += [(n, f"http://copies.example/{n}", page.format(0)) for n in range(12, 24)]
+    got = {r.page_id: r.text for r in main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[n] == f"Text {n}" for n in range(12))
+    assert all("Text 0" in got[n] for n in range(12, 24))
+
+
 def test_languages_are_told_apart(spark):
     # Made-up sentences of two languages.
     texts = [("the cat and the dog went to the house with this thing " * n, "en") for n in range(1, 9)]
