@@ -1,44 +1,45 @@
 """Language-model scores by prediction with partial matching (PPM).
 
-A trie of byte contexts of up to five bytes is counted over the training
-documents.  To code a byte, the longest known context predicts it or escapes to
-the next shorter one, where the bytes that the longer one offered are excluded.
-Escapes get one count for every different byte seen, and all counts of branches
-that were cut.  A document's score is the log probability of all its bytes and
-its end.
-
-The trie that tasks get is bounded: a branch stays only with a fixed share of all
-counts, so no order can have more branches than one over that share, however
-large the corpus.  Word counts for the smoothed unigram score beside it have no
-such bound; they are matched by hash in the packed exchange.
+Byte contexts of up to five bytes are counted over the training documents.  To
+code a byte, the longest known context predicts it or escapes to the next shorter
+one, where the bytes that the longer one offered are excluded.  Escapes get one
+count for every different byte seen.  A document's score is the log probability
+of all its bytes and its end.
+
+Every context counts, however rare, so the model grows with the corpus and no task
+gets all of it.  Each different byte with its context is scored once, by joins with
+the next shorter context; blocks of documents then ask for those that they have.
+Words for the smoothed unigram score beside it are matched in the same way.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oenoml.llm.tables import PACKED, Scratch, exchange, packed, parts_of, received
-from oenoml.llm.words import LOWER, blocks, mix, split, text_bytes
+from oenoml.llm.words import BLOCK_BYTES, LOWER, Words, blocks, mix, split, text_bytes
 from oenoml.sources.tables import read_table
 
 ORDER = 5
 LONGEST = (1 << 8 * (ORDER + 1)) - 1
-# Least share of all counts for a branch of the trie: at most a million an order.
-LEAST_SHARE = 1e-6
+# Text of one block: the larger, the fewer blocks ask for the same contexts.
+ASKING_BYTES = 4 * BLOCK_BYTES
 # A byte that no UTF-8 text has: before a text and after it.
 END = 255
 
 GRAM = np.dtype([("gram", "<u8"), ("n", "<u8")])
+SCORE = np.dtype([("block", "<u8"), ("gram", "<u8"), ("score", "<f8")])
 WORD = np.dtype([("hash", "<u8"), ("place", "<u8"), ("count", "<u4")])
 TOTAL = np.dtype([("place", "<u8"), ("count", "<u4")])
 INDEX_BITS = np.uint64(24)
+# Marks scores that belong to the model instead of a block that asks.
+MODEL = np.uint64(2**64 - 1)
 
 
 def grams(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -59,113 +60,133 @@ def _ended(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds
 
 
-@dataclass
-class Model:
-    """The trie, by order: contexts with what escapes cost, and branches."""
-
-    contexts: list[pd.DataFrame]
-    branches: list[pd.Series]
-    longest: pd.Series
-
-    @classmethod
-    def of(cls, rows: pd.DataFrame) -> Model:
-        """``rows``: order, gram, n, and the total and different bytes of its context."""
-        contexts, branches = [], []
-        for order in range(ORDER + 1):
-            own = rows[rows["order"] == order]
-            gram = own["gram"].to_numpy().astype(np.uint64)
-            branch = pd.Series(own["n"].to_numpy(float), index=pd.Index(gram))
-            context = own.assign(context=gram >> np.uint64(8), kept=own["n"]).groupby("context").agg(
-                total=("total", "first"), different=("different", "first"), kept=("kept", "sum"), offered=("kept", "size"))
-            context["excluded"] = 0.0
-            if order:
-                shorter = branches[-1].reindex(gram & np.uint64((1 << 8 * order) - 1)).fillna(0).to_numpy()
-                context["excluded"] = pd.Series(shorter).groupby(gram >> np.uint64(8)).sum()
-            contexts.append(context.astype(float))
-            branches.append(branch)
-        longest = np.log10(own["n"] / (own["total"] + own["different"])).to_numpy()
-        return cls(contexts, branches, pd.Series(longest, index=branches[-1].index))
-
-    def score(self, gram: np.ndarray) -> np.ndarray:
-        """The log10 probability of each byte after its context."""
-        # Most bytes follow their longest context; the others escape from it.
-        found = self.longest.index.get_indexer(gram)
-        left = np.flatnonzero(found < 0)
-        out = self.longest.to_numpy()[found] if len(self.longest) else np.zeros(len(gram))
-        out[left] = 0
-        excluded, offered = np.zeros(len(left)), np.zeros(len(left))
-        for order in range(ORDER, -1, -1):
-            if not len(left):
-                return out
-            key = gram[left] & np.uint64((1 << 8 * (order + 1)) - 1)
-            context, branch = self.contexts[order], self.branches[order]
-            at = context.index.get_indexer(key >> np.uint64(8))
-            known = at >= 0
-            names = ("total", "different", "kept", "offered", "excluded")
-            total, different, kept, more, next_excluded = (context[c].to_numpy()[at] for c in names) if len(context) else [np.zeros(len(at))] * 5
-            whole = total + different - excluded
-            found = branch.index.get_indexer(key) if order < ORDER else np.full(len(key), -1)
-            hit = found >= 0
-            out[left[hit]] += np.log10(branch.to_numpy()[found[hit]] / whole[hit])
-            escaped = known & ~hit
-            out[left[escaped]] += np.log10((total - kept + different)[escaped] / whole[escaped])
-            excluded, offered = np.where(known, next_excluded, 0)[~hit], np.where(known, more, offered)[~hit]
-            left = left[~hit]
-        out[left] -= np.log10(np.maximum(1, 256 - offered))
-        return out
-
-
-def train(docs: DataFrame, scratch: Scratch, least_share: float = LEAST_SHARE) -> Model:
-    """Count the contexts of all texts and keep the branches with their share."""
-
-    parts = parts_of(docs.sparkSession)
-
-    def merged(records: np.ndarray) -> np.ndarray:
-        records = records[np.argsort(records["gram"])]
-        begin = np.flatnonzero(np.concatenate([[True], records["gram"][1:] != records["gram"][:-1]])[: len(records)])
-        out = records[begin]
-        if len(out):
-            out["n"] = np.add.reduceat(records["n"], begin)
-        return out
+def _grams_of(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """The grams of a block in pieces of whole texts: first text, end and grams."""
+    begin = 0
+    while begin < len(bounds) - 1:
+        end = max(begin + 1, int(np.searchsorted(bounds, bounds[begin] + BLOCK_BYTES, "right")) - 1)
+        yield begin, end, grams(data[bounds[begin]:bounds[end]], bounds[begin:end + 1] - bounds[begin])
+        begin = end
+
+
+def _words_of(data: np.ndarray, bounds: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words of a block, their different hashes and which of these each has."""
+    ended = data.copy()
+    ended[bounds[1:] - 1] = 10
+    words = split(ended, bounds)
+    # One end token after the words of each text: hash 0.
+    return words, *np.unique(np.insert(words.hashes(), words.first[1:], 0), return_inverse=True)
+
+
+def _merged(records: np.ndarray) -> np.ndarray:
+    """One record for each gram, in order, with the sum of its counts."""
+    records = records[np.argsort(records["gram"])]
+    begin = np.flatnonzero(np.concatenate([[True], records["gram"][1:] != records["gram"][:-1]])[: len(records)])
+    out = records[begin]
+    if len(out):
+        out["n"] = np.add.reduceat(records["n"], begin)
+    return out
+
+
+def _counted(data: np.ndarray, bounds: np.ndarray, learnt: np.ndarray) -> np.ndarray:
+    """All grams of a block, with how often they occur in its training texts."""
+    found = [np.zeros(0, GRAM)]
+    for begin, end, gram in _grams_of(data, bounds):
+        training = np.repeat(learnt[begin:end], np.diff(bounds[begin:end + 1]))
+        for part, counts in ((gram[training], True), (gram[~training], False)):
+            own, n = np.unique(part, return_counts=True)
+            found.append(np.zeros(len(own), GRAM))
+            found[-1]["gram"], found[-1]["n"] = own, n * counts
+    return _merged(np.concatenate(found))
+
+
+def gram_scores(counted: DataFrame) -> DataFrame:
+    """The log10 probability of each gram's last byte after the others: (gram, score).
+
+    ``counted`` has every gram once, and ``n``, 0 if no training text has it.
+    ``share`` is a byte's part of its context's ``whole``, as a logarithm; without
+    any context, all 256 bytes have one count each.
+    """
+    shorter = None
+    for order in range(ORDER + 1):
+        own = counted.groupBy(F.col("gram").bitwiseAND((1 << 8 * (order + 1)) - 1).alias("gram")).agg(F.sum("n").alias("n"))
+        if order:
+            own = own.withColumn("suffix", F.col("gram").bitwiseAND((1 << 8 * order) - 1)).join(shorter, "suffix")
+        else:
+            own = own.select("*", F.lit(1).cast("long").alias("less_n"), F.lit(256).cast("long").alias("less_whole"),
+                             F.lit(0.0).alias("less_share"), F.lit(-float(np.log10(256))).alias("less_score"))
+        context, seen = Window.partitionBy(F.shiftright("gram", 8)), F.col("n") > 0
+        own = own.withColumns({"total": F.sum("n").over(context), "different": F.count(F.when(seen, 1)).over(context),
+                               "excluded": F.coalesce(F.sum(F.when(seen, F.col("less_n"))).over(context), F.lit(0))})
+        left = F.greatest(F.lit(1), F.col("less_whole") - F.col("excluded"))
+        own = own.withColumn("whole", F.col("total") + F.col("different")).withColumn(
+            "share", F.when(seen, F.log10("n")).otherwise(F.log10("different") + F.col("less_share") - F.log10(left)))
+        own = own.withColumn("score", F.when(F.col("whole") > 0, F.col("share") - F.log10("whole")).otherwise(F.col("less_score")))
+        shorter = own.select(F.col("gram").alias("suffix"), *(F.col(c).alias(f"less_{c}") for c in ("n", "whole", "share", "score")))
+    return own.select("gram", "score")
+
+
+def block_scores(asking: DataFrame, scratch: Scratch, parts: int) -> DataFrame:
+    """Scores of the grams of each block: (block, scores), where ``asking`` has the
+    counted grams of each block."""
 
     def count(batches):
         def found():
-            held, size = [], 0
-            for batch in blocks(batches):
-                gram, n = np.unique(grams(*_ended(batch.column("text"))), return_counts=True)
-                held.append(np.empty(len(gram), dtype=GRAM))
-                held[-1]["gram"], held[-1]["n"] = gram, n
-                size += len(gram)
-                if size > 4_000_000:
-                    held = [merged(np.concatenate(held))]
-                    size = len(held[0])
-                    if size > 2_000_000:
-                        yield held.pop()
-                        size = 0
-            if held:
-                yield merged(np.concatenate(held))
-
-        yield from packed(((records, mix(records["gram"], 10)) for records in found()), parts)
+            for batch in batches:
+                for data in batch.column("grams"):
+                    records = np.frombuffer(data.as_buffer(), GRAM)
+                    yield records, mix(records["gram"], 10)
+
+        yield from packed(found(), parts)
 
     def add(batches):
-        records = merged(received(batches, GRAM))
+        records = _merged(received(batches, GRAM))
         yield pa.RecordBatch.from_arrays([pa.array(records[c].astype(np.int64)) for c in ("gram", "n")], names=["gram", "n"])
 
-    counted = exchange(docs.select("text").mapInArrow(count, PACKED), add, "gram long, n long")
-    counted = scratch.store(counted)
-    least = (counted.agg(F.sum("n")).first()[0] or 0) * least_share
-    rows = []
-    for order in range(ORDER + 1):
-        grams_of = counted.groupBy(F.col("gram").bitwiseAND((1 << 8 * (order + 1)) - 1).alias("gram")).agg(F.sum("n").alias("n"))
-        grams_of = grams_of.withColumn("context", F.shiftright("gram", 8))
-        about = grams_of.groupBy("context").agg(F.sum("n").alias("total"), F.count("*").alias("different"), F.max("n").alias("most"))
-        rows.append(grams_of.where(F.col("n") >= least).join(about.where(F.col("most") >= least), "context")
-                    .select(F.lit(order).alias("order"), "gram", "n", "total", "different").toPandas())
-    scratch.drop(counted)
-    return Model.of(pd.concat(rows))
+    def ask(batches):
+        def found():
+            for batch in batches:
+                for block, data in zip(batch.column("block").to_pylist(), batch.column("grams")):
+                    gram = np.frombuffer(data.as_buffer(), GRAM)["gram"]
+                    out = np.zeros(len(gram), SCORE)
+                    out["block"], out["gram"] = block, gram
+                    yield out, mix(gram, 10)
+
+        yield from packed(found(), parts)
+
+    def tell(batches):
+        def found():
+            for batch in batches:
+                out = np.zeros(len(batch), SCORE)
+                out["block"], out["gram"], out["score"] = MODEL, batch.column("gram").to_numpy(), batch.column("score").to_numpy()
+                yield out, mix(out["gram"], 10)
+
+        yield from packed(found(), parts)
+
+    def answer(batches):
+        records = received(batches, SCORE)
+        own = records["block"] == MODEL
+        model, out = np.sort(records[own], order="gram"), records[~own]
+        if len(out):
+            out["score"] = model["score"][np.searchsorted(model["gram"], out["gram"])]
+        yield from packed([(out, mix(out["block"], 9))], parts)
+
+    def gather(batches):
+        records = received(batches, SCORE)
+        records = records[np.lexsort((records["gram"], records["block"]))]
+        block = records["block"]
+        begin = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]])[: len(records)])
+        for a, b in zip(begin, np.append(begin[1:], len(records))):
+            yield pa.RecordBatch.from_arrays([pa.array([block[a]], pa.int64()), *(pa.array([records[c][a:b].tobytes()], pa.binary()) for c in ("gram", "score"))],
+                                             names=["block", "known", "scores"])
+
+    counted = scratch.store(exchange(asking.select("grams").mapInArrow(count, PACKED), add, "gram long, n long"))
+    model = scratch.store(gram_scores(counted))
+    asked = asking.mapInArrow(ask, PACKED).union(model.mapInArrow(tell, PACKED))
+    return exchange(exchange(asked, answer, PACKED), gather, "block long, known binary, scores binary")
 
 
-def score_documents(docs: DataFrame, learn: str = "true", least_share: float = LEAST_SHARE) -> DataFrame:
+def score_documents(docs: DataFrame, learn: str = "true") -> DataFrame:
     """Scores of every document, learnt from those for which the SQL condition
     ``learn`` on ``doc_id`` and ``text`` holds.
 
@@ -179,33 +200,27 @@ def score_documents(docs: DataFrame, learn: str = "true", least_share: float = L
     scratch, parts = Scratch(spark, "compression_model"), parts_of(spark)
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text", F.coalesce(F.expr(learn), F.lit(False)).alias("learnt"))
-    model = spark.sparkContext.broadcast(train(docs.where("learnt"), scratch, least_share))
 
     def read(batches):
         number = TaskContext.get().partitionId() << 14
-        for batch in blocks(batches):
+        for batch in blocks(batches, limit=ASKING_BYTES):
             data, bounds = _ended(batch.column("text"))
-            total = np.concatenate([[0], np.cumsum(model.value.score(grams(data, bounds)))])
-            ended = data.copy()
-            ended[bounds[1:] - 1] = 10
-            words = split(ended, bounds)
-            # One end token after the words of each text: hash 0.
-            hashes = np.insert(words.hashes(), words.first[1:], 0)
-            known, index = np.unique(hashes, return_inverse=True)
+            words, known, index = _words_of(data, bounds)
             learnt = batch.column("learnt").to_numpy(zero_copy_only=False)
             times = np.bincount(index, weights=np.repeat(learnt, words.counts + 1), minlength=len(known))
             row = {"block": number, "doc_id": batch.column("doc_id"), "learnt": learnt, "n_tokens": words.counts + 1,
-                   "score": total[bounds[1:]] - total[bounds[:-1]], "tokens": pa.compress(index.astype("<u4").tobytes(), "zstd", asbytes=True),
-                   "words": known.tobytes(), "counts": times.astype("<u4").tobytes()}
+                   "bytes": pa.compress(data.tobytes(), "zstd", asbytes=True), "size": len(data),
+                   "words": known.tobytes(), "counts": times.astype("<u4").tobytes(), "grams": _counted(data, bounds, learnt).tobytes()}
             number += 1
             lists = [pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), v if isinstance(v, pa.Array) else pa.array(v))
-                     for v in (row["doc_id"], learnt, row["n_tokens"], row["score"])]
-            yield pa.RecordBatch.from_arrays([pa.array([row["block"]], pa.int64()), *lists, *(pa.array([row[c]], pa.binary()) for c in ("tokens", "words", "counts"))],
-                                             names=["block", "doc_id", "learnt", "n_tokens", "score", "tokens", "words", "counts"])
+                     for v in (row["doc_id"], learnt, row["n_tokens"])]
+            yield pa.RecordBatch.from_arrays([pa.array([row["block"]], pa.int64()), *lists, pa.array([row["size"]], pa.int64()),
+                                              *(pa.array([row[c]], pa.binary()) for c in ("bytes", "words", "counts", "grams"))],
+                                             names=["block", "doc_id", "learnt", "n_tokens", "size", "bytes", "words", "counts", "grams"])
 
     read_blocks = scratch.store(docs.mapInArrow(
-        read, f"block long, doc_id array<{kind}>, learnt array<boolean>, n_tokens array<long>, score array<double>, "
-              "tokens binary, words binary, counts binary"))
+        read, f"block long, doc_id array<{kind}>, learnt array<boolean>, n_tokens array<long>, size long, "
+              "bytes binary, words binary, counts binary, grams binary"))
 
     def send(batches):
         def found():
@@ -249,16 +264,21 @@ def score_documents(docs: DataFrame, learn: str = "true", least_share: float = L
                 get = lambda name: batch.column(name)[row]
                 count = np.frombuffer(get("totals").as_buffer(), "<u4")
                 n_tokens = get("n_tokens").values.to_numpy()
-                index = np.frombuffer(pa.decompress(get("tokens").as_buffer(), int(n_tokens.sum()) * 4, "zstd"), "<u4")
+                data = np.frombuffer(pa.decompress(get("bytes").as_buffer(), get("size").as_py(), "zstd"), np.uint8)
+                bounds = np.concatenate([[0], np.flatnonzero(data == END) + 1])
+                _, _, index = _words_of(data, bounds)
+                gram, value = np.frombuffer(get("known").as_buffer(), "<u8"), np.frombuffer(get("scores").as_buffer(), "<f8")
+                score = np.concatenate([np.add.reduceat(value[np.searchsorted(gram, own)], bounds[a:b] - bounds[a]) for a, b, own in _grams_of(data, bounds)])
                 begin = np.cumsum(n_tokens) - n_tokens
                 known = np.add.reduceat((count > 0)[index].astype(np.int64), begin)
                 base = np.add.reduceat(np.log10(count + 1.0)[index], begin) - n_tokens * usual
                 columns = [get("doc_id").values, get("learnt").values, pa.array(n_tokens), pa.array(known), pa.array(np.full(len(known), trained)),
-                           pa.array(base), get("score").values]
+                           pa.array(base), pa.array(score)]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "learnt", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     counted = exchange(totals.where("part >= 0"), gather, "block long, totals binary")
-    return read_blocks.drop("words", "counts").join(counted, "block").drop("block").mapInArrow(
+    scores = block_scores(read_blocks.select("block", "grams"), scratch, parts)
+    return read_blocks.drop("words", "counts", "grams").join(counted, "block").join(scores, "block").drop("block").mapInArrow(
         finish, f"doc_id {kind}, learnt boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

@@ -176,6 +176,38 @@ def test_base_score_matches_word_counts_and_the_model_adds_up(docs):
     assert all(r.score < 0 for r in got)
 
 
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    # Made-up texts: over two million bytes of one phrase, and contexts seen once or never.
+    import math
+    texts = [("over and over again " * 500, True)] * 220 + [("a quick brown fox jumps", True), ("a quick brown dog, quizzed", False)]
+    seen = defaultdict(Counter)
+    padded = lambda text: b"\xff" * 5 + text.encode() + b"\xff"
+    for (text, learnt), times in Counter(texts).items():
+        for at in range(5, len(padded(text)) if learnt else 0):
+            for order in range(6):
+                seen[padded(text)[at - order:at]][padded(text)[at]] += times
+
+    def plain(text):
+        total, data = 0.0, padded(text)
+        for at in range(5, len(data)):
+            excluded = set()
+            for order in range(5, -1, -1):
+                offered = seen.get(data[at - order:at])
+                if offered:
+                    whole = sum(n for byte, n in offered.items() if byte not in excluded) + len(offered)
+                    total += math.log10(offered.get(data[at], len(offered)) / whole)
+                    if data[at] in offered:
+                        break
+                    excluded = set(offered)
+            else:
+                total -= math.log10(256 - len(excluded))
+        return total
+
+    df = spark.createDataFrame([(n, *row) for n, row in enumerate(texts)], "doc_id long, text string, learnt boolean")
+    got = {r.doc_id: r.score for r in compression_model.score_documents(df.drop("learnt"), "doc_id < 221").collect()}
+    assert all(got[n] == pytest.approx(plain(texts[n][0])) for n in (0, 220, 221))
+
+
 def test_main_text_keeps_the_article_only(spark):
     # A made-up page with the parts that must go.
     page = ("<html><head><title>T</title><script>var a='</p>'</script></head><body><header>Top</header><nav><a>Home</a></nav>"
