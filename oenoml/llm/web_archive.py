@@ -42,15 +42,16 @@ IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def build_dictionary(pages: DataFrame, size: int = DICTIONARY_BYTES, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> bytes:
-    """A dictionary of at most ``size`` bytes from records of ``rows`` pages, picked by a
-    hash, each with up to ``chars`` characters of its page.
+    """A dictionary of at most ``size`` bytes from records of about ``rows`` pages, drawn at
+    random, each with up to ``chars`` characters of its page.
 
     Where these are too few to train on, the dictionary is their own text.
     """
     import zstandard
 
-    picked = (pages.where("html != ''").select("page_id", "url", F.left("html", F.lit(chars)).alias("html"))
-              .orderBy(F.xxhash64("page_id", "url"), "page_id").limit(rows).collect())
+    pages = pages.where("html != ''")
+    drawn = pages.sample(min(1.0, 2 * rows / max(1, pages.count())), seed=0)
+    picked = drawn.select("page_id", "url", F.left("html", F.lit(chars)).alias("html")).limit(rows).collect()
     samples = [record(p.page_id, p.url, p.html.encode(), "", None, datetime.now(timezone.utc)) for p in picked]
     try:
         return zstandard.train_dictionary(size, samples).as_bytes()
