@@ -15,6 +15,8 @@ first aggregation, so the cost is one scan of the scored rows.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,6 +78,22 @@ def evaluate_one(scored: DataFrame, label: str = "quality", prediction: str = "p
         "accuracy", "weighted_f1")
 
 
+def summarize(scored: DataFrame, label: str = "quality", prediction: str = "prediction",
+              weight: str | None = None) -> dict:
+    """rows, accuracy and weighted F1 of one scored table as numbers: a single
+    aggregation, whose few confusion counts are summed up here."""
+    true, predicted, hits = Counter(), Counter(), Counter()
+    for actual, found, rows in confusion(scored, [], label, prediction, weight).collect():
+        true[float(actual)] += rows
+        predicted[float(found)] += rows
+        hits[float(actual)] += rows * (actual == found)
+    total = sum(true.values())
+    if not total:
+        return {"rows": 0, "accuracy": None, "weighted_f1": None}
+    f1 = sum(n * 2 * hits[c] / (n + predicted[c]) for c, n in true.items())
+    return {"rows": total, "accuracy": sum(hits.values()) / total, "weighted_f1": f1 / total}
+
+
 def per_class(scored: DataFrame, group: list[str], label: str = "quality",
               prediction: str = "prediction") -> DataFrame:
     """Support, predicted, hits, precision, recall and F1 per group and class."""

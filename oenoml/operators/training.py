@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oenoml.functions.columns import FEATURES
-from oenoml.operators.evaluation import evaluate
+from oenoml.operators.evaluation import summarize
 
 VECTOR = "features"
 TARGET = "label"
@@ -84,14 +84,6 @@ def score(model: Model, df: DataFrame, keep: Sequence[str],
     return out.select(*cols)
 
 
-def evaluate_scored(scored: DataFrame, label: str, weight: str | None = None) -> dict:
-    """accuracy and weighted F1 of one scored table, on the driver."""
-    row = evaluate(scored, [], label, "prediction", weight=weight).first()
-    if row is None:
-        return {"rows": 0, "accuracy": None, "weighted_f1": None}
-    return row.asDict()
-
-
 def tune(estimator: Estimator, param_maps: Sequence[dict], inner_train: DataFrame,
          inner_holdout: DataFrame, label: str, metric: str = "accuracy",
          weight: str | None = None, parallelism: int = 4) -> list[dict]:
@@ -99,20 +91,20 @@ def tune(estimator: Estimator, param_maps: Sequence[dict], inner_train: DataFram
 
     Returns one dict per candidate, in input order, with its accuracy and
     weighted F1.  Candidates are fitted concurrently (``parallelism``
-    threads submit independent Spark jobs); both inputs are persisted for
-    the duration and released afterwards.
+    threads submit independent Spark jobs), the last ones first: a grid that
+    ends with its largest candidates then keeps all threads busy to the end.
+    Both inputs are persisted for the duration and released afterwards.
     """
     inner_train = inner_train.persist(StorageLevel.MEMORY_AND_DISK)
     inner_holdout = inner_holdout.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         def run(i: int) -> dict:
             model = estimator.fit(inner_train, param_maps[i])
-            scored = model.transform(inner_holdout)
-            result = evaluate_scored(scored, label, weight)
+            result = summarize(model.transform(inner_holdout), label, weight=weight)
             return {"index": i, "accuracy": result["accuracy"],
                     "weighted_f1": result["weighted_f1"]}
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            results = list(pool.map(run, range(len(param_maps))))
+            results = list(pool.map(run, reversed(range(len(param_maps)))))[::-1]
     finally:
         inner_train.unpersist()
         inner_holdout.unpersist()
@@ -139,7 +131,7 @@ def compare(estimators: Sequence[tuple[str, Estimator]], train: DataFrame, holdo
         out = []
         for position, (name, est) in enumerate(estimators, start=1):
             model = est.fit(train)
-            result = evaluate_scored(model.transform(holdout), label)
+            result = summarize(model.transform(holdout), label)
             out.append({"name": name, "position": position, **result})
         return out
     finally:

@@ -21,7 +21,7 @@ def _upload_key() -> F.Column:
 
 
 def train_job(spark: SparkSession, data_dir: str, model_path: str | None = None,
-              parallelism: int = 8) -> DataFrame:
+              parallelism: int = 8, max_fit_rows: int | None = models.MAX_FIT_ROWS) -> DataFrame:
     """Train the quality classifier from the training and validation uploads.
 
     Parse by header name and quarantine bad lines (written under the work
@@ -46,13 +46,14 @@ def train_job(spark: SparkSession, data_dir: str, model_path: str | None = None,
             F.col("reason").isNull().alias("good")).agg(F.count("*").alias("n")).collect()}
         rows = (classified.where(F.col("reason").isNull() & F.col(LABEL).isNotNull())
                 .withColumn("key", _upload_key()))
-        sides, best, metrics = models.train_balanced_then_split(
-            spark, rows, "key", models.read_grid(spark, data_dir), path,
-            output_path(spark, data_dir, "train_job_report"), parallelism)
+        trained = models.train_balanced_then_split(
+            spark, rows, "key", models.read_grid(spark, data_dir),
+            output_path(spark, data_dir, "train_job_report"), parallelism, max_fit_rows)
+        model_store.save(trained.model, path, FEATURES, trained.classes)
     finally:
         classified.unpersist()
-    report = {"rows_read": counts.get(True, 0), "bad_lines": counts.get(False, 0), **sides}
-    return models._report(spark, report, best, metrics,
+    report = {"rows_read": counts.get(True, 0), "bad_lines": counts.get(False, 0), **trained.sides}
+    return models._report(spark, report, trained.best, trained.metrics,
                           ["rows_read", "bad_lines", "training_rows", "holdout_rows"])
 
 

@@ -24,8 +24,9 @@ from oenoml.sources.tables import output_path, read_table
 
 SEED = 42
 TRAIN_RATIO = 0.8
-# Rows that each tuning candidate is fitted on, at most about this many.
-MAX_FIT_ROWS = 2_000
+# Rows that each tuning candidate is fitted on, at most about this many.  The
+# time that 120 forests take grows with their nodes, and so with these rows.
+MAX_FIT_ROWS = 200
 ROWS_PER_TASK = 100_000
 
 
@@ -40,8 +41,8 @@ def _sides(df: DataFrame, key: str, prefix: str = "split") -> tuple[DataFrame, D
     return sampling.split(df, key, TRAIN_RATIO, SEED, prefix)
 
 
-def _prepared(df: DataFrame, keep: list[str]) -> DataFrame:
-    return training.prepare(df.select(*keep, *FEATURES), LABEL)
+def _prepared(df: DataFrame, keep: list[str], label: str = LABEL, features: list[str] = FEATURES) -> DataFrame:
+    return training.prepare(df.select(*keep, *features), label, features)
 
 
 def _cached_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -140,7 +141,7 @@ class TuningResult:
 
 def tune_forest(spark: SparkSession, rows: DataFrame, key: str, grid: list[dict],
                 weight: str = "copies", parallelism: int = 8,
-                max_fit_rows: int = MAX_FIT_ROWS) -> TuningResult:
+                max_fit_rows: int | None = MAX_FIT_ROWS) -> TuningResult:
     """Tune a forest over ``grid`` (dicts with candidate_id, num_trees,
     max_depth, max_bins) by inner-holdout accuracy, the lowest candidate id
     winning a tie, and refit the winner on all ``rows``.
@@ -148,15 +149,21 @@ def tune_forest(spark: SparkSession, rows: DataFrame, key: str, grid: list[dict]
     ``rows`` are prepared (features, label) and carry a ``weight`` column of
     balancing copies; the inner split is keyed by u('tune:42:', key).  Every
     candidate is a forest of its own.  It is fitted on about ``max_fit_rows``
-    of the inner training rows, chosen by a hash of the key, and scored on the
-    whole inner holdout."""
-    inner_train, inner_holdout = sampling.split(rows, key, TRAIN_RATIO, SEED, "tune")
+    of the inner training rows, chosen by a hash of the key (None: on all of
+    them), and scored on the whole inner holdout."""
+    # Numbering the classes without gaps makes a node's statistics smaller, and
+    # every task of few rows would still have to load the whole forest.
+    classes = sorted(r[0] for r in rows.select(training.TARGET).distinct().collect())
+    numbered = rows.withColumn(training.TARGET, (F.array_position(F.array(*map(F.lit, classes)), F.col(training.TARGET)) - 1).cast("double")) if classes else rows
+    inner_train, inner_holdout = sampling.split(numbered, key, TRAIN_RATIO, SEED, "tune")
+    inner_holdout = inner_holdout.coalesce(1 + rows.count() // ROWS_PER_TASK)
     grid = sorted(grid, key=lambda g: g["candidate_id"])
-    share = min(1.0, max_fit_rows / max(1, inner_train.count()))
-    fitted = inner_train.where(unit_hash(f"fit:{SEED}:", F.col(key)) < F.lit(share)).coalesce(1 + max_fit_rows // ROWS_PER_TASK)
+    if max_fit_rows is not None:
+        share = min(1.0, max_fit_rows / max(1, inner_train.count()))
+        inner_train = inner_train.where(unit_hash(f"fit:{SEED}:", F.col(key)) < F.lit(share)).coalesce(1 + max_fit_rows // ROWS_PER_TASK)
     estimator = training.forest(seed=SEED, weight=weight)
     maps = [{estimator.numTrees: g["num_trees"], estimator.maxDepth: g["max_depth"], estimator.maxBins: g["max_bins"]} for g in grid]
-    results = training.tune(estimator, maps, fitted, inner_holdout, LABEL, weight=weight, parallelism=parallelism)
+    results = training.tune(estimator, maps, inner_train, inner_holdout, training.TARGET, weight=weight, parallelism=parallelism)
     best_index = training.pick_best(results, "accuracy")
     best = grid[best_index]
     model = training.forest(best["num_trees"], best["max_depth"], best["max_bins"], SEED,
@@ -176,7 +183,8 @@ def read_grid(spark: SparkSession, data_dir: str) -> list[dict]:
     return [r.asDict() for r in grid.orderBy("candidate_id").collect()]
 
 
-def grid_search(spark: SparkSession, data_dir: str, parallelism: int = 8) -> DataFrame:
+def grid_search(spark: SparkSession, data_dir: str, parallelism: int = 8,
+                max_fit_rows: int | None = MAX_FIT_ROWS) -> DataFrame:
     """Every grid candidate's inner-holdout accuracy and weighted F1, with the winner marked.
 
     Training side of the keyed split, balanced (copies as weights), split
@@ -187,7 +195,7 @@ def grid_search(spark: SparkSession, data_dir: str, parallelism: int = 8) -> Dat
     rows = _prepared(balanced, ["sample_id", LABEL, "copies"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         result = tune_forest(spark, rows, "sample_id", read_grid(spark, data_dir),
-                             parallelism=parallelism)
+                             parallelism=parallelism, max_fit_rows=max_fit_rows)
         classes = sorted(r[0] for r in rows.select(LABEL).distinct().collect())
         model_store.save(result.model, work_path(spark, "models", "grid_search"), FEATURES, classes)
         return result.candidates
@@ -208,25 +216,36 @@ def _report(spark: SparkSession, counts: dict, best: dict, metrics: dict, names:
     return spark.createDataFrame([tuple(values)], schema)
 
 
-def write_balance_report(balanced: DataFrame, report_dir: str) -> None:
+def write_balance_report(balanced: DataFrame, report_dir: str, label: str = LABEL) -> None:
     """Class distribution before and after balancing, as two small tables."""
-    profile.class_distribution(balanced, LABEL).write.mode("overwrite").parquet(
+    profile.class_distribution(balanced, label).write.mode("overwrite").parquet(
         f"{report_dir}/class_distribution_before")
-    profile.class_distribution(balanced, LABEL, weight="copies").write.mode("overwrite").parquet(
+    profile.class_distribution(balanced, label, weight="copies").write.mode("overwrite").parquet(
         f"{report_dir}/class_distribution_after")
 
 
+@dataclass
+class Trained:
+    """A tuned and refitted forest: copies per side, the winning candidate, its
+    holdout metrics and the classes that it saw."""
+
+    sides: dict
+    best: dict
+    metrics: dict
+    model: object
+    classes: list
+
+
 def train_balanced_then_split(spark: SparkSession, rows: DataFrame, key: str, grid: list[dict],
-                              model_path: str, report_dir: str,
-                              parallelism: int = 8) -> tuple[dict, dict, dict]:
+                              report_dir: str, parallelism: int = 8, max_fit_rows: int | None = MAX_FIT_ROWS,
+                              label: str = LABEL, features: list[str] = FEATURES) -> Trained:
     """Balance first, then split, then tune and refit: every copy of a row
     lands on the side its key hashes to, so no copy crosses into the holdout.
 
-    Returns (counts per side, winning candidate, holdout metrics), saves the
-    model with its feature order at ``model_path`` and writes the class
-    distributions and the per-candidate metrics under ``report_dir``."""
-    balanced = sampling.balance_copies(rows, LABEL, key, SEED)
-    prepared = _prepared(balanced, [key, LABEL, "copies"]).withColumn(
+    Writes the class distributions and the per-candidate metrics under
+    ``report_dir``."""
+    balanced = sampling.balance_copies(rows, label, key, SEED)
+    prepared = _prepared(balanced, [key, label, "copies"], label, features).withColumn(
         "_side", sampling.split_side(F.col(key), TRAIN_RATIO, SEED))
     prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -234,21 +253,19 @@ def train_balanced_then_split(spark: SparkSession, rows: DataFrame, key: str, gr
                  prepared.groupBy("_side").agg(F.sum("copies").alias("copies")).collect()}
         train = prepared.where(F.col("_side") == "training").drop("_side")
         holdout = prepared.where(F.col("_side") == "holdout").drop("_side")
-        write_balance_report(prepared, report_dir)
-        result = tune_forest(spark, train, key, grid, parallelism=parallelism)
+        write_balance_report(prepared, report_dir, label)
+        result = tune_forest(spark, train, key, grid, parallelism=parallelism, max_fit_rows=max_fit_rows)
         result.candidates.write.mode("overwrite").parquet(f"{report_dir}/candidates")
-        scored = result.model.transform(holdout)
-        metrics = evaluation.evaluate_one(scored, LABEL, weight="copies").first().asDict()
-        classes = sorted(r[0] for r in prepared.select(LABEL).distinct().collect())
-        model_store.save(result.model, model_path, FEATURES, classes)
+        metrics = evaluation.summarize(result.model.transform(holdout), label, weight="copies")
+        classes = sorted(r[0] for r in prepared.select(label).distinct().collect())
     finally:
         prepared.unpersist()
     counts = {"training_rows": sides.get("training", 0), "holdout_rows": sides.get("holdout", 0)}
-    return counts, result.best, metrics
+    return Trained(counts, result.best, metrics, result.model, classes)
 
 
 def train_from_samples(spark: SparkSession, data_dir: str, model_path: str | None = None,
-                       parallelism: int = 8) -> DataFrame:
+                       parallelism: int = 8, max_fit_rows: int | None = MAX_FIT_ROWS) -> DataFrame:
     """Train and save the tuned forest from the current lab rows.
 
     Ineligible current rows (other data sets, no label, a null or NaN
@@ -266,13 +283,14 @@ def train_from_samples(spark: SparkSession, data_dir: str, model_path: str | Non
         counts = {r["ok"]: r["n"] for r in tagged.groupBy(
             F.col("reason").isNull().alias("ok")).agg(F.count("*").alias("n")).collect()}
         rows = tagged.where(F.col("reason").isNull()).drop("reason")
-        sides, best, metrics = train_balanced_then_split(
-            spark, rows, "sample_id", read_grid(spark, data_dir), path,
-            output_path(spark, data_dir, "train_from_samples_report"), parallelism)
+        trained = train_balanced_then_split(
+            spark, rows, "sample_id", read_grid(spark, data_dir),
+            output_path(spark, data_dir, "train_from_samples_report"), parallelism, max_fit_rows)
+        model_store.save(trained.model, path, FEATURES, trained.classes)
     finally:
         tagged.unpersist()
-    counts = {"eligible_rows": counts.get(True, 0), "quarantined_rows": counts.get(False, 0), **sides}
-    return _report(spark, counts, best, metrics,
+    counts = {"eligible_rows": counts.get(True, 0), "quarantined_rows": counts.get(False, 0), **trained.sides}
+    return _report(spark, counts, trained.best, trained.metrics,
                    ["eligible_rows", "quarantined_rows", "training_rows", "holdout_rows"])
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ LOADERS = {
     "LogisticRegressionModel": LogisticRegressionModel,
 }
 
+# A classifier saved together with the steps that prepare its input.
+PIPELINE = "PipelineModel"
+
 PREPARATION = "preparation"
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
@@ -79,14 +83,23 @@ def model_type(spark: SparkSession, path: str) -> str | None:
     return None if row is None else row["model_type"]
 
 
-def load(spark: SparkSession, path: str):
-    """Load a forest or logistic model by the type its metadata names; any
-    other type is an error naming it."""
+def classifier_type(spark: SparkSession, path: str) -> str | None:
+    """``model_type``, or for a saved pipeline the type of the classifier in it."""
     kind = model_type(spark, path)
+    if kind != PIPELINE:
+        return kind
+    stages = parse_metadata(spark.read.text(f"{path.rstrip('/')}/stages/*/metadata"), "value")
+    return next((r[0] for r in stages.select("model_type").collect() if (r[0] or "").endswith(("ClassificationModel", "RegressionModel"))), None)
+
+
+def load(spark: SparkSession, path: str):
+    """Load a forest or logistic model, or a pipeline around one, by the type its
+    metadata names; any other type is an error naming it."""
+    kind = classifier_type(spark, path)
     loader = LOADERS.get(kind or "")
     if loader is None:
         raise UnsupportedModelError(f"unsupported model type {kind!r} at {path}")
-    return loader.load(path)
+    return (PipelineModel if model_type(spark, path) == PIPELINE else loader).load(path)
 
 
 def preparation(spark: SparkSession, path: str) -> dict:
