@@ -16,13 +16,18 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
     return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
+def delivery_order(columns: list[str], arrival: str = "received_at") -> list:
+    """Deliveries of a sample, the one that counts first: the latest arrival, then the
+    row that sorts last column by column (nulls first, NaN above every number)."""
+    return [F.col(arrival).desc()] + [F.col(c).desc_nulls_last() for c in columns]
+
+
 def current_samples(samples: DataFrame, key: str = "sample_id",
                     arrival: str = "received_at") -> DataFrame:
     """One current row per sample: the latest arrival wins; remaining ties
     keep the row that sorts last column by column in table order (nulls
     first, NaN above every number).  Exact repeats collapse to one row."""
-    order = [F.col(arrival).desc()] + [F.col(c).desc_nulls_last() for c in samples.columns]
-    return latest_per_key(samples, [key], order)
+    return latest_per_key(samples, [key], delivery_order(samples.columns, arrival))
 
 
 def latest_scores(scores: DataFrame) -> DataFrame:

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oenoml.functions.columns import FEATURES, LABEL, all_features_valid, poisson_cdf, unit_hash
-from oenoml.functions.current import current_samples
+from oenoml.functions.current import delivery_order
 from oenoml.operators import evaluation, training
 from oenoml.plans import models
 from oenoml.session import work_path
-from oenoml.sources import model_store, uploads
+from oenoml.sources import keyed_table, model_store, uploads
 from oenoml.sources.tables import output_path, read_table
 
 
@@ -98,37 +97,15 @@ def sample_upsert(spark: SparkSession, data_dir: str, table_path: str | None = N
     """Merge deliveries into the current-samples table, the latest delivery winning.
 
     By default the deliveries are the data folder's ``wine_samples`` and the
-    table lives under the work folder, one table per data folder.
-    The table is kept as numbered snapshots ``v=<n>``; a merge reads the
-    newest complete snapshot, unions the new deliveries, keeps the current
-    row per sample and writes the next snapshot.  "Latest wins" is
-    associative and idempotent, so batches may come in any order and a
+    table lives under the work folder, one table per data folder.  A merge
+    rewrites only the key buckets that the deliveries fall into.  "Latest wins"
+    is associative and idempotent, so batches may come in any order and a
     re-run or a retried merge gives the same table."""
     path = table_path or output_path(spark, data_dir, "current_samples")
     deliveries = batch if batch is not None else read_table(spark, data_dir, "wine_samples")
-    version, previous = _latest_snapshot(spark, path)
-    merged = deliveries if previous is None else previous.unionByName(deliveries)
-    current_samples(merged).write.mode("overwrite").parquet(f"{path}/v={version + 1}")
-    return spark.read.parquet(f"{path}/v={version + 1}")
-
-
-def _latest_snapshot(spark: SparkSession, path: str) -> tuple[int, DataFrame | None]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return 0, None
-    done = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                status.getPath(), "_SUCCESS")):
-            done.append(int(name[2:]))
-    if not done:
-        return 0, None
-    version = max(done)
-    return version, spark.read.parquet(f"{path}/v={version}")
+    keyed_table.merge(spark, path, deliveries, ["sample_id"], delivery_order(deliveries.columns))
+    current = keyed_table.read(spark, path)
+    return deliveries.limit(0) if current is None else current
 
 
 def holdout_leakage_audit(spark: SparkSession, data_dir: str, seed: int = 42,

@@ -217,6 +217,29 @@ SELECT s.winery_id, trim(w.winery_name) AS winery_name, w.region, samples, label
        high_share
 FROM s LEFT JOIN wineries w ON s.winery_id = w.winery_id"""
 
+MEASUREMENT_FAULTS = f"""WITH {CURRENT_SAMPLES},
+m AS (SELECT sample_id, lower(trim(color, ' ')) AS color, unnest({FEATURE_LIST}) AS feature,
+             unnest([{", ".join(FEATURE_LIST)}]) AS value FROM cur),
+v AS (SELECT * FROM m WHERE value IS NOT NULL AND NOT isnan(value)),
+q AS (SELECT feature, color, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3 FROM v GROUP BY ALL),
+b AS (SELECT feature, color, q1 - 3 * (q3 - q1) AS low, q3 + 3 * (q3 - q1) AS high FROM q)
+SELECT sample_id, v.feature, value, low, high
+FROM v JOIN b ON v.feature = b.feature AND v.color IS NOT DISTINCT FROM b.color
+WHERE value < 0 OR value < low - 1e-9 OR value > high + 1e-9"""
+
+# What the monthly backtest fits and tests on; its metrics need a forest.
+BACKTEST_SIZES = f"""WITH {CURRENT_SAMPLES},
+months AS (SELECT DISTINCT date_trunc('month', received_at) AS m FROM wine_samples),
+past AS (
+  SELECT m, s.*, row_number() OVER (PARTITION BY m, sample_id ORDER BY received_at DESC, {_ORDER_DESC}) AS rn
+  FROM months JOIN wine_samples s ON received_at < m),
+fitted AS (SELECT m, count(*) AS training_rows FROM past
+           WHERE rn = 1 AND dataset IN ('training', 'validation') AND quality IS NOT NULL AND {_VALID} GROUP BY m),
+first AS (SELECT sample_id, date_trunc('month', min(received_at)) AS m FROM wine_samples GROUP BY sample_id),
+tested AS (SELECT m, count(*) AS test_rows FROM first JOIN cur USING (sample_id)
+           WHERE dataset IN ('training', 'validation') AND quality IS NOT NULL AND {_VALID} GROUP BY m)
+SELECT CAST(m AS DATE) AS month, training_rows, test_rows FROM fitted JOIN tested USING (m)"""
+
 TOP_WINERIES = f"""WITH {CURRENT_SAMPLES},
 s AS (SELECT winery_id, count(*) AS labelled, avg(quality) AS mean_quality FROM cur
       WHERE winery_id IS NOT NULL AND quality IS NOT NULL GROUP BY winery_id HAVING count(*) >= 30),
@@ -486,4 +509,4 @@ def oracle_queries() -> dict[str, str]:
 
 _PARTS = {"SAMPLE_COLUMNS", "CURRENT_SAMPLES", "COUNTED_SCORES", "_ORDER_DESC", "_VALID",
           "_POOL_COPIES", "_LATE", "_UTC_DAY", "_MODEL_META", "_CURRENT_MODELS",
-          "_FEATURE_NAMES_SQL", "_UPLOAD_LINES"}
+          "_FEATURE_NAMES_SQL", "_UPLOAD_LINES", "BACKTEST_SIZES"}

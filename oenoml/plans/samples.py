@@ -40,11 +40,6 @@ def training_pool(spark: SparkSession, data_dir: str, labelled: bool = True) ->
     return pool.where(F.col(LABEL).isNotNull()) if labelled else pool
 
 
-def eligible(df: DataFrame) -> DataFrame:
-    """Rows a model can be fitted on: labelled, with every feature valid."""
-    return df.where(F.col(LABEL).isNotNull() & all_features_valid())
-
-
 # ---------------------------------------------------------------- counts
 
 
@@ -54,11 +49,6 @@ def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("rows"), F.countDistinct("sample_id").alias("samples"))
 
 
-def sample_upsert_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every column of each sample's current row."""
-    return current(spark, data_dir)
-
-
 def class_filter(spark: SparkSession, data_dir: str, value: int = 3) -> DataFrame:
     """Current samples of one quality class."""
     return (current(spark, data_dir).where(F.col(LABEL) == F.lit(value))

@@ -8,14 +8,18 @@ new run folder under the shared work folder.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oenoml.functions.columns import FEATURES, LABEL, all_features_valid, utc_date
 from oenoml.operators import evaluation, training
-from oenoml.sources import model_store, uploads
+from oenoml.sources import keyed_table, model_store, uploads
 from oenoml.streaming.common import read_stream, run_to_end, stream_dir, use_rocksdb_state, was_written
 
+# Result tables have a row per model, or per day and class.
+RESULT_BUCKETS = 8
+
 
 def sample_stream_ingest(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Land wine_samples, read as a stream, without repeated full rows.
@@ -33,48 +37,81 @@ def sample_stream_ingest(spark: SparkSession, data_dir: str, run: str | None = N
     return spark.read.parquet(base + "/landing")
 
 
-def stream_class_counts(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+def stream_class_counts(spark: SparkSession, data_dir: str, run: str | None = None,
+                        files_per_trigger: int | None = None) -> DataFrame:
     """Running count of distinct delivered rows per UTC arrival day and quality.
 
     Rows are deduplicated on the full row in state, then counted in a
-    stateful aggregation; each batch replaces the small result table with
-    the complete counts, so a replayed batch writes the same table."""
+    stateful aggregation.  Each batch hands on the counts that it changed, which
+    are merged into the result table; counts only grow, so the largest is the
+    newest and a replayed batch changes nothing."""
     use_rocksdb_state(spark)
     base = stream_dir(spark, "stream_class_counts", run)
-    rows = read_stream(spark, data_dir, "wine_samples").dropDuplicates()
+    rows = read_stream(spark, data_dir, "wine_samples", files_per_trigger).dropDuplicates()
     counts = rows.groupBy(utc_date(F.col("received_at")).alias("day"), LABEL).agg(
         F.count("*").alias("rows"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(base + "/result")
+        keyed_table.merge(batch.sparkSession, base + "/result", batch, ["day", LABEL], [F.col("rows").desc()], RESULT_BUCKETS)
 
-    run_to_end(counts.writeStream.outputMode("complete").foreachBatch(publish)
+    run_to_end(counts.writeStream.outputMode("update").foreachBatch(publish)
                .option("checkpointLocation", base + "/checkpoint"))
-    return spark.read.parquet(base + "/result")
+    return keyed_table.read(spark, base + "/result")
+
+
+def _score_changes(key: tuple, batches, state):
+    """What a sample's new scores change in its model's counts: the score that
+    counted before goes, the latest one comes.  Of scores at one time the one with
+    the greater prediction, then quality, counts."""
+    held = state.get if state.exists else None
+    found = max((row for batch in batches for row in zip(batch["at"].tolist(), batch["prediction"].tolist(), batch["quality"].fillna(-1).astype(int).tolist())))
+    if held is None or found > held:
+        state.update(found)
+        sides = [(found, 1)] + ([(held, -1)] if held is not None else [])
+        yield pd.DataFrame([(key[0], quality, prediction, change) for (_, prediction, quality), change in sides if quality >= 0],
+                           columns=["model_id", "quality", "prediction", "change"])
 
 
 def stream_model_metrics(spark: SparkSession, data_dir: str, run: str | None = None,
                          files_per_trigger: int | None = None) -> DataFrame:
     """Every model's accuracy and weighted F1, kept current as scores stream in.
 
-    State holds the counted score of each (model, sample): the maximum of
-    (scored_at, prediction, quality), so a later re-score replaces an
-    earlier one and a late older score never does.  Each batch recomputes
-    the per-model metrics from that state and replaces the result table."""
+    State holds the counted score of each (model, sample), so a later re-score
+    replaces an earlier one and a late older score never does.  A batch passes on
+    only the changes; they are added to the counts of the models concerned, and
+    only these models' rows are merged into the result table.  Each row also keeps
+    the counts from before its last batch: a replayed batch starts from them."""
     use_rocksdb_state(spark)
     base = stream_dir(spark, "stream_model_metrics", run)
-    scores = read_stream(spark, data_dir, "model_scores", files_per_trigger)
-    latest = scores.groupBy("model_id", "sample_id").agg(
-        F.max(F.struct("scored_at", "prediction", "quality")).alias("s"))
+    result = base + "/result"
+    scores = read_stream(spark, data_dir, "model_scores", files_per_trigger).select(
+        "model_id", "sample_id", F.unix_micros("scored_at").alias("at"), "prediction", LABEL)
+    changes = scores.groupBy("model_id", "sample_id").applyInPandasWithState(
+        _score_changes, "model_id long, quality int, prediction double, change long", "at long, prediction double, quality int", "update", "NoTimeout")
+    cells = "array<struct<quality: int, prediction: double, rows: bigint>>"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        flat = batch.select("model_id", F.col("s.prediction").alias("prediction"),
-                            F.col("s.quality").alias("quality"))
-        evaluation.evaluate(flat, ["model_id"]).write.mode("overwrite").parquet(base + "/result")
+        changed = batch.groupBy("model_id", LABEL, "prediction").agg(F.sum("change").alias("rows")).persist()
+        held = keyed_table.read(batch.sparkSession, result)
+        try:
+            both = changed
+            if held is not None:
+                counts = F.when(F.col("batch") == batch_id, F.col("before")).otherwise(F.col("counts"))
+                old = held.join(changed.select("model_id").distinct(), "model_id", "left_semi").select("model_id", F.inline(counts))
+                both = changed.unionByName(old)
+            both = both.groupBy("model_id", LABEL, "prediction").agg(F.sum("rows").alias("rows")).where("rows != 0")
+            kept = lambda df, name: df.groupBy("model_id").agg(F.collect_list(F.struct(LABEL, "prediction", "rows")).cast(cells).alias(name))
+            metrics = evaluation.metrics_from_counts(evaluation.class_counts(both, ["model_id"]), ["model_id"])
+            new = changed.select("model_id").distinct().join(kept(both, "counts"), "model_id", "left").join(metrics, "model_id", "left")
+            new = new.join(kept(old, "before"), "model_id", "left") if held is not None else new.withColumn("before", F.lit(None).cast(cells))
+            new = new.select("model_id", "rows", "accuracy", "weighted_f1", F.lit(batch_id).cast("long").alias("batch"), "counts", "before")
+            keyed_table.merge(batch.sparkSession, result, new, ["model_id"], [F.col("batch").desc()], RESULT_BUCKETS)
+        finally:
+            changed.unpersist()
 
-    run_to_end(latest.writeStream.outputMode("complete").foreachBatch(publish)
+    run_to_end(changes.writeStream.outputMode("update").foreachBatch(publish)
                .option("checkpointLocation", base + "/checkpoint"))
-    return spark.read.parquet(base + "/result")
+    return keyed_table.read(spark, result).where("rows > 0").select("model_id", "rows", "accuracy", "weighted_f1")
 
 
 def stream_scoring(spark: SparkSession, data_dir: str, model_path: str | None = None,

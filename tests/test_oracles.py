@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from oenoml.plans import jobs, samples, scores, uploads
+from oenoml.plans import jobs, reviews, samples, scores, uploads
 from oenoml.plans.oracles import oracle_queries
 from oenoml.streaming import jobs as streaming
 from tests.compare import compare, run_sql
@@ -31,6 +31,7 @@ QUERIES = {
         "clean_headers", "csv_header_profile", "csv_file_summary", "csv_scan",
         "quarantine_reasons")},
     "sample_upsert": jobs.sample_upsert,
+    "measurement_faults": reviews.measurement_faults,
 }
 
 STREAMING = {

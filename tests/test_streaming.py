@@ -137,3 +137,21 @@ def test_scoring_covers_each_usable_test_key_once(spark, sf0001):
     scored = streaming.stream_scoring(spark, sf0001)
     assert scored.count() == expected
     assert scored.where(F.col("prediction").isNull()).count() == 0
+
+
+def test_a_batch_updates_only_the_models_it_scores(spark, sf0001):
+    import os
+    from oenoml.plans import scores
+    from oenoml.sources import keyed_table
+    from oenoml.streaming.common import stream_dir
+    raw = spark.read.parquet(os.path.join(sf0001, "model_scores.parquet"))
+    one = raw.where("quality is not null").orderBy("model_id", "sample_id").limit(1)
+    again = one.withColumn("scored_at", F.col("scored_at") + F.expr("interval 900 days")).withColumn("prediction", F.col("quality") + 1.0)
+    folder = _table_of_files(spark, "model_scores", raw, again)
+    run = "t-" + uuid.uuid4().hex[:8]
+    streamed = {r.model_id: r for r in streaming.stream_model_metrics(spark, folder, run=run, files_per_trigger=1).collect()}
+    held = keyed_table.read(spark, stream_dir(spark, "stream_model_metrics", run) + "/result").collect()
+    touched = one.first().model_id
+    assert {r.model_id for r in held if r.batch == 1} == {touched}
+    for r in scores.model_metrics(spark, folder).collect():
+        assert (streamed[r.model_id].rows, round(streamed[r.model_id].weighted_f1, 9)) == (r.rows, round(r.weighted_f1, 9))
