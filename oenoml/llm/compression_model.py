@@ -34,12 +34,16 @@ ASKING_BYTES = 4 * BLOCK_BYTES
 END = 255
 
 GRAM = np.dtype([("gram", "<u8"), ("n", "<u8")])
-SCORE = np.dtype([("block", "<u8"), ("gram", "<u8"), ("score", "<f8")])
+# A gram with the place that asks for it, or in the model's own records its score.
+ASKED = np.dtype([("gram", "<u8"), ("value", "<u8")])
+SCORE = np.dtype([("place", "<u8"), ("score", "<f8")])
 WORD = np.dtype([("hash", "<u8"), ("place", "<u8"), ("count", "<u4")])
-TOTAL = np.dtype([("place", "<u8"), ("count", "<u4")])
-INDEX_BITS = np.uint64(24)
-# Marks scores that belong to the model instead of a block that asks.
-MODEL = np.uint64(2**64 - 1)
+TOTAL = np.dtype([("place", "<u8"), ("count", "<u8")])
+# A place is the number of a block and, in these low bits, of one of its different
+# grams or words; a text can't have more of them.
+INDEX_BITS = np.uint64(30)
+# Marks grams of the model.
+MODEL = np.uint64(1 << 63)
 
 
 def grams(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -147,43 +151,49 @@ def block_scores(asking: DataFrame, scratch: Scratch, parts: int) -> DataFrame:
         def found():
             for batch in batches:
                 for block, data in zip(batch.column("block").to_pylist(), batch.column("grams")):
-                    gram = np.frombuffer(data.as_buffer(), GRAM)["gram"]
-                    out = np.zeros(len(gram), SCORE)
-                    out["block"], out["gram"] = block, gram
-                    yield out, mix(gram, 10)
+                    grams_of_block = np.frombuffer(data.as_buffer(), GRAM)["gram"]
+                    out = np.empty(len(grams_of_block), dtype=ASKED)
+                    out["gram"] = grams_of_block
+                    out["value"] = np.arange(len(out), dtype=np.uint64) | np.uint64(block) << INDEX_BITS
+                    yield out, mix(out["gram"], 10)
 
         yield from packed(found(), parts)
 
     def tell(batches):
         def found():
             for batch in batches:
-                out = np.zeros(len(batch), SCORE)
-                out["block"], out["gram"], out["score"] = MODEL, batch.column("gram").to_numpy(), batch.column("score").to_numpy()
-                yield out, mix(out["gram"], 10)
+                gram, out = batch.column("gram").to_numpy().astype(np.uint64), np.empty(len(batch), dtype=ASKED)
+                out["gram"], out["value"] = gram | MODEL, batch.column("score").to_numpy().view(np.uint64)
+                yield out, mix(gram, 10)
 
         yield from packed(found(), parts)
 
     def answer(batches):
-        records = received(batches, SCORE)
-        own = records["block"] == MODEL
-        model, out = np.sort(records[own], order="gram"), records[~own]
+        records = received(batches, ASKED)
+        own = records["gram"] >= MODEL
+        model, asked = np.sort(records[own], order="gram"), records[~own]
+        out = np.empty(len(asked), dtype=SCORE)
+        out["place"] = asked["value"]
         if len(out):
-            out["score"] = model["score"][np.searchsorted(model["gram"], out["gram"])]
-        yield from packed([(out, mix(out["block"], 9))], parts)
+            out["score"] = model["value"].view(np.float64)[np.searchsorted(model["gram"], asked["gram"] | MODEL)]
+        yield from packed([(out, mix(out["place"] >> INDEX_BITS, 9))], parts)
 
     def gather(batches):
         records = received(batches, SCORE)
-        records = records[np.lexsort((records["gram"], records["block"]))]
-        block = records["block"]
+        records = records[np.argsort(records["place"])]
+        block = records["place"] >> INDEX_BITS
         begin = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]])[: len(records)])
         for a, b in zip(begin, np.append(begin[1:], len(records))):
-            yield pa.RecordBatch.from_arrays([pa.array([block[a]], pa.int64()), *(pa.array([records[c][a:b].tobytes()], pa.binary()) for c in ("gram", "score"))],
-                                             names=["block", "known", "scores"])
+            yield pa.RecordBatch.from_arrays([pa.array([block[a]], pa.int64()), pa.array([records["score"][a:b].tobytes()], pa.binary())],
+                                             names=["block", "scores"])
 
     counted = scratch.store(exchange(asking.select("grams").mapInArrow(count, PACKED), add, "gram long, n long"))
     model = scratch.store(gram_scores(counted))
+    scratch.drop(counted)
     asked = asking.mapInArrow(ask, PACKED).union(model.mapInArrow(tell, PACKED))
-    return exchange(exchange(asked, answer, PACKED), gather, "block long, known binary, scores binary")
+    scores = scratch.store(exchange(exchange(asked, answer, PACKED), gather, "block long, scores binary"))
+    scratch.drop(model)
+    return scores
 
 
 def score_documents(docs: DataFrame, learn: str = "true") -> DataFrame:
@@ -240,7 +250,7 @@ def score_documents(docs: DataFrame, learn: str = "true") -> DataFrame:
         begin = np.flatnonzero(np.concatenate([[True], records["hash"][1:] != records["hash"][:-1]])[: len(records)])
         total = np.add.reduceat(records["count"].astype(np.int64), begin) if len(records) else np.zeros(0, np.int64)
         out = np.empty(len(records), dtype=TOTAL)
-        out["place"], out["count"] = records["place"], np.minimum(np.repeat(total, np.diff(np.append(begin, len(records)))), 2**32 - 1)
+        out["place"], out["count"] = records["place"], np.repeat(total, np.diff(np.append(begin, len(records))))
         yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), pa.array([np.int64(np.count_nonzero(total)).tobytes()], pa.binary())], names=["part", "data"])
         yield from packed([(out, mix(out["place"] >> INDEX_BITS, 9))], parts)
 
@@ -262,12 +272,14 @@ def score_documents(docs: DataFrame, learn: str = "true") -> DataFrame:
         for batch in batches:
             for row in range(len(batch)):
                 get = lambda name: batch.column(name)[row]
-                count = np.frombuffer(get("totals").as_buffer(), "<u4")
+                count = np.frombuffer(get("totals").as_buffer(), "<u8")
                 n_tokens = get("n_tokens").values.to_numpy()
                 data = np.frombuffer(pa.decompress(get("bytes").as_buffer(), get("size").as_py(), "zstd"), np.uint8)
                 bounds = np.concatenate([[0], np.flatnonzero(data == END) + 1])
                 _, _, index = _words_of(data, bounds)
-                gram, value = np.frombuffer(get("known").as_buffer(), "<u8"), np.frombuffer(get("scores").as_buffer(), "<f8")
+                # The scores are in the order of the block's different grams.
+                value = np.frombuffer(get("scores").as_buffer(), "<f8")
+                gram = np.unique(np.concatenate([np.unique(own) for _, _, own in _grams_of(data, bounds)]))
                 score = np.concatenate([np.add.reduceat(value[np.searchsorted(gram, own)], bounds[a:b] - bounds[a]) for a, b, own in _grams_of(data, bounds)])
                 begin = np.cumsum(n_tokens) - n_tokens
                 known = np.add.reduceat((count > 0)[index].astype(np.int64), begin)

@@ -31,7 +31,11 @@ class Scratch:
         self.spark, self.root, self.count = spark, work_path(spark, "llm", name, fresh=True), 0
 
     def store(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` and read it back; lost executors can't undo it."""
+        """Write ``df`` and read it back; lost executors can't undo it.
+
+        Spark deletes the shuffle files of finished steps only after the driver has
+        collected their plans as garbage, so this asks it to."""
+        self.spark.sparkContext._jvm.System.gc()
         self.count += 1
         path = f"{self.root}/{self.count:03d}"
         df.write.parquet(path)
