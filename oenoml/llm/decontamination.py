@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from oenoml.llm.tables import Scratch
+from oenoml.llm.tables import Scratch, unused
 from oenoml.llm.words import ALPHANUMERIC, LOWER, Runs, Words, blocks, split, text_bytes, windows
 from oenoml.sources.tables import read_table
 
@@ -157,37 +158,53 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, remove: str = "d
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"remove must be 'documents' or 'spans', not {remove!r}")
-    for _, items in _items(benchmark, block_chars):
+    scratch, spans = Scratch(docs.sparkSession, "decontamination"), unused(docs, "spans")
+    plain, noted = docs.schema, StructType([*docs.schema, StructField(spans, ArrayType(ArrayType(IntegerType())))])
+    for number, (last, items) in enumerate(_items(benchmark, block_chars)):
+        if number:
+            docs = scratch.store(docs)
         shared = docs.sparkSession.sparkContext.broadcast(Passages(items, size))
+        # All passages are looked for in the whole texts, and cut out at the end.
+        keep_notes = remove == "spans" and not last
 
-        def clean(batches, shared=shared):
+        def clean(batches, shared=shared, keep_notes=keep_notes):
             for batch in blocks(batches):
                 words, runs = _words(batch.column("text"))
                 covered = _cover(len(words.starts), [h[:2] for h in shared.value.hits(words, runs)])
-                if not covered.any():
-                    yield batch
-                    continue
+                if batch.num_columns > len(plain):
+                    for text, found in enumerate(batch.column(len(plain)).to_pylist()):
+                        for begin, end in found:
+                            covered[words.first[text] + begin: words.first[text] + end] = True
+                    batch = batch.select(plain.names)
                 hit = np.diff(np.concatenate([[0], np.cumsum(covered)])[words.first]) > 0
-                if remove == "documents":
+                if keep_notes:
+                    found = [_edges(covered[a:b]) if h else [] for a, b, h in zip(words.first, words.first[1:], hit)]
+                    yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.list_(pa.int32())))], names=noted.names)
+                elif remove == "documents":
                     yield batch.filter(pa.array(~hit))
-                    continue
-                texts = batch.column("text").to_pylist()
-                for text in np.flatnonzero(hit):
-                    begin, end = words.first[text], words.first[text + 1]
-                    raw, offset = texts[text].encode(), words.bounds[text]
-                    starts, ends = words.starts[begin:end] - offset, [*(words.starts[begin + 1:end] - offset), len(raw)]
-                    kept, at = [], 0
-                    for first, last in _edges(covered[begin:end]):
-                        kept.append(raw[at:starts[first]])
-                        at = ends[last - 1]
-                    texts[text] = b"".join([*kept, raw[at:]]).decode()
-                column = batch.schema.get_field_index("text")
-                yield batch.set_column(column, batch.schema.field(column), pa.array(texts, batch.schema.field(column).type))
-
-        docs = docs.mapInArrow(clean, docs.schema)
+                else:
+                    yield _cut(batch, words, covered, hit)
+
+        docs = docs.mapInArrow(clean, noted if keep_notes else plain)
     return docs
 
 
+def _cut(batch: pa.RecordBatch, words: Words, covered: np.ndarray, hit: np.ndarray) -> pa.RecordBatch:
+    """The batch without the covered words of the texts that are hit."""
+    texts = batch.column("text").to_pylist()
+    for text in np.flatnonzero(hit):
+        begin, end = words.first[text], words.first[text + 1]
+        raw, offset = texts[text].encode(), words.bounds[text]
+        starts, ends = words.starts[begin:end] - offset, [*(words.starts[begin + 1:end] - offset), len(raw)]
+        kept, at = [], 0
+        for first, last in _edges(covered[begin:end]):
+            kept.append(raw[at:starts[first]])
+            at = ends[last - 1]
+        texts[text] = b"".join([*kept, raw[at:]]).decode()
+    column = batch.schema.get_field_index("text")
+    return batch.set_column(column, batch.schema.field(column), pa.array(texts, batch.schema.field(column).type))
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each document inside passages of the benchmark, and its items."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

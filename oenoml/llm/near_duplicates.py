@@ -24,9 +24,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from oenoml.llm.components import connected
-from oenoml.llm.tables import PACKED, Scratch, exchange, measured, packed, parts_of, received, with_ids
+from oenoml.llm.tables import PACKED, Scratch, exchange, measured, packed, parts_of, received, unused, with_ids
 from oenoml.llm.words import LOWER, Runs, blocks, mix, split, text_bytes, windows
 from oenoml.sources.tables import read_table
 
@@ -298,15 +299,8 @@ def _apart(placed: DataFrame, percent: int) -> DataFrame:
     return _candidates(joined, percent).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every document: the
-    smallest id reachable over links of at least ``percent`` similarity.
-
-    Null and empty texts have no shingles and stay alone.  Repeated rows each
-    get their row; a null id is never a component's id unless nothing else is
-    in it.  Only ``doc_id`` and ``text`` are read.  Classes are told apart by
-    62-bit keys: among a billion different texts, one run in ten would merge two.
-    """
+def _grouped(docs: DataFrame, percent: int, width: int) -> DataFrame:
+    """``near_duplicates`` with the ``key`` of each set and of its ``component``."""
     docs = docs.select("doc_id", "text")
     scratch = Scratch(docs.sparkSession, "near_duplicates")
     survey = scratch.store(_survey(docs, width))
@@ -315,7 +309,6 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = SHINGL
     classes = scratch.store(documents.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first_id")))
     tokens = scratch.store(_shared_tokens(docs, order, percent, width))
 
-
     def links(pairs: DataFrame) -> DataFrame:
         pairs = scratch.store(pairs)
         if pairs.isEmpty():
@@ -348,28 +341,51 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = SHINGL
 
     placed = classes.join(component.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     first = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    found = scratch.store(placed.join(first, "component").select("key", "component_id"))
+    found = scratch.store(placed.join(first, "component").select("key", "component", "component_id"))
     return (documents.join(found, "key", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+            .select("doc_id", "n_shingles", "key", "component", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+
+
+def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every document: the
+    smallest id reachable over links of at least ``percent`` similarity.
+
+    Null and empty texts have no shingles and stay alone.  Repeated rows each
+    get their row; a null id is never a component's id unless nothing else is
+    in it.  Only ``doc_id`` and ``text`` are read.  Classes are told apart by
+    62-bit keys: among a billion different texts, one run in ten would merge two.
+    """
+    return _grouped(docs, percent, width).select("doc_id", "n_shingles", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest
     id; documents without words all stay.  All columns are kept.
 
-    Where rows repeat that id, those of equal text are one document.
+    Where rows repeat an id, or have none, they are told apart by their shingles;
+    a row without an id goes before any that has one.
     """
     scratch = Scratch(docs.sparkSession, "near_duplicates")
-    found = scratch.store(near_duplicates(docs, percent))
-    gone = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("other_id")).distinct()
-    kept = docs.join(measured(scratch.store(gone)), docs["doc_id"].eqNullSafe(F.col("other_id")), "left_anti")
-    again = found.where("n_shingles > 0").groupBy(F.col("doc_id").alias("other_id")).count().where("count > 1").select("other_id")
-    again = scratch.store(again)
+    found = scratch.store(_grouped(docs, percent, SHINGLE))
+    other, key = unused(docs, "other_id"), unused(docs, "set_key")
+    ids = found.select(F.col("doc_id").alias(other), "n_shingles", "component_id", "key", "component")
+    again = scratch.store(ids.groupBy(other).count().where("count > 1").select(other))
+    gone = scratch.store(ids.where((F.col("n_shingles") > 0) & ~F.col(other).eqNullSafe(F.col("component_id"))).select(other).distinct())
+    same_id = docs["doc_id"].eqNullSafe(F.col(other))
     if again.isEmpty():
-        return kept
-    repeated = kept["doc_id"].eqNullSafe(F.col("other_id"))
-    return (kept.join(measured(again), repeated, "left_anti")
-            .union(kept.join(measured(again), repeated, "left_semi").dropDuplicates(["doc_id", "text"])))
+        return docs.join(measured(gone), same_id, "left_anti")
+
+    def add_keys(batches):
+        for batch in blocks(batches):
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shingle_sets(batch.column("text")).key)], names=[*batch.schema.names, key])
+
+    repeated = ids.join(again.withColumnRenamed(other, "_again"), F.col(other).eqNullSafe(F.col("_again")), "left_semi")
+    groups = ids.join(repeated.select("component").distinct(), "component", "left_semi")
+    stay = groups.groupBy("component").agg(F.min(F.struct(F.col(other).isNull(), other, "key")).alias("first")).select(f"first.{other}", F.col("first.key").alias("_key"))
+    keyed = docs.join(measured(again), same_id, "left_semi").mapInArrow(add_keys, StructType([*docs.schema, StructField(key, LongType())]))
+    one = keyed.where(F.col(key) != 0).join(scratch.store(stay), keyed["doc_id"].eqNullSafe(F.col(other)) & (keyed[key] == F.col("_key")), "left_semi").dropDuplicates(["doc_id", key])
+    return (docs.join(measured(gone.union(again)), same_id, "left_anti")
+            .union(keyed.where(F.col(key) == 0).union(one).drop(key)))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

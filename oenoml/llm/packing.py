@@ -29,6 +29,8 @@ from oenoml.sources.tables import read_table
 SEQUENCE = 2048
 END_ID = 0
 RANKS = "byte_bpe_50k.tiktoken"
+# The same vocabulary for a slower library, which takes any text.
+PLAIN = "byte_bpe_50k.json"
 # How the vocabulary splits text before merging bytes, and its one special token.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPECIAL = {"<|endoftext|>": 50256}
@@ -45,6 +47,21 @@ def _encoding(ranks: bytes):
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
+@lru_cache(maxsize=2)
+def _plain_encoding(vocabulary: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(vocabulary)
+
+
+def _token_ids(text: str, ranks: bytes, vocabulary: str) -> list[int]:
+    """Token ids; where white space is too long for the fast pattern, the slow way."""
+    try:
+        return _encoding(ranks).encode(text, allowed_special="all")
+    except ValueError:
+        return _plain_encoding(vocabulary).encode(text, add_special_tokens=False).ids
+
+
 def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None, size: int = SEQUENCE,
                  with_ids: bool = False) -> DataFrame:
     """Token ids of each document in pieces of at most ``size`` tokens: place,
@@ -56,16 +73,17 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None, size: int =
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     with open(os.path.join(folder, RANKS), "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+        ranks = file.read()
+    with open(os.path.join(folder, PLAIN), encoding="utf-8") as file:
+        shared = docs.sparkSession.sparkContext.broadcast((ranks, file.read()))
     schema = (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, "
               "ids_crc32 long" + ", ids array<int>" * with_ids)
 
     def encode(batches):
-        encoding = _encoding(ranks.value)
         for batch in blocks(batches):
             row, piece, start, length, check, ids = [], [], [], [], [], []
             for number, text in enumerate(batch.column("text").to_pylist()):
-                found = np.array([*encoding.encode(text or "", allowed_special="all"), END_ID], dtype="<u4")
+                found = np.array([*_token_ids(text or "", *shared.value), END_ID], dtype="<u4")
                 cut = (len(found) - 1) % size + 1
                 for at, (begin, end) in enumerate(zip([0, *range(cut, len(found), size)], range(cut, len(found) + 1, size))):
                     row.append(number), piece.append(at), start.append(begin), length.append(end - begin)

@@ -73,7 +73,7 @@ def rule_spans(text: str) -> list[Span]:
     """Spans by rule, in the order of ``KINDS`` and then of the text."""
     out = list(_emails(text)) if "@" in text else []
     if SIGNAL.search(text):
-        out += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        out += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p) < 4 and int(p or 0) < 256 for p in (p.lstrip("0") for p in m[0].split(".")))]
         for m in CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
             if 13 <= len(digits) <= 19 and luhn(digits):

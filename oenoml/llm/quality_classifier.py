@@ -133,6 +133,7 @@ def _slices(batches):
 def train(docs: DataFrame, labels: DataFrame) -> Classifier | None:
     """Co-train on a bounded sample of labelled and other documents, drawn by a
     hash of the id.  Rows with a null label count as unlabelled."""
+    docs = docs.select("doc_id", "text", "source", "lang")
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
     n_known, n_all = known.count(), docs.count()
     if not n_known:

@@ -49,6 +49,14 @@ class Scratch:
             remove_own_folder(self.spark, table.stored_at)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """A column name like ``name`` that ``df`` doesn't have, whatever its case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def parts_of(spark: SparkSession) -> int:
     """Parts of a packed exchange: one for each shuffle partition.  A task sends
     a row to every part, so more of them would only make smaller rows."""
