@@ -29,7 +29,7 @@ from oenoml.sources.tables import read_table
 ORDER = 5
 LONGEST = (1 << 8 * (ORDER + 1)) - 1
 # Text of one block: the larger, the fewer blocks ask for the same contexts.
-ASKING_BYTES = 4 * BLOCK_BYTES
+ASKING_BYTES = 2 * BLOCK_BYTES
 # A byte that no UTF-8 text has: before a text and after it.
 END = 255
 
@@ -104,6 +104,15 @@ def _counted(data: np.ndarray, bounds: np.ndarray, learnt: np.ndarray) -> np.nda
     return _merged(np.concatenate(found))
 
 
+def _packed_grams(records: np.ndarray) -> tuple[bytes, bytes]:
+    """Sorted grams, as steps from one to the next, and their counts, compressed."""
+    return tuple(pa.compress(x.tobytes(), "zstd", asbytes=True) for x in (np.diff(records["gram"], prepend=np.uint64(0)), records["n"]))
+
+
+def _unpacked(data: pa.Scalar, number: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data.as_buffer(), 8 * number, "zstd"), "<u8")
+
+
 def gram_scores(counted: DataFrame) -> DataFrame:
     """The log10 probability of each gram's last byte after the others: (gram, score).
 
@@ -132,13 +141,14 @@ def gram_scores(counted: DataFrame) -> DataFrame:
 
 def block_scores(asking: DataFrame, scratch: Scratch, parts: int) -> DataFrame:
     """Scores of the grams of each block: (block, scores), where ``asking`` has the
-    counted grams of each block."""
+    packed grams of each block and how many it has."""
 
     def count(batches):
         def found():
             for batch in batches:
-                for data in batch.column("grams"):
-                    records = np.frombuffer(data.as_buffer(), GRAM)
+                for number, known, times in zip(batch.column("different").to_pylist(), batch.column("known"), batch.column("times")):
+                    records = np.empty(number, dtype=GRAM)
+                    records["gram"], records["n"] = np.cumsum(_unpacked(known, number)), _unpacked(times, number)
                     yield records, mix(records["gram"], 10)
 
         yield from packed(found(), parts)
@@ -150,10 +160,9 @@ def block_scores(asking: DataFrame, scratch: Scratch, parts: int) -> DataFrame:
     def ask(batches):
         def found():
             for batch in batches:
-                for block, data in zip(batch.column("block").to_pylist(), batch.column("grams")):
-                    grams_of_block = np.frombuffer(data.as_buffer(), GRAM)["gram"]
-                    out = np.empty(len(grams_of_block), dtype=ASKED)
-                    out["gram"] = grams_of_block
+                for block, number, known in zip(batch.column("block").to_pylist(), batch.column("different").to_pylist(), batch.column("known")):
+                    out = np.empty(number, dtype=ASKED)
+                    out["gram"] = np.cumsum(_unpacked(known, number))
                     out["value"] = np.arange(len(out), dtype=np.uint64) | np.uint64(block) << INDEX_BITS
                     yield out, mix(out["gram"], 10)
 
@@ -187,7 +196,7 @@ def block_scores(asking: DataFrame, scratch: Scratch, parts: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([block[a]], pa.int64()), pa.array([records["score"][a:b].tobytes()], pa.binary())],
                                              names=["block", "scores"])
 
-    counted = scratch.store(exchange(asking.select("grams").mapInArrow(count, PACKED), add, "gram long, n long"))
+    counted = scratch.store(exchange(asking.select("different", "known", "times").mapInArrow(count, PACKED), add, "gram long, n long"))
     model = scratch.store(gram_scores(counted))
     scratch.drop(counted)
     asked = asking.mapInArrow(ask, PACKED).union(model.mapInArrow(tell, PACKED))
@@ -218,19 +227,21 @@ def score_documents(docs: DataFrame, learn: str = "true") -> DataFrame:
             words, known, index = _words_of(data, bounds)
             learnt = batch.column("learnt").to_numpy(zero_copy_only=False)
             times = np.bincount(index, weights=np.repeat(learnt, words.counts + 1), minlength=len(known))
+            counted = _counted(data, bounds, learnt)
+            steps, occurrences = _packed_grams(counted)
             row = {"block": number, "doc_id": batch.column("doc_id"), "learnt": learnt, "n_tokens": words.counts + 1,
                    "bytes": pa.compress(data.tobytes(), "zstd", asbytes=True), "size": len(data),
-                   "words": known.tobytes(), "counts": times.astype("<u4").tobytes(), "grams": _counted(data, bounds, learnt).tobytes()}
+                   "words": known.tobytes(), "counts": times.astype("<u4").tobytes(), "known": steps, "times": occurrences}
             number += 1
             lists = [pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), v if isinstance(v, pa.Array) else pa.array(v))
                      for v in (row["doc_id"], learnt, row["n_tokens"])]
-            yield pa.RecordBatch.from_arrays([pa.array([row["block"]], pa.int64()), *lists, pa.array([row["size"]], pa.int64()),
-                                              *(pa.array([row[c]], pa.binary()) for c in ("bytes", "words", "counts", "grams"))],
-                                             names=["block", "doc_id", "learnt", "n_tokens", "size", "bytes", "words", "counts", "grams"])
+            yield pa.RecordBatch.from_arrays([pa.array([row["block"]], pa.int64()), *lists, pa.array([row["size"]], pa.int64()), pa.array([len(counted)], pa.int64()),
+                                              *(pa.array([row[c]], pa.binary()) for c in ("bytes", "words", "counts", "known", "times"))],
+                                             names=["block", "doc_id", "learnt", "n_tokens", "size", "different", "bytes", "words", "counts", "known", "times"])
 
     read_blocks = scratch.store(docs.mapInArrow(
-        read, f"block long, doc_id array<{kind}>, learnt array<boolean>, n_tokens array<long>, size long, "
-              "bytes binary, words binary, counts binary, grams binary"))
+        read, f"block long, doc_id array<{kind}>, learnt array<boolean>, n_tokens array<long>, size long, different long, "
+              "bytes binary, words binary, counts binary, known binary, times binary"))
 
     def send(batches):
         def found():
@@ -279,7 +290,7 @@ def score_documents(docs: DataFrame, learn: str = "true") -> DataFrame:
                 _, _, index = _words_of(data, bounds)
                 # The scores are in the order of the block's different grams.
                 value = np.frombuffer(get("scores").as_buffer(), "<f8")
-                gram = np.unique(np.concatenate([np.unique(own) for _, _, own in _grams_of(data, bounds)]))
+                gram = np.cumsum(_unpacked(get("known"), get("different").as_py()))
                 score = np.concatenate([np.add.reduceat(value[np.searchsorted(gram, own)], bounds[a:b] - bounds[a]) for a, b, own in _grams_of(data, bounds)])
                 begin = np.cumsum(n_tokens) - n_tokens
                 known = np.add.reduceat((count > 0)[index].astype(np.int64), begin)
@@ -289,8 +300,8 @@ def score_documents(docs: DataFrame, learn: str = "true") -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "learnt", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     counted = exchange(totals.where("part >= 0"), gather, "block long, totals binary")
-    scores = block_scores(read_blocks.select("block", "grams"), scratch, parts)
-    return read_blocks.drop("words", "counts", "grams").join(counted, "block").join(scores, "block").drop("block").mapInArrow(
+    scores = block_scores(read_blocks.select("block", "different", "known", "times"), scratch, parts)
+    return read_blocks.drop("words", "counts", "times").join(counted, "block").join(scores, "block").drop("block").mapInArrow(
         finish, f"doc_id {kind}, learnt boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
