@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from oenoml.llm.tables import Scratch
 
 
-def connected(links: DataFrame, scratch: Scratch) -> DataFrame:
+def _is_star(edges: DataFrame) -> bool:
+    """Whether each node is either a centre or linked with one centre alone."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("under"), F.lit(0).alias("over")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("under").alias("under"), F.max("over").alias("over")).where("under + over > 1 and under > 0").isEmpty()
+
+
+def connected(links: DataFrame, scratch: Scratch, turns: int | None = None) -> DataFrame:
     """The smallest node reachable from each linked node: (node, component).
 
     ``links`` has the long columns ``a`` and ``b``.  Every turn moves each
@@ -16,10 +23,14 @@ def connected(links: DataFrame, scratch: Scratch) -> DataFrame:
     neighbours and itself to the smallest of these, so chains halve in length
     and a component ends as a star.  Minima are aggregated before they are
     joined back; a node with very many links is never gathered in one task.
+
+    With ``turns``, this stops after so many.  The rows then still link all that
+    ``links`` does and can be passed on as links, but a node may have several, and
+    nodes of one component may have different smallest ones.
     """
     edges = scratch.store(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
-    while True:
+    done = 0
+    while done != turns and not _is_star(edges):
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -29,8 +40,5 @@ def connected(links: DataFrame, scratch: Scratch) -> DataFrame:
         small = small.select(F.col("b").alias("a"), F.col("m").alias("b")).union(small.select("a", F.col("m").alias("b")))
         after = scratch.store(small.where("a != b").distinct())
         scratch.drop(edges, large)
-        edges = after
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = state
+        edges, done = after, done + 1
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))

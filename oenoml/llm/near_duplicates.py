@@ -12,8 +12,9 @@ Large groups would make all their pairs candidates, so the join has two steps.
 First every class is compared, a few times, with a few classes of other components
 that share its tokens; this connects a group of copies in a few times as
 many comparisons as it has members.  Then only classes still in different
-components are paired.  No link that would
-connect two components is lost.
+components are paired.  Each carries a sketch of its set, which bounds from above
+what two sets can share, so texts that have a passage in common but little else
+make no pair.  No link that would connect two components is lost.
 """
 
 from __future__ import annotations
@@ -46,6 +47,8 @@ MAX_SHARED = 4
 COMPARE_COST = 20
 # Documents that share a token by chance, where it isn't known to be frequent.
 CHANCE = 0.05
+# Numbers of 64 bits in the sketch of a set.
+SKETCH = [f"sketch_{i}" for i in range(8)]
 # Tokens of about this many documents are spread over several tasks.
 HOT_TOKEN = 2000
 
@@ -61,6 +64,15 @@ class Sets:
     size: np.ndarray
     key: np.ndarray
 
+    def sketches(self) -> np.ndarray:
+        """One row of numbers for each text, in which every shingle flips one bit.
+
+        Sets that differ in d shingles differ in at most d bits."""
+        bit = mix(self.shingle, 5) >> np.uint64(55)
+        out = np.zeros(len(self.size) * len(SKETCH), dtype=np.uint64)
+        np.bitwise_xor.at(out, self.text * len(SKETCH) + (bit >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
+        return out.reshape(-1, len(SKETCH)).view(np.int64)
+
 
 def shingle_sets(texts: pa.Array, width: int = SHINGLE) -> Sets:
     """The sets and a 62-bit key of each, equal for equal sets.
@@ -91,25 +103,25 @@ def shingle_sets(texts: pa.Array, width: int = SHINGLE) -> Sets:
 
 
 def _survey(docs: DataFrame, width: int) -> DataFrame:
-    """Size and key of every document's set, and slices of each task's counters."""
+    """Size, key and sketch of every document's set, and slices of each task's counters."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def survey(batches):
         counters = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
-        names, id_type = ["doc_id", "n_shingles", "key", "part", "data"], None
+        names, id_type = ["doc_id", "n_shingles", "key", *SKETCH, "part", "data"], None
         for batch in blocks(batches):
             sets = shingle_sets(batch.column("text"), width)
             counters += np.bincount((sets.shingle >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(counters))
             ids, none = batch.column("doc_id"), len(batch)
             id_type = ids.type
-            yield pa.RecordBatch.from_arrays([ids, pa.array(sets.size, pa.int64()), pa.array(sets.key), pa.nulls(none, pa.int32()),
-                                              pa.nulls(none, pa.binary())], names=names)
+            yield pa.RecordBatch.from_arrays([ids, pa.array(sets.size, pa.int64()), pa.array(sets.key), *map(pa.array, sets.sketches().T),
+                                              pa.nulls(none, pa.int32()), pa.nulls(none, pa.binary())], names=names)
         if id_type is not None:
             data = [pa.compress(np.minimum(x, 255).astype(np.uint8), "zstd", asbytes=True) for x in np.split(counters, SLICES)]
-            yield pa.RecordBatch.from_arrays([pa.nulls(SLICES, id_type), pa.nulls(SLICES, pa.int64()), pa.nulls(SLICES, pa.int64()),
+            yield pa.RecordBatch.from_arrays([pa.nulls(SLICES, id_type), *[pa.nulls(SLICES, pa.int64())] * (2 + len(SKETCH)),
                                               pa.array(range(SLICES), pa.int32()), pa.array(data, pa.binary())], names=names)
 
-    return docs.select("doc_id", "text").mapInArrow(survey, f"doc_id {kind}, n_shingles long, key long, {PACKED}")
+    return docs.select("doc_id", "text").mapInArrow(survey, f"doc_id {kind}, n_shingles long, key long, {', '.join(f'{c} long' for c in SKETCH)}, {PACKED}")
 
 
 def _frequencies(survey: DataFrame) -> np.ndarray:
@@ -243,7 +255,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _placed(tokens: DataFrame, component: DataFrame) -> DataFrame:
     """Tokens that classes of different components share, with the components."""
-    placed = (tokens.join(component.withColumnRenamed("node", "key"), "key", "left")
+    component = component.groupBy(F.col("node").alias("key")).agg(F.min("component").alias("component"))
+    placed = (tokens.join(component, "key", "left")
               .withColumn("component", F.coalesce("component", "key")))
     mixed = placed.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
     return placed.join(mixed.select("token"), "token")
@@ -268,8 +281,8 @@ def _candidates(joined: DataFrame, percent: int, any_shared: bool = False) -> Da
             .where(F.lit(any_shared) | (F.col("n") >= F.col("least"))))
 
 
-def _side(placed: DataFrame, side: str) -> DataFrame:
-    return placed.select("token", *(F.col(c).alias(c + side) for c in SIDE))
+def _side(placed: DataFrame, side: str, columns: tuple[str, ...] = SIDE) -> DataFrame:
+    return placed.select("token", *(F.col(c).alias(c + side) for c in columns))
 
 
 def _nearest(placed: DataFrame, turn: int, percent: int) -> DataFrame:
@@ -287,15 +300,19 @@ def _nearest(placed: DataFrame, turn: int, percent: int) -> DataFrame:
     return best.select("a", F.explode("best.b").alias("b"))
 
 
-def _apart(placed: DataFrame, percent: int) -> DataFrame:
+def _apart(placed: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """All pairs of classes in different components that may be similar.
 
     The smaller set of a linked pair has the first shared tokens early in its
-    order, so only such entries are joined with the others of their token.
+    order, so only such entries are joined with the others of their token.  Linked
+    sets differ in few enough shingles, and so in no more bits of their sketches.
     """
+    placed = placed.join(classes.select("key", *SKETCH), "key")
     early = placed.where(F.expr(f"place < size - ({2 * percent} * size + {99 + percent}) div {100 + percent} + least"))
-    joined = _side(placed, "_a").join(_side(early, "_b"), "token").where(
-        "component_a != component_b and (size_a > size_b or size_a = size_b and key_a > key_b)")
+    differing = " + ".join(f"bit_count({c}_a ^ {c}_b)" for c in SKETCH)
+    joined = _side(placed, "_a", (*SIDE, *SKETCH)).join(_side(early, "_b", (*SIDE, *SKETCH)), "token").where(
+        "component_a != component_b and (size_a > size_b or size_a = size_b and key_a > key_b)"
+        f" and {100 + percent} * ({differing}) <= {100 - percent} * (size_a + size_b)")
     return _candidates(joined, percent).select("a", "b")
 
 
@@ -305,8 +322,9 @@ def _grouped(docs: DataFrame, percent: int, width: int) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "near_duplicates")
     survey = scratch.store(_survey(docs, width))
     order = Order.of(_frequencies(survey))
-    documents = survey.where("data is null").select("doc_id", "n_shingles", "key")
-    classes = scratch.store(documents.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first_id")))
+    survey = survey.where("data is null")
+    documents = survey.select("doc_id", "n_shingles", "key")
+    classes = scratch.store(survey.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first_id"), *(F.min(c).alias(c) for c in SKETCH)))
     tokens = scratch.store(_shared_tokens(docs, order, percent, width))
 
     def links(pairs: DataFrame) -> DataFrame:
@@ -328,16 +346,15 @@ def _grouped(docs: DataFrame, percent: int, width: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(found.key), pa.array(data, pa.binary())], names=["key", "shingles"])
 
     component = docs.sparkSession.createDataFrame([], "node long, component long")
-    placed, turn = scratch.store(_placed(tokens, component)), 0
-    while turn <= LEAD_TURNS and not placed.isEmpty():
-        found = links(_nearest(placed, turn, percent) if turn < LEAD_TURNS else _apart(placed, percent))
-        turn = turn + 1 if turn == LEAD_TURNS or not found.isEmpty() else LEAD_TURNS
-        if not found.isEmpty():
-            component = connected(component.toDF("a", "b").union(found), scratch)
-            if turn <= LEAD_TURNS:
-                scratch.drop(placed)
-                placed = scratch.store(_placed(tokens, component))
-    scratch.drop(tokens, placed)
+    turn, last = 0, False
+    while not last:
+        placed, last = scratch.store(_placed(tokens, component)), turn == LEAD_TURNS
+        found = links(_apart(placed, classes, percent) if last else _nearest(placed, turn, percent))
+        turn = LEAD_TURNS if found.isEmpty() else turn + 1
+        # Until all pairs are looked for, it is enough to know most of what is connected.
+        component = connected(component.toDF("a", "b").union(found), scratch, 1 if turn < LEAD_TURNS else None)
+        scratch.drop(placed)
+    scratch.drop(tokens)
 
     placed = classes.join(component.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     first = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
