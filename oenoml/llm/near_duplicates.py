@@ -254,9 +254,11 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _placed(tokens: DataFrame, component: DataFrame) -> DataFrame:
-    """Tokens that classes of different components share, with the components."""
+    """Tokens that classes of different components share, with the components.
+
+    Components only ever merge, so ``tokens`` may be what an earlier turn left."""
     component = component.groupBy(F.col("node").alias("key")).agg(F.min("component").alias("component"))
-    placed = (tokens.join(component, "key", "left")
+    placed = (tokens.drop("component").join(component, "key", "left")
               .withColumn("component", F.coalesce("component", "key")))
     mixed = placed.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
     return placed.join(mixed.select("token"), "token")
@@ -348,13 +350,16 @@ def _grouped(docs: DataFrame, percent: int, width: int) -> DataFrame:
     component = docs.sparkSession.createDataFrame([], "node long, component long")
     turn, last = 0, False
     while not last:
-        placed, last = scratch.store(_placed(tokens, component)), turn == LEAD_TURNS
+        last = turn == LEAD_TURNS
+        placed = tokens if turn else tokens.withColumn("component", F.col("key"))
         found = links(_apart(placed, classes, percent) if last else _nearest(placed, turn, percent))
         turn = LEAD_TURNS if found.isEmpty() else turn + 1
         # Until all pairs are looked for, it is enough to know most of what is connected.
         component = connected(component.toDF("a", "b").union(found), scratch, 1 if turn < LEAD_TURNS else None)
-        scratch.drop(placed)
-    scratch.drop(tokens)
+        before = tokens
+        if not last:
+            tokens = scratch.store(_placed(tokens, component))
+        scratch.drop(before)
 
     placed = classes.join(component.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     first = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
