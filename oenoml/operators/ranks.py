@@ -33,9 +33,11 @@ def ranked(df: DataFrame, order: list[str], store, group: list[str] | None = Non
     return placed.join(stretches, same).select(*df.columns, (F.col("_before") + F.col("_within")).alias(name))
 
 
-def quartiles(values: DataFrame, group: list[str], value: str, store) -> DataFrame:
-    """The exact quartiles ``q1`` and ``q3`` of each group: the values at 0.25 and 0.75
-    of the way from the first to the last in order, linear between neighbours."""
+def quartiles(values: DataFrame, group: list[str], value: str, store, wanted: dict[str, int] | None = None) -> DataFrame:
+    """The exact quartiles of each group, ``q1`` and ``q3`` unless ``wanted`` names others
+    by their number of quarters: the values at 0.25, 0.5 or 0.75 of the way from the first
+    to the last in order, linear between neighbours."""
+    wanted = wanted or {"q1": 1, "q3": 3}
     counts = values.groupBy(*group, value).agg(F.count("*").alias("_n"))
     placed = ranked(counts, [value], store, group, "_n", "_from")
     totals = placed.groupBy(*group).agg(F.sum("_n").alias("_total"))
@@ -46,10 +48,10 @@ def quartiles(values: DataFrame, group: list[str], value: str, store) -> DataFra
     rows = placed.join(totals, same)
     at = lambda k: F.max(F.when((F.col("_from") <= k) & (k < F.col("_from") + F.col("_n")), F.col(value)))
     aggs = []
-    for name, quarters in (("q1", 1), ("q3", 3)):
+    for name, quarters in wanted.items():
         steps = quarters * (F.col("_total") - 1)
         low = F.floor(steps / 4)
         aggs += [at(low).alias(f"_{name}_low"), at(F.least(low + 1, F.col("_total") - 1)).alias(f"_{name}_high"),
                  F.max(steps % 4 / 4).alias(f"_{name}_part")]
     out = rows.groupBy(*group).agg(*aggs)
-    return out.select(*group, *[(F.col(f"_{q}_low") + F.col(f"_{q}_part") * (F.col(f"_{q}_high") - F.col(f"_{q}_low"))).alias(q) for q in ("q1", "q3")])
+    return out.select(*group, *[(F.col(f"_{q}_low") + F.col(f"_{q}_part") * (F.col(f"_{q}_high") - F.col(f"_{q}_low"))).alias(q) for q in wanted])

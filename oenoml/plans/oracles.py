@@ -227,6 +227,20 @@ SELECT sample_id, v.feature, value, low, high
 FROM v JOIN b ON v.feature = b.feature AND v.color IS NOT DISTINCT FROM b.color
 WHERE value < 0 OR value < low - 1e-9 OR value > high + 1e-9"""
 
+IMPUTE_MEASUREMENTS = f"""WITH {CURRENT_SAMPLES},
+m AS (SELECT sample_id, dataset, lower(trim(color, ' ')) AS color, unnest({FEATURE_LIST}) AS feature,
+             unnest([{", ".join(FEATURE_LIST)}]) AS value FROM cur),
+p AS (SELECT * REPLACE (CASE WHEN NOT isnan(value) AND value NOT IN (-1.0, 9999.0) THEN value END AS value) FROM m),
+known AS (SELECT * FROM p WHERE dataset IN ('training', 'validation') AND value IS NOT NULL),
+own AS (SELECT feature, color, quantile_cont(value, 0.5) AS middle FROM known GROUP BY ALL),
+every AS (SELECT feature, quantile_cont(value, 0.5) AS middle FROM known GROUP BY ALL),
+f AS (SELECT sample_id, p.feature, value IS NULL AS missing, coalesce(value, own.middle, every.middle) AS value
+      FROM p LEFT JOIN own ON p.feature = own.feature AND p.color IS NOT DISTINCT FROM own.color
+      LEFT JOIN every ON p.feature = every.feature)
+SELECT sample_id, {", ".join(f"max(value) FILTER (feature = '{c}') AS {c}" for c in FEATURE_LIST)},
+       coalesce(list(feature ORDER BY list_position({FEATURE_LIST}, feature)) FILTER (missing), []) AS filled
+FROM f GROUP BY sample_id"""
+
 # What the monthly backtest fits and tests on; its metrics need a forest.
 BACKTEST_SIZES = f"""WITH {CURRENT_SAMPLES},
 months AS (SELECT DISTINCT date_trunc('month', received_at) AS m FROM wine_samples),
@@ -288,6 +302,17 @@ SELECT model_id, CAST(least(floor(list_max(probability) * 10), 9) AS INTEGER) AS
        avg(CASE WHEN CAST(quality AS DOUBLE) = prediction THEN 1.0 ELSE 0.0 END) AS accuracy
 FROM sc WHERE quality IS NOT NULL AND probability IS NOT NULL AND len(probability) > 0 GROUP BY ALL"""
 
+# The area under the curve by the sum of the high wines' ranks.
+HIGH_QUALITY_RANKING = f"""WITH {COUNTED_SCORES},
+s AS (SELECT model_id, quality >= 7 AS is_high, round(coalesce(list_sum(probability[8:]), 0), 6) AS chance
+      FROM sc WHERE quality IS NOT NULL AND len(probability) > 0),
+r AS (SELECT *, rank() OVER (PARTITION BY model_id ORDER BY chance)
+             + (count(*) OVER (PARTITION BY model_id, chance) - 1) / 2.0 AS place FROM s),
+t AS (SELECT model_id, count(*) FILTER (is_high) AS high, count(*) FILTER (NOT is_high) AS other,
+             sum(place) FILTER (is_high) AS places FROM r GROUP BY model_id)
+SELECT model_id, high, other, CASE WHEN high > 0 AND other > 0
+       THEN (places - high * (high + 1) / 2.0) / (CAST(high AS DOUBLE) * other) END AS auc FROM t"""
+
 METRICS_BY_COLOR = f"""WITH {COUNTED_SCORES}, {CURRENT_SAMPLES},
 j AS (SELECT sc.model_id, lower(trim(cur.color)) AS color, sc.quality, sc.prediction
       FROM sc LEFT JOIN cur ON sc.sample_id = cur.sample_id),

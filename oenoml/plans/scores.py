@@ -108,6 +108,24 @@ def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("rows"), F.avg(conf).alias("mean_confidence"), F.avg(hit).alias("accuracy"))
 
 
+def high_quality_ranking(spark: SparkSession, data_dir: str, high_from: int = 7) -> DataFrame:
+    """How well each model ranks wines of quality ``high_from`` or more ahead of the rest:
+    the share of pairs of a high and another wine in which the high one has the greater
+    probability of being high, equal ones counting half (``auc``).
+
+    Pairs are counted from the number of wines at each probability.  With six decimals
+    a model has at most a million of these, however many wines it scored."""
+    scores = labelled_scores(spark, data_dir).where(F.size("probability") > 0)
+    chance = F.aggregate(F.slice("probability", high_from + 1, F.size("probability")), F.lit(0.0), lambda total, p: total + F.coalesce(p, F.lit(0.0)))
+    is_high = F.col("quality") >= high_from
+    counts = scores.groupBy("model_id", F.round(chance, 6).alias("chance")).agg(F.count_if(is_high).alias("high"), F.count_if(~is_high).alias("other"))
+    lower = Window.partitionBy("model_id").orderBy("chance").rowsBetween(Window.unboundedPreceding, -1)
+    halves = F.col("high").cast("decimal(18,0)") * (2 * F.coalesce(F.sum("other").over(lower), F.lit(0)) + F.col("other")).cast("decimal(19,0)")
+    totals = counts.withColumn("halves", halves).groupBy("model_id").agg(F.sum("high").alias("high"), F.sum("other").alias("other"), F.sum("halves").cast("double").alias("halves"))
+    pairs = F.col("high").cast("double") * F.col("other")
+    return totals.select("model_id", "high", "other", F.when(pairs > 0, F.col("halves") / (2 * pairs)).alias("auc"))
+
+
 def _current_sample_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_samples(read_table(spark, data_dir, "wine_samples")).select(
         "sample_id", "color", "winery_id")

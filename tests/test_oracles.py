@@ -25,13 +25,14 @@ QUERIES = {
         "model_calibration", "metrics_by_color", "metrics_by_region", "model_disagreement",
         "model_leaderboard", "model_metadata", "model_versions", "current_models",
         "unsupported_models", "current_model_metrics", "model_param_summary",
-        "unscored_samples", "model_accuracy_by_month")},
+        "unscored_samples", "model_accuracy_by_month", "high_quality_ranking")},
     **{n: getattr(uploads, n) for n in (
         "csv_ingest", "csv_quarantine", "prepare_table", "union_all", "multi_file_load",
         "clean_headers", "csv_header_profile", "csv_file_summary", "csv_scan",
         "quarantine_reasons")},
     "sample_upsert": jobs.sample_upsert,
     "measurement_faults": reviews.measurement_faults,
+    "impute_measurements": reviews.impute_measurements,
 }
 
 STREAMING = {
