@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from oenoml.functions.current import current_samples
 from oenoml.operators import evaluation, profile, sampling, training
 from oenoml.session import work_path
 from oenoml.sources import model_store
-from oenoml.sources.tables import output_path, read_table
+from oenoml.sources.tables import output_path, publish, read_table
 
 SEED = 42
 TRAIN_RATIO = 0.8
@@ -317,3 +318,29 @@ def predict_samples(spark: SparkSession, data_dir: str, model_path: str | None =
     written = spark.read.parquet(out + "/scored")
     evaluation.evaluate_one(written).write.mode("overwrite").parquet(out + "/metrics")
     return written
+
+
+def quality_regression(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                       fault_values: tuple[float, ...] = (-1.0, 9999.0)) -> DataFrame:
+    """Quality of the current test samples by a plain linear regression, a baseline for
+    the forests.
+
+    It is fitted without penalty or balancing on all labelled training and validation
+    samples, and saved with its feature order.  Samples in which a measurement is missing,
+    or is one of the values that a faulty sensor reports, are left out.  ``prediction`` is
+    the rounded score within the range of fitted qualities; accuracy and weighted F1 over
+    labelled test samples are written next to the scores."""
+    sound = all_features_valid()
+    for name in FEATURES:
+        sound = sound & ~F.col(name).isin(*fault_values)
+    usable = current_samples(read_table(spark, data_dir, "wine_samples")).where(sound)
+    fitted = usable.where(F.col("dataset").isin("training", "validation") & F.col(LABEL).isNotNull())
+    low, high = fitted.agg(F.min(LABEL), F.max(LABEL)).first()
+    model = training.fit(LinearRegression(featuresCol=training.VECTOR, labelCol=training.TARGET, predictionCol="score"), training.prepare(fitted, LABEL))
+    model_store.save(model, model_path or work_path(spark, "models", "quality_regression"), FEATURES)
+    rounded = F.floor(F.col("score") + 0.5)
+    scored = model.transform(training.prepare(usable.where(F.col("dataset") == "test"), None)).select(
+        "sample_id", LABEL, "score", F.greatest(F.lit(low), F.least(F.lit(high), rounded)).cast("double").alias("prediction"))
+    scored = publish(scored, output_path(spark, data_dir, "quality_regression"))
+    publish(evaluation.evaluate_one(scored), output_path(spark, data_dir, "quality_regression_metrics"))
+    return scored
