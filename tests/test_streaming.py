@@ -155,3 +155,27 @@ def test_a_batch_updates_only_the_models_it_scores(spark, sf0001):
     assert {r.model_id for r in held if r.batch == 1} == {touched}
     for r in scores.model_metrics(spark, folder).collect():
         assert (streamed[r.model_id].rows, round(streamed[r.model_id].weighted_f1, 9)) == (r.rows, round(r.weighted_f1, 9))
+
+
+def test_one_call_compares_the_scores_of_many_samples():
+    import pandas as pd
+    from oenoml.streaming.jobs import _score_changes
+
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def changes(*rows):
+        batch = pd.DataFrame(rows, columns=["model_id", "sample_id", "at", "prediction", "quality"])
+        found = pd.concat(_score_changes((0,), iter([batch[:2], batch[2:]]), state))
+        counts = found.groupby(["model_id", "quality", "prediction"])["change"].sum()
+        return {key: n for key, n in counts.items() if n}
+
+    state = State()
+    first = changes((1, 7, 10, 5.0, 5), (1, 8, 10, 6.0, 5), (2, 7, 10, 5.0, 5), (2, 8, 10, 5.0, None), (1, 7, 10, 4.0, 5))
+    assert first == {(1, 5, 5.0): 1, (1, 5, 6.0): 1, (2, 5, 5.0): 1}
+    # A later score replaces the counted one, an older one doesn't, and a repeat changes nothing.
+    assert changes((1, 8, 20, 5.0, 5), (1, 7, 9, 6.0, 5), (2, 7, 10, 5.0, 5), (2, 6, 1, 3.0, 3)) == {
+        (1, 5, 6.0): -1, (1, 5, 5.0): 1, (2, 3, 3.0): 1}
