@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from oenoml.functions.current import current_samples
@@ -72,6 +73,29 @@ def test_every_candidate_is_a_forest_of_its_own(spark, sf0001):
         assert row.accuracy == pytest.approx(_accuracy(forest.fit(train).transform(holdout)))
 
 
+def test_rows_for_tuning_are_chosen_by_many_tasks(spark, sf0001, monkeypatch):
+    task = F.udf(lambda: TaskContext.get().taskAttemptId(), "long").asNondeterministic()
+    rows = training.prepare(models.eligible_pool(spark, sf0001), "quality").withColumn("copies", F.lit(1)).repartition(6).withColumn("task", task())
+    used, tune = [], training.tune
+
+    def watched(estimator, maps, inner_train, *args, **kwargs):
+        used.append((inner_train.select("task").distinct().count(), inner_train.rdd.getNumPartitions()))
+        return tune(estimator, maps, inner_train, *args, **kwargs)
+
+    monkeypatch.setattr(training, "tune", watched)
+    models.tune_forest(spark, rows, "sample_id", [{"candidate_id": 0, "num_trees": 2, "max_depth": 2, "max_bins": 16}])
+    assert used == [(6, 1)]
+
+
+def test_no_task_fits_more_rows_than_it_can_hold(spark, monkeypatch):
+    class Estimator:
+        fit = staticmethod(lambda df: df)
+
+    monkeypatch.setattr(training, "FIT_ROWS_PER_TASK", 100)
+    found = training.fit(Estimator, spark.range(2000).coalesce(1)).groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows")).collect()
+    assert sum(r.rows for r in found) == 2000 and max(r.rows for r in found) < 150
+
+
 @pytest.fixture
 def small_grid(monkeypatch):
     grid = [{"candidate_id": n, "num_trees": 5, "max_depth": depth, "max_bins": 32} for n, depth in enumerate((2, 5, 8))]
