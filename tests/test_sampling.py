@@ -76,3 +76,11 @@ def test_repeat_rows_materialises_copies(spark):
     out = sampling.balance_copies(_imbalanced(spark), "label", "id")
     total = out.agg(F.sum("copies")).first()[0]
     assert sampling.repeat_rows(out).count() == total
+
+
+def test_the_audit_draws_once_for_each_row(spark, sf0001):
+    """The draw is compared with every entry of a long table, so it must be at hand."""
+    from oenoml.plans import jobs
+
+    plan = jobs.holdout_leakage_audit(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "rowsplit:42:" in plan and "over:42:" not in plan
