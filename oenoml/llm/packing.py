@@ -180,18 +180,16 @@ def pack(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
               .join(first, ["length", "_salt"])
               .select(*names, (F.col("_rank") + F.col("_first")).alias("_rank")))
 
-    def place(batches):
-        for batch in batches:
-            length, rank = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("length", "_rank"))
-            found = places.value[np.searchsorted(places.value[:, 0], length << 48 | rank, "right") - 1]
-            step = rank - found[:, 1]
-            columns = [batch.column(c) for c in names]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(found[:, 2] + step // found[:, 3]), pa.array(found[:, 4] + step % found[:, 3] * length)],
-                names=[*names, "sequence_id", "offset"])
-
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
-    return ranked.mapInArrow(place, f"{schema}, sequence_id long, offset long")
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(length: pa.Array, rank: pa.Array) -> pa.Array:
+        length, rank = (x.to_numpy(zero_copy_only=False) for x in (length, rank))
+        found = places.value[np.searchsorted(places.value[:, 0], length << 48 | rank, "right") - 1]
+        step = rank - found[:, 1]
+        return pa.StructArray.from_arrays([pa.array(found[:, 2] + step // found[:, 3]), pa.array(found[:, 4] + step % found[:, 3] * length)],
+                                          names=["sequence_id", "offset"])
+
+    # Only lengths and ranks go to Python; token ids, nearly all of the data, stay where they are.
+    return ranked.withColumn("_place", place("length", "_rank")).select(*names, "_place.sequence_id", "_place.offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, size: int = SEQUENCE,

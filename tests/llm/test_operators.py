@@ -112,6 +112,14 @@ def test_contamination_matches_plain_search_in_one_or_more_blocks(spark, docs, t
     assert decontamination.remove_contamination(docs, benchmark).count() == sum(not e[2] for e in expected)
 
 
+def test_token_ids_stay_out_of_python_while_they_are_placed(spark, capsys):
+    pieces = spark.createDataFrame([("a", 0, 0, 3, 7, [5, 6, 0])], "doc_id string, piece int, start long, length long, ids_crc32 long, ids array<int>")
+    placed = packing.pack(pieces, size=8)
+    placed.explain("formatted")
+    assert "MapInArrow" not in capsys.readouterr().out
+    assert [r.asDict() for r in placed.collect()] == [{**pieces.first().asDict(), "sequence_id": 0, "offset": 0}]
+
+
 def test_packing_is_gapless_and_gives_the_same_ids(docs):
     import os
     from tokenizers import Tokenizer
