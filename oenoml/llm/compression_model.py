@@ -34,16 +34,12 @@ ASKING_BYTES = 2 * BLOCK_BYTES
 END = 255
 
 GRAM = np.dtype([("gram", "<u8"), ("n", "<u8")])
-# A gram with the place that asks for it, or in the model's own records its score.
-ASKED = np.dtype([("gram", "<u8"), ("value", "<u8")])
-SCORE = np.dtype([("place", "<u8"), ("score", "<f8")])
+SCORED = np.dtype([("gram", "<u8"), ("score", "<f8")])
 WORD = np.dtype([("hash", "<u8"), ("place", "<u8"), ("count", "<u4")])
 TOTAL = np.dtype([("place", "<u8"), ("count", "<u8")])
 # A place is the number of a block and, in these low bits, of one of its different
-# grams or words; a text can't have more of them.
+# words; a text can't have more of them.
 INDEX_BITS = np.uint64(30)
-# Marks grams of the model.
-MODEL = np.uint64(1 << 63)
 
 
 def grams(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -104,13 +100,24 @@ def _counted(data: np.ndarray, bounds: np.ndarray, learnt: np.ndarray) -> np.nda
     return _merged(np.concatenate(found))
 
 
-def _packed_grams(records: np.ndarray) -> tuple[bytes, bytes]:
-    """Sorted grams, as steps from one to the next, and their counts, compressed."""
-    return tuple(pa.compress(x.tobytes(), "zstd", asbytes=True) for x in (np.diff(records["gram"], prepend=np.uint64(0)), records["n"]))
+def _compressed(numbers: np.ndarray) -> bytes:
+    return pa.compress(numbers.tobytes(), "zstd", asbytes=True)
 
 
-def _unpacked(data: pa.Scalar, number: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data.as_buffer(), 8 * number, "zstd"), "<u8")
+def _unpacked(data: pa.Scalar, number: int, kind: str = "<u8") -> np.ndarray:
+    return np.frombuffer(pa.decompress(data.as_buffer(), 8 * number, "zstd"), kind)
+
+
+def _steps(gram: np.ndarray) -> bytes:
+    """Sorted grams as steps from one to the next, compressed."""
+    return _compressed(np.diff(gram, prepend=np.uint64(0)))
+
+
+def _by_part(gram: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts grams of one part together, each part's in the order that
+    they have, and where in it the parts begin and end."""
+    part = (mix(gram, 10) % np.uint64(parts)).astype(np.uint16 if parts < 1 << 16 else np.int64)
+    return np.argsort(part, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(part, minlength=parts))])
 
 
 def gram_scores(counted: DataFrame) -> DataFrame:
@@ -141,66 +148,73 @@ def gram_scores(counted: DataFrame) -> DataFrame:
 
 def block_scores(asking: DataFrame, scratch: Scratch, parts: int) -> DataFrame:
     """Scores of the grams of each block: (block, scores), where ``asking`` has the
-    packed grams of each block and how many it has."""
+    packed grams of each block and how many it has.
 
-    def count(batches):
-        def found():
-            for batch in batches:
-                for number, known, times in zip(batch.column("different").to_pylist(), batch.column("known"), batch.column("times")):
-                    records = np.empty(number, dtype=GRAM)
-                    records["gram"], records["n"] = np.cumsum(_unpacked(known, number)), _unpacked(times, number)
-                    yield records, mix(records["gram"], 10)
+    Each part gets a block's grams in order and returns their scores in the same order,
+    so that neither needs to say where it belongs.  ``scores`` are in the order of
+    ``_by_part``, compressed."""
 
-        yield from packed(found(), parts)
+    def deal(batches):
+        for batch in batches:
+            for block, number, known, times in zip(batch.column("block").to_pylist(), batch.column("different").to_pylist(), batch.column("known"), batch.column("times")):
+                gram = np.cumsum(_unpacked(known, number))
+                n = _unpacked(times, number) if times.is_valid else None
+                order, bounds = _by_part(gram, parts)
+                own = [(part, order[a:b]) for part, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([part for part, _ in own], pa.int32()), pa.array([_steps(gram[at]) for _, at in own], pa.binary()),
+                     pa.array([block] * len(own), pa.int64()), pa.array([len(at) for _, at in own], pa.int64()),
+                     pa.array([None if n is None else _compressed(n[at]) for _, at in own], pa.binary())], names=["part", "data", "block", "different", "times"])
 
     def add(batches):
-        records = _merged(received(batches, GRAM))
+        found = [np.zeros(0, GRAM)]
+        for batch in batches:
+            for number, known, times in zip(batch.column("different").to_pylist(), batch.column("data"), batch.column("times")):
+                found.append(np.empty(number, GRAM))
+                found[-1]["gram"], found[-1]["n"] = np.cumsum(_unpacked(known, number)), _unpacked(times, number)
+        records = _merged(np.concatenate(found))
         yield pa.RecordBatch.from_arrays([pa.array(records[c].astype(np.int64)) for c in ("gram", "n")], names=["gram", "n"])
 
-    def ask(batches):
-        def found():
-            for batch in batches:
-                for block, number, known in zip(batch.column("block").to_pylist(), batch.column("different").to_pylist(), batch.column("known")):
-                    out = np.empty(number, dtype=ASKED)
-                    out["gram"] = np.cumsum(_unpacked(known, number))
-                    out["value"] = np.arange(len(out), dtype=np.uint64) | np.uint64(block) << INDEX_BITS
-                    yield out, mix(out["gram"], 10)
-
-        yield from packed(found(), parts)
-
     def tell(batches):
         def found():
             for batch in batches:
-                gram, out = batch.column("gram").to_numpy().astype(np.uint64), np.empty(len(batch), dtype=ASKED)
-                out["gram"], out["value"] = gram | MODEL, batch.column("score").to_numpy().view(np.uint64)
-                yield out, mix(gram, 10)
+                out = np.empty(len(batch), dtype=SCORED)
+                out["gram"], out["score"] = batch.column("gram").to_numpy(), batch.column("score").to_numpy()
+                yield out, mix(out["gram"], 10)
 
         yield from packed(found(), parts)
 
     def answer(batches):
-        records = received(batches, ASKED)
-        own = records["gram"] >= MODEL
-        model, asked = np.sort(records[own], order="gram"), records[~own]
-        out = np.empty(len(asked), dtype=SCORE)
-        out["place"] = asked["value"]
-        if len(out):
-            out["score"] = model["value"].view(np.float64)[np.searchsorted(model["gram"], asked["gram"] | MODEL)]
-        yield from packed([(out, mix(out["place"] >> INDEX_BITS, 9))], parts)
+        batches = list(batches)
+        model = received((batch.filter(batch.column("block").is_null()) for batch in batches), SCORED)
+        model = model[np.argsort(model["gram"])]
+        gram, score = (np.ascontiguousarray(model[c]) for c in ("gram", "score"))
+        for batch in batches:
+            asked = batch.filter(batch.column("block").is_valid())
+            for part, block, number, known in zip(*(asked.column(c).to_pylist() for c in ("part", "block", "different")), asked.column("data")):
+                found = score[np.searchsorted(gram, np.cumsum(_unpacked(known, number)))]
+                yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([part], pa.int32()), pa.array([number], pa.int64()),
+                                                  pa.array([_compressed(found)], pa.binary())], names=["block", "piece", "different", "data"])
 
     def gather(batches):
-        records = received(batches, SCORE)
-        records = records[np.argsort(records["place"])]
-        block = records["place"] >> INDEX_BITS
-        begin = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]])[: len(records)])
-        for a, b in zip(begin, np.append(begin[1:], len(records))):
-            yield pa.RecordBatch.from_arrays([pa.array([block[a]], pa.int64()), pa.array([records["score"][a:b].tobytes()], pa.binary())],
-                                             names=["block", "scores"])
-
-    counted = scratch.store(exchange(asking.select("different", "known", "times").mapInArrow(count, PACKED), add, "gram long, n long"))
+        found: dict[int, list] = {}
+        for batch in batches:
+            for block, *piece in zip(*(batch.column(c).to_pylist() for c in ("block", "piece", "different")), batch.column("data")):
+                found.setdefault(block, []).append(piece)
+        while found:
+            block, pieces = found.popitem()
+            scores = np.concatenate([_unpacked(data, number, "<f8") for _, number, data in sorted(pieces, key=lambda piece: piece[0])])
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([_compressed(scores)], pa.binary())], names=["block", "scores"])
+
+    dealt = f"{PACKED}, block long, different long, times binary"
+    none = F.lit(None)
+    counted = scratch.store(exchange(asking.mapInArrow(deal, dealt), add, "gram long, n long"))
     model = scratch.store(gram_scores(counted))
     scratch.drop(counted)
-    asked = asking.mapInArrow(ask, PACKED).union(model.mapInArrow(tell, PACKED))
-    scores = scratch.store(exchange(exchange(asked, answer, PACKED), gather, "block long, scores binary"))
+    asked = asking.withColumn("times", none.cast("binary")).mapInArrow(deal, dealt).drop("times")
+    told = model.mapInArrow(tell, PACKED).select("*", none.cast("long").alias("block"), none.cast("long").alias("different"))
+    answers = exchange(asked.union(told), answer, "block long, piece int, different long, data binary")
+    scores = scratch.store(answers.repartition("block").mapInArrow(gather, "block long, scores binary"))
     scratch.drop(model)
     return scores
 
@@ -228,10 +242,9 @@ def score_documents(docs: DataFrame, learn: str = "true") -> DataFrame:
             learnt = batch.column("learnt").to_numpy(zero_copy_only=False)
             times = np.bincount(index, weights=np.repeat(learnt, words.counts + 1), minlength=len(known))
             counted = _counted(data, bounds, learnt)
-            steps, occurrences = _packed_grams(counted)
             row = {"block": number, "doc_id": batch.column("doc_id"), "learnt": learnt, "n_tokens": words.counts + 1,
-                   "bytes": pa.compress(data.tobytes(), "zstd", asbytes=True), "size": len(data),
-                   "words": known.tobytes(), "counts": times.astype("<u4").tobytes(), "known": steps, "times": occurrences}
+                   "bytes": _compressed(data), "size": len(data),
+                   "words": known.tobytes(), "counts": times.astype("<u4").tobytes(), "known": _steps(counted["gram"]), "times": _compressed(counted["n"])}
             number += 1
             lists = [pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), v if isinstance(v, pa.Array) else pa.array(v))
                      for v in (row["doc_id"], learnt, row["n_tokens"])]
@@ -288,9 +301,10 @@ def score_documents(docs: DataFrame, learn: str = "true") -> DataFrame:
                 data = np.frombuffer(pa.decompress(get("bytes").as_buffer(), get("size").as_py(), "zstd"), np.uint8)
                 bounds = np.concatenate([[0], np.flatnonzero(data == END) + 1])
                 _, _, index = _words_of(data, bounds)
-                # The scores are in the order of the block's different grams.
-                value = np.frombuffer(get("scores").as_buffer(), "<f8")
-                gram = np.cumsum(_unpacked(get("known"), get("different").as_py()))
+                # Found again in the text, which takes less room on the way than sending them along.
+                gram = np.unique(np.concatenate([np.unique(own) for _, _, own in _grams_of(data, bounds)]))
+                value = np.empty(len(gram))
+                value[_by_part(gram, parts)[0]] = _unpacked(get("scores"), len(gram), "<f8")
                 score = np.concatenate([np.add.reduceat(value[np.searchsorted(gram, own)], bounds[a:b] - bounds[a]) for a, b, own in _grams_of(data, bounds)])
                 begin = np.cumsum(n_tokens) - n_tokens
                 known = np.add.reduceat((count > 0)[index].astype(np.int64), begin)
@@ -299,9 +313,10 @@ def score_documents(docs: DataFrame, learn: str = "true") -> DataFrame:
                            pa.array(base), pa.array(score)]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "learnt", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    counted = exchange(totals.where("part >= 0"), gather, "block long, totals binary")
+    counted = scratch.store(exchange(totals.where("part >= 0"), gather, "block long, totals binary"))
+    scratch.drop(totals)
     scores = block_scores(read_blocks.select("block", "different", "known", "times"), scratch, parts)
-    return read_blocks.drop("words", "counts", "times").join(counted, "block").join(scores, "block").drop("block").mapInArrow(
+    return read_blocks.drop("words", "counts", "known", "times", "different").join(counted, "block").join(scores, "block").drop("block").mapInArrow(
         finish, f"doc_id {kind}, learnt boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
