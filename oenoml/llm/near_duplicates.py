@@ -23,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -49,6 +49,8 @@ COMPARE_COST = 20
 CHANCE = 0.05
 # Numbers of 64 bits in the sketch of a set.
 SKETCH = [f"sketch_{i}" for i in range(8)]
+# Earlier tokens of its class that an entry carries when all pairs are looked for.
+TOKENS_BEFORE = 16
 # Tokens of about this many documents are spread over several tasks.
 HOT_TOKEN = 2000
 
@@ -267,20 +269,17 @@ def _placed(tokens: DataFrame, component: DataFrame) -> DataFrame:
 SIDE = ("key", "least", "place", "size", "component")
 
 
-def _candidates(joined: DataFrame, percent: int, any_shared: bool = False) -> DataFrame:
-    """Pairs (a, b) with the number of tokens that they share, if it is enough.
+def _candidates(joined: DataFrame, percent: int) -> DataFrame:
+    """Rows of ``joined``, one for each token of a pair, whose token comes early enough.
 
-    ``joined`` has one row for each token of a pair.  Two sizes fix how many
-    shingles a link needs, and so how early in both orders the first shared
-    tokens must come; later ones don't count.  Sets that share only a frequent
-    passage are left out by this.
+    Two sizes fix how many shingles a link needs, and so how early in both orders the
+    first shared tokens must come; later ones don't count.  Sets that share only a
+    frequent passage are left out by this.
     """
     needed = F.expr(f"({percent} * (size_a + size_b) + {99 + percent}) div {100 + percent}")
     early = lambda side: F.col("place" + side) < F.col("size" + side) - F.col("needed") + F.col("least")
     return (joined.withColumn("needed", needed).withColumn("least", F.least("least_a", "least_b"))
-            .where((F.col("needed") <= F.least("size_a", "size_b")) & early("_a") & early("_b"))
-            .groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b")).agg(F.count("*").alias("n"), F.min("least").alias("least"))
-            .where(F.lit(any_shared) | (F.col("n") >= F.col("least"))))
+            .where((F.col("needed") <= F.least("size_a", "size_b")) & early("_a") & early("_b")))
 
 
 def _side(placed: DataFrame, side: str, columns: tuple[str, ...] = SIDE) -> DataFrame:
@@ -298,7 +297,8 @@ def _nearest(placed: DataFrame, turn: int, percent: int) -> DataFrame:
     leads = placed.groupBy("token").agg(F.min(F.struct(by, *SIDE)).alias("lead")).select("token", "lead.*")
     joined = _side(placed, "_a").join(_side(leads, "_b"), "token").where("component_a != component_b")
     met = F.reverse(F.sort_array(F.collect_list(F.struct("n", "b"))))
-    best = _candidates(joined, percent, any_shared=turn > 0).groupBy("a").agg(F.slice(met, 1, LEADS if turn else 1).alias("best"))
+    counted = _candidates(joined, percent).groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b")).agg(F.count("*").alias("n"), F.min("least").alias("least"))
+    best = counted.where(F.lit(turn > 0) | (F.col("n") >= F.col("least"))).groupBy("a").agg(F.slice(met, 1, LEADS if turn else 1).alias("best"))
     return best.select("a", F.explode("best.b").alias("b"))
 
 
@@ -308,14 +308,23 @@ def _apart(placed: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     The smaller set of a linked pair has the first shared tokens early in its
     order, so only such entries are joined with the others of their token.  Linked
     sets differ in few enough shingles, and so in no more bits of their sketches.
+    A pair is made once, not for each token that it shares: at the token with which
+    it shares enough of them.  For this, entries carry the tokens before them.  Where
+    these are more than an entry may carry, a pair can come several times.
     """
-    placed = placed.join(classes.select("key", *SKETCH), "key")
+    before = F.collect_list("token").over(Window.partitionBy("key").orderBy("place").rowsBetween(-TOKENS_BEFORE, -1))
+    placed = placed.withColumn("before", before).join(classes.select("key", *SKETCH), "key")
     early = placed.where(F.expr(f"place < size - ({2 * percent} * size + {99 + percent}) div {100 + percent} + least"))
     differing = " + ".join(f"bit_count({c}_a ^ {c}_b)" for c in SKETCH)
-    joined = _side(placed, "_a", (*SIDE, *SKETCH)).join(_side(early, "_b", (*SIDE, *SKETCH)), "token").where(
-        "component_a != component_b and (size_a > size_b or size_a = size_b and key_a > key_b)"
-        f" and {100 + percent} * ({differing}) <= {100 - percent} * (size_a + size_b)")
-    return _candidates(joined, percent).select("a", "b")
+    columns = (*SIDE, *SKETCH, "before")
+    joined = _side(placed, "_a", columns).join(_side(early, "_b", columns), "token")
+    apart = F.expr("component_a != component_b and (size_a > size_b or size_a = size_b and key_a > key_b)"
+                   f" and {100 + percent} * ({differing}) <= {100 - percent} * (size_a + size_b)")
+    shared = F.size(F.array_intersect("before_a", "before_b")) + 1
+    all_carried = F.greatest(F.size("before_a"), F.size("before_b")) < TOKENS_BEFORE
+    enough = (shared == F.col("least")) | ~all_carried & (shared < F.col("least"))
+    # One filter, so that arrays are compared last and only for the few pairs left.
+    return _candidates(joined, percent).where(apart & enough).select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
 
 
 def _grouped(docs: DataFrame, percent: int, width: int) -> DataFrame:

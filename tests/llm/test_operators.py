@@ -75,6 +75,25 @@ def test_near_duplicates_match_all_pairs(docs):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({d for d, _, c in expected if d == c})
 
 
+def test_a_pair_is_joined_once_however_many_tokens_it_shares(spark):
+    keys = spark.range(1, 21).withColumnRenamed("id", "key")
+    classes = keys.selectExpr("key", *(f"0L as {c}" for c in near_duplicates.SKETCH)).cache()
+    tokens = keys.selectExpr("key", "2L least", "146L size", "key component", "posexplode(sequence(100L, 111L)) as (place, token)").cache()
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = near_duplicates._apart(tokens, classes, 75)
+        assert sorted(map(tuple, found.collect())) == [(a, b) for a in range(1, 21) for b in range(1, a)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+    def joined(node) -> int:
+        own = node.metrics().apply("numOutputRows").value() if "Join" in node.nodeName() and "token" in node.leftKeys().toString() else 0
+        return own + sum(joined(node.children().apply(n)) for n in range(node.children().size()))
+
+    assert joined(found._jdf.queryExecution().executedPlan()) == 20 * 19 // 2
+
+
 @pytest.mark.parametrize("size", [35, 12])
 def test_repeated_passages_match_counted_windows(docs, size):
     rows = docs.select("doc_id", "text").collect()
