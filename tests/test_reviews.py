@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oenoml.functions.columns import unit_hash
+from oenoml.operators import training
 from oenoml.operators.ranks import quartiles, ranked
 from oenoml.plans import models, reviews
 from oenoml.plans.oracles import BACKTEST_SIZES
@@ -78,8 +79,6 @@ def test_label_review_scores_each_sample_once(spark, sf001):
 
 def test_label_review_never_fits_the_own_fold(spark, sf0001):
     """The forest of the other folds, fitted apart, gives the same predictions."""
-    from oenoml.operators import training
-
     found = reviews.label_review(spark, sf0001).where("fold = 3").select("sample_id", "prediction").collect()
     pool = training.prepare(models.eligible_pool(spark, sf0001), "quality").withColumn("fold", F.floor(5 * unit_hash("fold:42:", F.col("sample_id")))).cache()
     model = training.forest(20, 5, 32, 42).fit(pool.where("fold != 3"))
@@ -88,6 +87,26 @@ def test_label_review_never_fits_the_own_fold(spark, sf0001):
     assert sum(again[r.sample_id] == r.prediction for r in found) > 0.8 * len(found) == 0.8 * len(again)
 
 
+@pytest.mark.parametrize("query", [reviews.label_review])
+def test_large_fits_run_one_by_one(spark, sf0001, monkeypatch, query):
+    """Each holds all its rows in memory, without an id for every tree's node."""
+    fit, running, most = training.fit, [], []
+
+    def counted(estimator, *args):
+        running.append(1)
+        most.append(len(running))
+        assert not estimator.getCacheNodeIds()
+        try:
+            return fit(estimator, *args)
+        finally:
+            running.pop()
+
+    monkeypatch.setattr(training, "fit", counted)
+    monkeypatch.setattr(training, "ROWS_AT_ONCE", 0, raising=False)
+    query(spark, sf0001)
+    assert len(most) > 1 and max(most) == 1
+
+
 def test_shuffling_keeps_every_value(spark, store):
     df = spark.range(300).select("id", (F.col("id") % 7).alias("v"), F.col("id").alias("own"))
     found = reviews.shuffled(df, "id", "v", store).collect()
