@@ -87,7 +87,7 @@ def test_label_review_never_fits_the_own_fold(spark, sf0001):
     assert sum(again[r.sample_id] == r.prediction for r in found) > 0.8 * len(found) == 0.8 * len(again)
 
 
-@pytest.mark.parametrize("query", [reviews.label_review])
+@pytest.mark.parametrize("query", [reviews.label_review, reviews.monthly_retraining_backtest])
 def test_large_fits_run_one_by_one(spark, sf0001, monkeypatch, query):
     """Each holds all its rows in memory, without an id for every tree's node."""
     fit, running, most = training.fit, [], []
