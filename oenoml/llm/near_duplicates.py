@@ -51,6 +51,8 @@ CHANCE = 0.05
 SKETCH = [f"sketch_{i}" for i in range(8)]
 # Earlier tokens of its class that an entry carries when all pairs are looked for.
 TOKENS_BEFORE = 16
+# Documents that a task takes at once.
+BATCH_ROWS = 1000
 # Tokens of about this many documents are spread over several tasks.
 HOT_TOKEN = 2000
 
@@ -109,11 +111,11 @@ def _survey(docs: DataFrame, width: int) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def survey(batches):
-        counters = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
+        counters = np.zeros(1 << COUNTER_BITS, dtype=np.uint32)
         names, id_type = ["doc_id", "n_shingles", "key", *SKETCH, "part", "data"], None
         for batch in blocks(batches):
             sets = shingle_sets(batch.column("text"), width)
-            counters += np.bincount((sets.shingle >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(counters))
+            np.add.at(counters, (sets.shingle >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), np.uint32(1))
             ids, none = batch.column("doc_id"), len(batch)
             id_type = ids.type
             yield pa.RecordBatch.from_arrays([ids, pa.array(sets.size, pa.int64()), pa.array(sets.key), *map(pa.array, sets.sketches().T),
@@ -330,7 +332,7 @@ def _apart(placed: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 def _grouped(docs: DataFrame, percent: int, width: int) -> DataFrame:
     """``near_duplicates`` with the ``key`` of each set and of its ``component``."""
     docs = docs.select("doc_id", "text")
-    scratch = Scratch(docs.sparkSession, "near_duplicates")
+    scratch = Scratch(docs.sparkSession, "near_duplicates", BATCH_ROWS)
     survey = scratch.store(_survey(docs, width))
     order = Order.of(_frequencies(survey))
     survey = survey.where("data is null")
@@ -396,7 +398,7 @@ def without_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFram
     Where rows repeat an id, or have none, they are told apart by their shingles;
     a row without an id goes before any that has one.
     """
-    scratch = Scratch(docs.sparkSession, "near_duplicates")
+    scratch = Scratch(docs.sparkSession, "near_duplicates", BATCH_ROWS)
     found = scratch.store(_grouped(docs, percent, SHINGLE))
     other, key = unused(docs, "other_id"), unused(docs, "set_key")
     ids = found.select(F.col("doc_id").alias(other), "n_shingles", "component_id", "key", "component")

@@ -20,6 +20,8 @@ from oenoml.sources.tables import read_table
 MIN_WORDS = 20
 MAX_REPEATED = 0.30
 REPEAT_WINDOW = 8
+# Bytes of text that are judged at once.
+BLOCK_BYTES = 1 << 20
 # A document keeps at least this share of its words, or goes.
 MIN_KEPT = 0.5
 
@@ -123,7 +125,7 @@ def judge_quality(docs: DataFrame, min_kept: float = MIN_KEPT) -> DataFrame:
     names = re.findall(r"(\w+) \w+(?:,|$)", schema)
 
     def judge(batches):
-        for batch in blocks(batches):
+        for batch in blocks(batches, limit=BLOCK_BYTES):
             found, _ = _judge(batch, min_kept)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(found[n]) for n in names[1:])], names=names)
 
@@ -134,7 +136,7 @@ def clean_documents(docs: DataFrame, min_kept: float = MIN_KEPT) -> DataFrame:
     """The documents that pass, without their failing lines; all columns stay."""
 
     def clean(batches):
-        for batch in blocks(batches):
+        for batch in blocks(batches, limit=BLOCK_BYTES):
             found, cleaned = _judge(batch, min_kept)
             at = batch.schema.get_field_index("text")
             field = batch.schema.field(at)
